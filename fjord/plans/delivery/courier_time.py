@@ -252,3 +252,35 @@ def active_minutes(sessions: DataFrame, spans: DataFrame) -> DataFrame:
     out = a.join(b, ["courier_id", "work_date"], "full").fillna(0.0, subset=["online_min", "overrun_min",
                                                                             "offline_work_min"])
     return out.withColumn("active_min", F.col("online_min") + F.col("overrun_min") + F.col("offline_work_min"))
+
+
+# Length given to an own-fleet trip that ends on a later date than it started, by fulfilment.
+OVERNIGHT_TRIP_MINUTES = {"scheduled": 90, "express": 60, "other": 300}
+
+
+def trip_spans(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Start, end and minutes of each (trip, courier).
+
+    A trip runs from acceptance (setting off for the store) to its last milestone;
+    own-fleet trips start at the request instead. An own-fleet trip that ends on a
+    later UTC date than it started is given a fixed length by its fulfilment
+    (scheduled 90, express 60, other 300 minutes), as such spans are not real work.
+    """
+    from fjord.plans.delivery.dimensions import join_headers
+    r = join_headers(rows.filter(F.col("courier_id").isNotNull()), headers, ["fulfilment"])
+    last = F.greatest(*SPAN_END_COLS)
+    agg = r.groupBy("trip_id", "courier_id").agg(
+        F.max("own_fleet").alias("own_fleet"),
+        F.min("accepted_ts").alias("_accepted"), F.min("requested_ts").alias("_requested"),
+        F.max(last).alias("_end"), F.max("h_fulfilment").alias("_fulfilment"))
+    own = F.col("own_fleet") == 1
+    start = F.when(own, F.coalesce("_requested", "_accepted")).otherwise(F.coalesce("_accepted", "_requested"))
+    agg = agg.withColumn("trip_start", start).filter(F.col("trip_start").isNotNull() & F.col("_end").isNotNull())
+    fixed = (F.when(F.col("_fulfilment") == "scheduled", OVERNIGHT_TRIP_MINUTES["scheduled"])
+             .when(F.col("_fulfilment") == "express", OVERNIGHT_TRIP_MINUTES["express"])
+             .otherwise(OVERNIGHT_TRIP_MINUTES["other"]))
+    overnight = own & (F.to_date("_end") > F.to_date("trip_start"))
+    end = F.when(overnight, F.timestamp_add("MINUTE", fixed, F.col("trip_start"))).otherwise(F.col("_end"))
+    agg = agg.withColumn("trip_end", end)
+    return agg.select("trip_id", "courier_id", "own_fleet", "trip_start", "trip_end",
+                      minutes_between("trip_start", "trip_end").alias("trip_min"))

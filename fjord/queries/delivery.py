@@ -42,6 +42,31 @@ class DeliveryData:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def materialize(self) -> DeliveryData:
+        """Write the shared base tables once before a job that derives many outputs from them.
+
+        Normalised events, the per-row pivot, headers, shipment status, picks, zones and
+        the service slot are checkpointed in dependency order to the cluster's
+        checkpoint folder (reliable storage): each is computed once from the previous
+        checkpoint, a lost executor does not force a recompute from the raw log, and
+        every later plan starts from short scans instead of re-deriving the pivot.
+        """
+        from fjord.sources.sinks import ensure_checkpoint_dir
+        ensure_checkpoint_dir(self.spark)
+
+        def keep(name: str, df: DataFrame) -> None:
+            self.__dict__[name] = df.checkpoint(eager=True)
+
+        keep("events", self.events)
+        self.__dict__["events_any"] = self.events
+        keep("rows", ev.delivery_rows(self.events))
+        keep("zones", self.zones)
+        keep("headers", dim.order_headers(self.lines, self.events))
+        keep("ship_status", self.ship_status)
+        keep("picks", self.picks)
+        keep("slot", dim.service_slot(self.rows, self.headers, self.zones, self.ship_status))
+        return self
+
     @cached_property
     def raw_events(self) -> DataFrame:
         e = self.table("delivery_events")
@@ -358,6 +383,12 @@ def productivity_deciles(spark: SparkSession, root: str) -> DataFrame:
     return ct.productivity_deciles(d.rows, d.slot, d.store_zone)
 
 
+def trip_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Start, end and minutes of each trip and courier, with overnight own-fleet trips bounded."""
+    d = DeliveryData(spark, root)
+    return ct.trip_spans(d.rows, d.headers)
+
+
 def active_minutes(spark: SparkSession, root: str) -> DataFrame:
     d = DeliveryData(spark, root)
     return ct.active_minutes(d.sessions, d.spans)

@@ -105,7 +105,7 @@ def reporting_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Trailing 14-day, 3-week and 12-week-returns extracts, each written as its own table."""
     d = DeliveryData(spark, root)
     paths = _paths(spark, root)
-    sinks._ensure_checkpoint_dir(spark)
+    sinks.ensure_checkpoint_dir(spark)
     flags = extract_flags(d.slot, d.rows).checkpoint(eager=True)
     for name, col in (("extract_days", "in_days"), ("extract_weeks", "in_weeks"),
                       ("extract_returns", "in_returns")):
@@ -183,7 +183,7 @@ def wide_fact(d: DeliveryData) -> DataFrame:
 
 def delivery_facts(spark: SparkSession, root: str) -> DataFrame:
     """The wide delivery fact over the whole event log."""
-    return wide_fact(DeliveryData(spark, root))
+    return wide_fact(DeliveryData(spark, root).materialize())
 
 
 def delivery_evening_refresh(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -204,7 +204,7 @@ def delivery_evening_refresh(spark: SparkSession, root: str, as_of: _dt.date = A
     reporting_extracts(spark, root)
     for name in ("extract_days", "extract_weeks", "extract_returns"):
         report.append((name, spark.read.parquet(paths[name]).count()))
-    d = DeliveryData(spark, root, as_of=as_of)
+    d = DeliveryData(spark, root, as_of=as_of).materialize()
     wide = wide_fact(d)
     report.append(("wide_fact", sinks.publish_table(spark, wide, "delivery_wide_fact", paths["wide_fact"],
                                                     "fact", "Wide delivery fact", ["service_date"])))

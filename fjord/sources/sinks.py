@@ -103,7 +103,7 @@ def replace_date_range(spark: SparkSession, df: DataFrame, table: str, path: str
     same input gives the same table. The new rows are checkpointed first, so the
     write never reads the table it replaces.
     """
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     new_rows = df.filter(F.col(date_col).between(F.lit(lo), F.lit(hi)))
     new_rows = new_rows.checkpoint(eager=True)
     exists = _path_exists(spark, path)
@@ -147,12 +147,12 @@ def update_in_place(spark: SparkSession, df: DataFrame, path: str,
     `df` is checkpointed to the cluster's checkpoint folder first, which cuts its
     lineage to the files about to be overwritten.
     """
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     materialised = df.checkpoint(eager=True)
     overwrite_table(materialised, path, partition_by)
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
     jsc = spark.sparkContext._jsc
     if jsc is not None and not jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
