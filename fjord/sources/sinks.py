@@ -121,8 +121,7 @@ def replace_date_range(spark: SparkSession, df: DataFrame, table: str, path: str
     columns = spark.table(table).columns
     aligned = new_rows.select(*columns)
     if new_days:
-        (aligned.repartition(date_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(table))
+        replace_partitions(aligned, path, [date_col])
     view = f"empty_{uuid.uuid4().hex}"
     aligned.limit(0).drop(date_col).createOrReplaceTempView(view)
     try:
