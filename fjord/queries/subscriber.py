@@ -128,6 +128,13 @@ def value_segment_facts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*facts.columns)
 
 
+def value_segment_facts_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The value-segment fact table as a plan, without storing it."""
+    return sub.value_segment_facts(_cleaned(spark, root, "customer_information"),
+                                   _cleaned(spark, root, "billing"),
+                                   _cleaned(spark, root, "customer_rating"))
+
+
 def customer_csat(spark: SparkSession, root: str) -> DataFrame:
     return sub.customer_csat(_cleaned(spark, root, "customer_rating"))
 

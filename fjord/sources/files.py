@@ -94,5 +94,6 @@ def ingest_archives(spark: SparkSession, archives: str, member: str, schema: T.S
 
     raw_lines = files.select("path", "content").mapInPandas(unzip, "archive string, line string")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = raw_lines.select("archive", F.from_csv("line", ddl).alias("_r"))
+    keep_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = raw_lines.select("archive", F.from_csv("line", F.lit(ddl), keep_spaces).alias("_r"))
     return normalize_columns(parsed.select("archive", *[F.col(f"_r.`{n}`").alias(n) for n in names]))
