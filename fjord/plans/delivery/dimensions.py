@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fjord.functions.rules import classify, map_codes
@@ -112,11 +112,15 @@ PICK_COLUMNS = ("pick_start", "pick_end", "pick_due")
 def fill_missing_pick_times(lines: DataFrame) -> DataFrame:
     """Fill only NULL pick times from the latest value on the shipment's other rows.
 
-    Shipments have few rows, so a window per shipment keeps this to one shuffle.
+    The per-shipment latest values are a partial aggregate joined back, so a shipment
+    with very many lines is split across tasks rather than held in one window.
     """
     distinct = lines.dropDuplicates()
-    w = Window.partitionBy("shipment_id")
-    return distinct.withColumns({c: F.coalesce(F.col(c), F.max(c).over(w)) for c in PICK_COLUMNS})
+    latest = distinct.groupBy(F.col("shipment_id").alias("_ship")).agg(
+        *[F.max(c).alias(f"_max_{c}") for c in PICK_COLUMNS])
+    joined = distinct.join(latest, distinct["shipment_id"].eqNullSafe(latest["_ship"]), "left")
+    filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_max_{c}")) for c in PICK_COLUMNS})
+    return filled.select(*distinct.columns)
 
 
 def with_zone(df: DataFrame, zones: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjord.functions.clean import count_non_null, fill_from_mapping, null_if_short, text_to_double
+from fjord.operators.windows import lag_over_ranges
 
 # Operating-system names filled in from the vendor when the name is missing.
 OS_BY_VENDOR = {"Norva Labs": "NorvaOS", "Helix Group": "Helix"}
@@ -305,7 +306,9 @@ def bill_history(billing: DataFrame) -> DataFrame:
 
     The running mean is computed on one row per (customer, date) and joined back, so
     the ordered window touches dates rather than bills and rows on the same date share
-    one value. The previous amount uses a total ordering (date, id, amount).
+    one value. The previous amount (ordered by date, id, amount) comes from a lag over
+    range partitions, so a customer holding a large share of all bills is spread over
+    many tasks.
     """
     daily = billing.groupBy("customer_id", "billing_date").agg(
         F.sum("bill_amount").alias("_s"), F.count("bill_amount").alias("_n"))
@@ -314,10 +317,8 @@ def bill_history(billing: DataFrame) -> DataFrame:
     running = daily.select(
         F.col("customer_id").alias("_cid"), F.col("billing_date").alias("_bd"),
         (F.sum("_s").over(upto) / F.sum("_n").over(upto)).alias("avg_bill_amount"))
-    order = Window.partitionBy("customer_id").orderBy(
-        F.col("billing_date").asc_nulls_first(), F.col("billing_id").asc_nulls_first(),
-        F.col("bill_amount").asc_nulls_first())
-    with_prev = billing.withColumn("previous_bill_amount", F.lag("bill_amount").over(order))
+    with_prev = lag_over_ranges(billing, ["customer_id"], ["billing_date", "billing_id", "bill_amount"],
+                                "bill_amount", "previous_bill_amount")
     joined = with_prev.join(
         running, with_prev["customer_id"].eqNullSafe(running["_cid"])
         & (with_prev["billing_date"] == running["_bd"]), "left")

@@ -108,3 +108,20 @@ def test_normalize_columns_rejects_collisions(spark):
     with pytest.raises(ValueError):
         normalize_columns(df)
     assert normalize_columns(spark.createDataFrame([(1,)], "`Voice Service` int")).columns == ["voice_service"]
+
+
+def test_range_partitioned_lag_equals_window_lag_with_a_hot_key(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from fjord.operators.windows import lag_over_ranges
+    rng = random.Random(3)
+    # made-up bills: customer 'hot' holds most rows, NULL customers form one group
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), f"b{i:04d}", rng.randint(0, 50)) for i in range(600)]
+    df = spark.createDataFrame(rows, "customer_id string, billing_id string, amount int")
+    got = lag_over_ranges(df, ["customer_id"], ["billing_id"], "amount", "prev", partitions=7)
+    w = Window.partitionBy("customer_id").orderBy("billing_id")
+    want = df.withColumn("prev", F.lag("amount").over(w))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
