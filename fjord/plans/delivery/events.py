@@ -99,7 +99,7 @@ def normalize_events(events: DataFrame, as_of: _dt.date = AS_OF, lookback_days:
     if dedupe:
         src = src.dropDuplicates(["event_id"])
     status = F.upper(F.trim("status"))
-    order = F.regexp_replace(F.col("order_id"), r"(?i)-B$", "")
+    order = F.regexp_replace(F.col("order_id"), r"(?i)-B\z", "")
     order = F.when(order.isNull() & status.isin(*ORDERLESS_STATUSES), F.lit("0")).otherwise(order)
     client_test = F.coalesce(F.upper(F.trim("client_id")).startswith("TEST"), F.lit(False))
     out = (src.withColumns({"status": status, "order_id": order,

@@ -151,6 +151,11 @@ def lowest_paying_customers(spark: SparkSession, root: str) -> DataFrame:
     return sub.lowest_paying_customers(_cleaned(spark, root, "billing"))
 
 
+def average_bill(spark: SparkSession, root: str) -> DataFrame:
+    """Mean cleaned bill per customer."""
+    return sub.average_bill(_cleaned(spark, root, "billing"))
+
+
 def payment_status(spark: SparkSession, root: str) -> DataFrame:
     return sub.payment_status(_cleaned(spark, root, "billing"))
 
