@@ -30,12 +30,13 @@ def pivot_conditional(df: DataFrame, keys: list[str], name_col: Column, value_co
     A name without rows gives `default`.
     """
     overrides = overrides or {}
+    value_type = df.select(value_col).schema[0].dataType
     cols = []
     for n in names:
         fn = overrides.get(n, agg)
         c = fn(F.when(name_col == F.lit(n), value_col))
         if default is not None:
-            c = F.coalesce(c, F.lit(default).cast(df.select(value_col).schema[0].dataType))
+            c = F.coalesce(c, F.lit(default).cast(value_type))
         cols.append(c.alias(n))
     return df.groupBy(*keys).agg(*cols)
 

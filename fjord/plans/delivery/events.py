@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjord.functions.geo import in_range_lat, in_range_lon
+from fjord.operators.aggregates import pivot_conditional
 
 ROW_KEY = ["order_id", "trip_id", "shipment_id"]
 
@@ -187,14 +188,10 @@ MIN_COMPONENTS = ("adjustment",)
 
 def pay_components(events: DataFrame) -> DataFrame:
     """Per trip, each pay component's maximum (minimum for adjustments); missing is 0."""
-    pay = events.filter(F.col("status") == "PAY_UPDATE").withColumn(
-        "_component", F.lower(F.trim("pay_component")))
-    cols = []
-    for name in PAY_COMPONENTS:
-        fn = F.min if name in MIN_COMPONENTS else F.max
-        value = fn(F.when(F.col("_component") == name, F.col("pay_amount")))
-        cols.append(F.coalesce(value, F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)").alias(name))
-    return pay.groupBy("trip_id").agg(*cols)
+    pay = events.filter(F.col("status") == "PAY_UPDATE")
+    return pivot_conditional(pay, ["trip_id"], F.lower(F.trim("pay_component")), F.col("pay_amount"),
+                             PAY_COMPONENTS, agg=F.max, default=0,
+                             overrides={name: F.min for name in MIN_COMPONENTS})
 
 
 OFFER_STATUSES = {"broadcast": "OFFER_BROADCAST", "direct": "OFFER_DIRECT",

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fjord.functions.time import week_start
+from fjord.operators.aggregates import allocate_evenly, asof_latest
 from fjord.plans.delivery.dimensions import join_on_row_key
 from fjord.plans.delivery.events import ROW_KEY
 
@@ -48,11 +49,10 @@ def allocate_trip_pay(payments: DataFrame, rows: DataFrame, components: DataFram
 def allocate_tips(payments: DataFrame, rows: DataFrame) -> DataFrame:
     """Split tips per (order, courier) over that courier's rows of the order."""
     tips = (ledger(payments, "trip_pay").filter(F.col("order_id").isNotNull())
-            .groupBy("order_id", "courier_id").agg(F.sum(F.coalesce("tip", F.lit(0))).alias("_tips")))
+            .groupBy("order_id", "courier_id").agg(F.sum(F.coalesce("tip", F.lit(0))).alias("tip_share")))
     r = rows.filter(F.col("courier_id").isNotNull()).select(*ROW_KEY, "courier_id")
-    counts = r.groupBy("order_id", "courier_id").agg(F.count(F.lit(1)).alias("_n"))
-    j = r.join(counts, ["order_id", "courier_id"]).join(tips, ["order_id", "courier_id"])
-    return j.select(*ROW_KEY, "courier_id", (F.col("_tips").cast("double") / F.col("_n")).alias("tip_share"))
+    shares = allocate_evenly(tips, r, ["order_id", "courier_id"], ["tip_share"])
+    return shares.select(*ROW_KEY, "courier_id", "tip_share")
 
 
 def worked_rows(rows: DataFrame, slot: DataFrame) -> DataFrame:
@@ -74,21 +74,14 @@ def weekly_incentives(payments: DataFrame, rows: DataFrame, slot: DataFrame) ->
     """Move each weekly incentive to the courier's latest worked week at or before its pay week.
 
     The as-of lookup unions paid weeks with worked weeks per courier and carries the
-    latest worked week forward with an ordered window; a courier's rows are
-    bounded by weeks, not deliveries. Amounts are then split over that week's rows.
+    latest worked week forward with an ordered window over weeks and payments (not
+    deliveries). Amounts are then split over that week's rows.
     """
     pay = ledger(payments, "weekly_incentive").withColumn("_pay_week", week_start(F.col("paid_on")))
     worked = worked_rows(rows, slot)
     weeks = worked.select("courier_id", "week_start").distinct()
-    marks = (weeks.select("courier_id", F.col("week_start").alias("_w"), F.lit(0).alias("_side"),
-                          F.col("week_start").alias("_worked"), F.lit(None).cast("long").alias("payment_id"))
-             .unionByName(pay.select("courier_id", F.col("_pay_week").alias("_w"), F.lit(1).alias("_side"),
-                                     F.lit(None).cast("date").alias("_worked"), "payment_id")))
-    w = Window.partitionBy("courier_id").orderBy("_w", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    target = (marks.withColumn("_target", F.last("_worked", ignorenulls=True).over(w))
-              .filter((F.col("_side") == 1) & F.col("_target").isNotNull())
-              .select("payment_id", "_target"))
-    assigned = pay.join(target, "payment_id")
+    assigned = asof_latest(pay, weeks, ["courier_id"], "_pay_week", "week_start", "week_start", "_target")
+    assigned = assigned.filter(F.col("_target").isNotNull())
     per_week = assigned.groupBy("courier_id", F.col("_target").alias("week_start")).agg(
         *_category_sums())
     counts = worked.groupBy("courier_id", "week_start").agg(F.count(F.lit(1)).alias("_n"))

@@ -9,12 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects. Time zone UTC makes dates of instants UTC dates;
 # AQE re-plans joins and coalesces partitions at run time and splits skewed join
-# partitions (one store or courier may hold a large share of the rows).
+# partitions (one store or courier may hold a large share of the rows). Python
+# call-site capture for error messages inspects the stack on every Column call,
+# which dominates the construction of large plans, so the jobs turn it off.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 STORE_CONF = "spark.fjord.store"
