@@ -124,3 +124,28 @@ def nps_rollup(answers: DataFrame, rows: DataFrame, slot: DataFrame, headers: Da
         F.count_if(F.col("score") >= PROMOTER_MIN).alias("promoters"),
         F.count_if((F.col("score") >= PASSIVE_MIN) & (F.col("score") < PROMOTER_MIN)).alias("passives"),
         F.count_if(F.col("score") < PASSIVE_MIN).alias("detractors"))
+
+
+ORDER_FORM = "order_nps"
+
+
+def order_survey_flags(answers: DataFrame) -> DataFrame:
+    """Order-level survey form per order: score, promoter / passive / detractor flags, comment.
+
+    Answers are the order-level form's rows, exact repeats ignored; the score is the
+    largest answer that is a whole number 0-10 after trimming.
+    """
+    a = answers.filter(F.col("form") == ORDER_FORM).dropDuplicates()
+    text = F.trim("answer")
+    score = F.when((F.col("question") == "nps") & text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    per = a.groupBy("order_id").agg(
+        F.max(F.when(score.between(0, 10), score)).alias("nps_score"),
+        F.max(F.when(F.col("question") == "comment", F.col("answer"))).alias("comment"),
+        F.max("answered_on").alias("answered_on"))
+    s = F.col("nps_score")
+    return per.select("order_id", "nps_score",
+                      F.when(s.isNull(), F.lit(None)).when(s >= PROMOTER_MIN, 1).otherwise(0).alias("promoter"),
+                      F.when(s.isNull(), F.lit(None)).when((s >= PASSIVE_MIN) & (s < PROMOTER_MIN), 1).otherwise(0)
+                      .alias("passive"),
+                      F.when(s.isNull(), F.lit(None)).when(s < PASSIVE_MIN, 1).otherwise(0).alias("detractor"),
+                      "comment", "answered_on")

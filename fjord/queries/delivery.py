@@ -291,6 +291,11 @@ def delivery_csat(spark: SparkSession, root: str) -> DataFrame:
     return attr.delivery_csat(DeliveryData(spark, root).table("survey_answers"))
 
 
+def order_survey_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Order-level survey answers per order: score, promoter / passive / detractor flags, comment."""
+    return attr.order_survey_flags(DeliveryData(spark, root).table("survey_answers"))
+
+
 def nps_rollup_plan(d: DeliveryData) -> DataFrame:
     return attr.nps_rollup(d.table("survey_answers"), d.rows, d.slot, d.headers)
 

@@ -40,7 +40,7 @@ SLOT_FACT_COLUMNS = ["order_id", "trip_id", "shipment_id", "service_ts", "servic
 def _paths(spark: SparkSession, root: str) -> dict[str, str]:
     base = f"{store_root(spark, root)}/delivery"
     names = ["fact", "fact_backup", "order_lines", "nps_rollup", "extract_days", "extract_weeks",
-             "extract_returns", "wide_fact", "courier_segments", "store_risk", "zone_risk"]
+             "extract_returns", "wide_fact", "courier_segments", "store_risk", "zone_risk", "fact_snapshot"]
     return {n: f"{base}/{n}" for n in names}
 
 
@@ -187,7 +187,7 @@ def delivery_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_evening_refresh(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    """The evening run: backup, fact range replace, roll-up, extracts and scorecards.
+    """The evening run: backup, fact range replace, published snapshot, roll-up, extracts and scorecards.
 
     Returns one row per table written, with its stored row count.
     """
@@ -199,6 +199,9 @@ def delivery_evening_refresh(spark: SparkSession, root: str, as_of: _dt.date = A
     replaced = delivery_fact_range_replace(spark, root, as_of)
     report.append(("delivery_fact", spark.read.parquet(paths["fact"]).count()))
     report.append(("delivery_fact_replaced_days", replaced.count()))
+    report.append(("delivery_fact_snapshot", sinks.snapshot_table(
+        spark, paths["fact"], paths["fact_snapshot"], "delivery_fact_snapshot",
+        "Published copy of the delivery fact after the refresh", ["service_date"])))
     nps_rollup(spark, root, as_of)
     report.append(("nps_rollup", spark.read.parquet(paths["nps_rollup"]).count()))
     reporting_extracts(spark, root)

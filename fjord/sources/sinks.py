@@ -133,6 +133,12 @@ def replace_date_range(spark: SparkSession, df: DataFrame, table: str, path: str
     spark.catalog.refreshTable(table)
 
 
+def snapshot_table(spark: SparkSession, source: str, target: str, name: str, comment: str,
+                   partition_by: list[str] | None = None) -> int:
+    """Publish a full copy of the table at `source` as table `name` at `target`; return its rows."""
+    return publish_table(spark, spark.read.parquet(source), name, target, "snapshot", comment, partition_by)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in `df` (dynamic partition overwrite)."""
     (df.repartition(*partition_by).write.mode("overwrite")
