@@ -43,9 +43,13 @@ def build_session(master: str | None = None, app: str = "fjord", extra: dict | N
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs depend on to an existing session."""
+    """Apply the settings the jobs depend on to an existing session.
+
+    Only settings that can change at run time are applied; static ones (fixed when
+    the session was built) are left as they are.
+    """
     for key, value in JOB_CONF.items():
-        if spark.conf.get(key, None) != value:
+        if spark.conf.get(key, None) != value and spark.conf.isModifiable(key):
             spark.conf.set(key, value)
     return spark
 
