@@ -53,3 +53,39 @@ def lag_over_ranges(df: DataFrame, keys: list[str], order: list[str], value: str
     patched = patched.withColumn(name, F.when(same_key, F.col("_prev_value")).otherwise(F.lit(None)))
     columns = [c for c in local.columns if c not in ("_pid", "_seq")]
     return patched.select(*columns).unionByName(rest.select(*columns))
+
+
+def exact_percentile(df: DataFrame, col: str, p: float, name: str, partitions: int | None = None) -> DataFrame:
+    """One-row DataFrame with the exact, linearly interpolated `p` percentile of `col`.
+
+    Same definition as Spark's `percentile` (position p * (n - 1) among the sorted
+    non-NULL values), computed without gathering the values in one task: the values
+    are range-partitioned and checkpointed, global ranks come from per-partition
+    counts (one row per partition), and only the two values next to the position are
+    kept. NULL when there is no value.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    jsc = spark.sparkContext._jsc
+    if not jsc.sc().getCheckpointDir().isDefined():
+        from fjord.session import checkpoint_root
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    values = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranged = values.repartitionByRange(n, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    position = total.select((F.lit(p) * (F.col("_total") - 1)).alias("_pos"))
+    local = Window.partitionBy("_pid").orderBy("_v")
+    ranked = (ranged.withColumn("_r", F.row_number().over(local) - 1)
+              .join(F.broadcast(offsets), "_pid")
+              .withColumn("_rank", F.col("_before") + F.col("_r"))
+              .crossJoin(F.broadcast(position)))
+    lo, hi = F.floor("_pos"), F.ceil("_pos")
+    picked = ranked.filter((F.col("_rank") == lo) | (F.col("_rank") == hi)).agg(
+        F.max(F.when(F.col("_rank") == lo, F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_rank") == hi, F.col("_v"))).alias("_hi"),
+        F.max("_pos").alias("_pos"))
+    return picked.select((F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo")))
+                         .alias(name))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fjord.functions.rules import flag
 from fjord.functions.time import minutes_between, to_local, utc_date, week_start
 from fjord.operators.intervals import count_points_in_spans, join_points_in_spans
+from fjord.operators.windows import exact_percentile
 from fjord.plans.delivery.dimensions import join_on_row_key, with_zone
 from fjord.plans.delivery.events import ROW_KEY
 
@@ -118,14 +119,15 @@ def engagement_spans(rows: DataFrame) -> DataFrame:
 
 
 def _percentile(df: DataFrame, col: str, p: float) -> DataFrame:
-    return df.agg(F.percentile(F.col(col), F.lit(p)).alias(f"_p_{col}"))
+    return exact_percentile(df, col, p, f"_p_{col}")
 
 
 def courier_utilization(eligible: DataFrame, spans: DataFrame) -> DataFrame:
     """Work and online minutes per courier and UTC day from sessions stretched by matched trips.
 
-    The 99.5th percentiles are two global aggregates of one row each, attached with a
-    broadcast cross join instead of an unpartitioned window.
+    The 99.5th percentiles are exact rank-based percentiles (no task gathers all
+    values), each one row, attached with a broadcast cross join instead of an
+    unpartitioned window.
     """
     sess = eligible.select("courier_id", F.col("start_ts").alias("s_start"), F.col("end_ts").alias("s_end"))
     pts = spans.select("courier_id", "trip_id", "span_start", "span_end", "pickup_end")

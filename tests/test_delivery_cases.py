@@ -199,3 +199,17 @@ def test_bucketed_range_join_equals_brute_force(spark):
              .groupBy("courier_id", "start_ts", "end_ts")
              .agg(F.count_if((F.col("ts") >= F.col("start_ts")) & (F.col("ts") <= F.col("end_ts"))).alias("n")))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, brute.collect()))
+
+
+def test_exact_percentile_equals_spark_percentile(spark):
+    from fjord.operators.windows import exact_percentile
+    rng = random.Random(11)
+    # made-up minutes with repeated values, a NULL and an outlier
+    values = [float(rng.randint(0, 60)) for _ in range(500)] + [None, 9999.0]
+    df = spark.createDataFrame([(v,) for v in values], "m double")
+    for p in (0.0, 0.5, 0.995, 1.0):
+        got = exact_percentile(df, "m", p, "q", partitions=5).first()["q"]
+        want = df.agg(F.percentile("m", F.lit(p))).first()[0]
+        assert abs(got - want) < 1e-9
+    empty = df.filter(F.col("m") < 0)
+    assert exact_percentile(empty, "m", 0.5, "q").first()["q"] is None
