@@ -55,14 +55,16 @@ def lag_over_ranges(df: DataFrame, keys: list[str], order: list[str], value: str
     return patched.select(*columns).unionByName(rest.select(*columns))
 
 
-def exact_percentile(df: DataFrame, col: str, p: float, name: str, partitions: int | None = None) -> DataFrame:
-    """One-row DataFrame with the exact, linearly interpolated `p` percentile of `col`.
+def exact_percentiles(df: DataFrame, cols: list[str], p: float, prefix: str = "_p_",
+                      partitions: int | None = None) -> DataFrame:
+    """One-row DataFrame with the exact, linearly interpolated `p` percentile of each column.
 
     Same definition as Spark's `percentile` (position p * (n - 1) among the sorted
-    non-NULL values), computed without gathering the values in one task: the values
-    are range-partitioned and checkpointed, global ranks come from per-partition
-    counts (one row per partition), and only the two values next to the position are
-    kept. NULL when there is no value.
+    non-NULL values of a column), computed without gathering the values in one task:
+    the columns are stacked as (column index, value) rows, range-partitioned and
+    checkpointed once; global ranks come from per-partition counts (one row per
+    partition and column), and only the two values next to each position are kept.
+    A column without values gives NULL. Output columns are `prefix + column`.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -70,22 +72,30 @@ def exact_percentile(df: DataFrame, col: str, p: float, name: str, partitions: i
     if not jsc.sc().getCheckpointDir().isDefined():
         from fjord.session import checkpoint_root
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    values = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranged = values.repartitionByRange(n, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    position = total.select((F.lit(p) * (F.col("_total") - 1)).alias("_pos"))
-    local = Window.partitionBy("_pid").orderBy("_v")
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(cols)
+    ])).alias("_s")).select("_s._c", "_s._v").filter(F.col("_v").isNotNull())
+    ranged = (stacked.repartitionByRange(n, "_c", "_v").withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    counts = ranged.groupBy("_c", "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_c").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = Window.partitionBy("_c")
+    offsets = counts.select(
+        "_c", "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        (F.lit(p) * (F.sum("_n").over(totals) - 1)).alias("_pos"))
+    local = Window.partitionBy("_c", "_pid").orderBy("_v")
     ranked = (ranged.withColumn("_r", F.row_number().over(local) - 1)
-              .join(F.broadcast(offsets), "_pid")
-              .withColumn("_rank", F.col("_before") + F.col("_r"))
-              .crossJoin(F.broadcast(position)))
+              .join(F.broadcast(offsets), ["_c", "_pid"])
+              .withColumn("_rank", F.col("_before") + F.col("_r")))
     lo, hi = F.floor("_pos"), F.ceil("_pos")
-    picked = ranked.filter((F.col("_rank") == lo) | (F.col("_rank") == hi)).agg(
+    picked = ranked.filter((F.col("_rank") == lo) | (F.col("_rank") == hi)).groupBy("_c").agg(
         F.max(F.when(F.col("_rank") == lo, F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_rank") == hi, F.col("_v"))).alias("_hi"),
         F.max("_pos").alias("_pos"))
-    return picked.select((F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo")))
-                         .alias(name))
+    value = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
+    return picked.agg(*[F.max(F.when(F.col("_c") == i, value)).alias(prefix + c) for i, c in enumerate(cols)])
+
+
+def exact_percentile(df: DataFrame, col: str, p: float, name: str, partitions: int | None = None) -> DataFrame:
+    """One-row DataFrame with the exact `p` percentile of one column (see `exact_percentiles`)."""
+    return exact_percentiles(df, [col], p, partitions=partitions).select(F.col(f"_p_{col}").alias(name))

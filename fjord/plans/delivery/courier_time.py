@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fjord.functions.rules import flag
 from fjord.functions.time import minutes_between, to_local, utc_date, week_start
 from fjord.operators.intervals import count_points_in_spans, join_points_in_spans
-from fjord.operators.windows import exact_percentile
+from fjord.operators.windows import exact_percentiles
 from fjord.plans.delivery.dimensions import join_on_row_key, with_zone
 from fjord.plans.delivery.events import ROW_KEY
 
@@ -118,8 +118,6 @@ def engagement_spans(rows: DataFrame) -> DataFrame:
                       pickup.alias("pickup_end"))
 
 
-def _percentile(df: DataFrame, col: str, p: float) -> DataFrame:
-    return exact_percentile(df, col, p, f"_p_{col}")
 
 
 def courier_utilization(eligible: DataFrame, spans: DataFrame) -> DataFrame:
@@ -148,8 +146,7 @@ def courier_utilization(eligible: DataFrame, spans: DataFrame) -> DataFrame:
                  F.coalesce("work_min", F.lit(0.0)).alias("work_min"),
                  F.least(F.coalesce("_pickup", F.lit(0.0)), F.coalesce("work_min", F.lit(0.0))).alias("pickup_min"))
     s = s.filter(F.col("work_min") >= 0)
-    limits = _percentile(s, "online_min", OUTLIER_PERCENTILE).crossJoin(
-        _percentile(s, "work_min", OUTLIER_PERCENTILE))
+    limits = exact_percentiles(s, ["online_min", "work_min"], OUTLIER_PERCENTILE)
     s = s.crossJoin(F.broadcast(limits)).filter(
         ~((F.col("online_min") > F.col("_p_online_min")) & (F.col("work_min") > F.col("_p_work_min"))))
     daily = s.groupBy("courier_id", utc_date("s_start").alias("work_date")).agg(

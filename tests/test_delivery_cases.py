@@ -213,3 +213,14 @@ def test_exact_percentile_equals_spark_percentile(spark):
         assert abs(got - want) < 1e-9
     empty = df.filter(F.col("m") < 0)
     assert exact_percentile(empty, "m", 0.5, "q").first()["q"] is None
+
+
+def test_stacked_exact_percentiles_match_per_column(spark):
+    from fjord.operators.windows import exact_percentiles
+    rng = random.Random(5)
+    # made-up pairs of minutes; the second column has NULLs
+    rows = [(float(rng.randint(0, 300)), None if i % 7 == 0 else rng.random() * 50) for i in range(400)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    got = exact_percentiles(df, ["a", "b"], 0.995, partitions=6).first()
+    want = df.agg(F.percentile("a", F.lit(0.995)), F.percentile("b", F.lit(0.995))).first()
+    assert abs(got["_p_a"] - want[0]) < 1e-9 and abs(got["_p_b"] - want[1]) < 1e-9
