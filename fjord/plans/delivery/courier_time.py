@@ -15,6 +15,7 @@ from fjord.operators.intervals import count_points_in_spans, join_points_in_span
 from fjord.operators.windows import exact_percentiles
 from fjord.plans.delivery.dimensions import join_on_row_key, with_zone
 from fjord.plans.delivery.events import ROW_KEY
+from fjord.sources.sinks import ensure_checkpoint_dir
 
 # Local day bounds of counted online time.
 DAY_START_HOUR = 5
@@ -123,9 +124,10 @@ def engagement_spans(rows: DataFrame) -> DataFrame:
 def courier_utilization(eligible: DataFrame, spans: DataFrame) -> DataFrame:
     """Work and online minutes per courier and UTC day from sessions stretched by matched trips.
 
-    The 99.5th percentiles are exact rank-based percentiles (no task gathers all
-    values), each one row, attached with a broadcast cross join instead of an
-    unpartitioned window.
+    The per-session table is checkpointed once, because both the outlier limits and
+    the daily sums read it. The 99.5th percentiles are exact rank-based percentiles
+    (no task gathers all values), one row, attached with a broadcast cross join
+    instead of an unpartitioned window.
     """
     sess = eligible.select("courier_id", F.col("start_ts").alias("s_start"), F.col("end_ts").alias("s_end"))
     pts = spans.select("courier_id", "trip_id", "span_start", "span_end", "pickup_end")
@@ -146,6 +148,8 @@ def courier_utilization(eligible: DataFrame, spans: DataFrame) -> DataFrame:
                  F.coalesce("work_min", F.lit(0.0)).alias("work_min"),
                  F.least(F.coalesce("_pickup", F.lit(0.0)), F.coalesce("work_min", F.lit(0.0))).alias("pickup_min"))
     s = s.filter(F.col("work_min") >= 0)
+    ensure_checkpoint_dir(s.sparkSession)
+    s = s.checkpoint(eager=True)
     limits = exact_percentiles(s, ["online_min", "work_min"], OUTLIER_PERCENTILE)
     s = s.crossJoin(F.broadcast(limits)).filter(
         ~((F.col("online_min") > F.col("_p_online_min")) & (F.col("work_min") > F.col("_p_work_min"))))
