@@ -2,7 +2,7 @@
 
 Call files are picked up from `data_dir` (files named fraud_calls*.parquet). The
 raw and cleaned tables, the metrics and the facts are written under the store
-folder; stream checkpoints go under the cluster's checkpoint folder.
+folder, each with its stream checkpoint beside it.
 """
 
 from __future__ import annotations
@@ -10,18 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fjord.plans import subscriber as sub
-from fjord.session import _slug, checkpoint_root, configure, store_root
+from fjord.session import configure, store_root
 from fjord.sources import sinks
 from fjord.sources.tables import read_table
 from fjord.streaming import fraud
 
 
 def _locations(spark: SparkSession, root: str) -> dict[str, str]:
+    """Table and checkpoint folders of the call stream; a checkpoint lives beside its table,
+    so the two are kept, moved or removed together."""
     store = store_root(spark, root)
-    checkpoints = f"{checkpoint_root(spark)}/fjord_streams/{_slug(store)}"
     names = ("fraud_raw", "fraud_clean", "fraud_metrics", "fraud_facts")
     out = {n: f"{store}/stream/{n}" for n in names}
-    out.update({f"{n}_checkpoint": f"{checkpoints}/{n}" for n in names})
+    out.update({f"{n}_checkpoint": f"{store}/stream/_checkpoints/{n}" for n in names})
     out["store"] = store
     return out
 
