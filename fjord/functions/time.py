@@ -38,12 +38,6 @@ def to_local(ts: Column | str, zone: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), z, _c(ts).cast("timestamp_ntz"))
 
 
-def local_to_utc(local: Column | str, zone: Column | str) -> Column:
-    """Wall-clock time in an IANA zone back to the UTC instant."""
-    z = F.col(zone) if isinstance(zone, str) else zone
-    return F.convert_timezone(z, F.lit("UTC"), _c(local)).cast("timestamp")
-
-
 def week_start(day: Column | str) -> Column:
     """Sunday that starts the Sunday-to-Saturday week of a date."""
     d = _c(day)

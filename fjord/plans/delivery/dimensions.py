@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fjord.functions.rules import classify, map_codes
-from fjord.functions.time import to_local, week_start
+from fjord.functions.time import to_local
 from fjord.operators.aggregates import mode_per_group
 from fjord.plans.delivery.events import ROW_KEY
 
@@ -215,6 +215,3 @@ def fiscal_weeks(dates: DataFrame, date_col: str = "cal_date") -> DataFrame:
                       .alias("fiscal_week"), week_no.alias("week_of_year"), week_id.alias("week_id"),
                       F.col("_fy").alias("fiscal_year_start"))
 
-
-def sunday_week(day_col: str) -> F.Column:
-    return week_start(F.col(day_col))

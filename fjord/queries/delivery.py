@@ -296,10 +296,6 @@ def order_survey_flags(spark: SparkSession, root: str) -> DataFrame:
     return attr.order_survey_flags(DeliveryData(spark, root).table("survey_answers"))
 
 
-def nps_rollup_plan(d: DeliveryData) -> DataFrame:
-    return attr.nps_rollup(d.table("survey_answers"), d.rows, d.slot, d.headers)
-
-
 # ---------------------------------------------------------------- cancellations
 
 def reconcile_status(spark: SparkSession, root: str) -> DataFrame:

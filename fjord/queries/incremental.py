@@ -52,7 +52,7 @@ def slot_fact(d: DeliveryData) -> DataFrame:
 def _ensure_fact(spark: SparkSession, root: str, as_of: _dt.date) -> str:
     """Store the full-history fact if the table does not exist yet; return its path."""
     path = _paths(spark, root)["fact"]
-    if not sinks._path_exists(spark, path):
+    if not sinks.path_exists(spark, path):
         full = slot_fact(DeliveryData(spark, root, as_of=as_of))
         sinks.overwrite_table(full, path, ["service_date"])
     sinks.register_table(spark, "delivery_fact", path, comment="Delivery rows with their service slot",
@@ -118,7 +118,7 @@ def fill_missing_pick_times(spark: SparkSession, root: str) -> DataFrame:
     """Fill NULL pick times in the stored order-line table from the shipment's other snapshots."""
     d = DeliveryData(spark, root)
     path = _paths(spark, root)["order_lines"]
-    if not sinks._path_exists(spark, path):
+    if not sinks.path_exists(spark, path):
         sinks.overwrite_table(d.lines.dropDuplicates(), path)
     stored = spark.read.parquet(path)
     sinks.update_in_place(spark, dim.fill_missing_pick_times(stored), path)
@@ -130,7 +130,7 @@ def nps_rollup(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataF
     d = DeliveryData(spark, root, as_of=as_of)
     roll = attr.nps_rollup(d.table("survey_answers"), d.rows, d.slot, d.headers)
     path = _paths(spark, root)["nps_rollup"]
-    if not sinks._path_exists(spark, path):
+    if not sinks.path_exists(spark, path):
         sinks.overwrite_table(roll, path, ["service_date"])
     else:
         lo = as_of - _dt.timedelta(days=NPS_REPLACE_DAYS)

@@ -106,7 +106,7 @@ def replace_date_range(spark: SparkSession, df: DataFrame, table: str, path: str
     ensure_checkpoint_dir(spark)
     new_rows = df.filter(F.col(date_col).between(F.lit(lo), F.lit(hi)))
     new_rows = new_rows.checkpoint(eager=True)
-    exists = _path_exists(spark, path)
+    exists = path_exists(spark, path)
     if not exists:
         overwrite_table(new_rows, path, [date_col])
         register_table(spark, table, path)
@@ -163,7 +163,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
