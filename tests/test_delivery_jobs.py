@@ -144,3 +144,25 @@ def test_defect_classes(spark):
     got = {x.order_id: x.defect_class for x in rules.defect_class(rows, heads, zones, picks, slot_rows,
                                                                   no_courier).collect()}
     assert got == {"c1": 1, "c3": 3, "c2": 2, "c4": 4, "c5": 5}
+
+
+def test_trip_award_is_split_over_trips_then_rows(spark):
+    from fjord.plans.delivery import pay
+    from fjord.sources.tables import SCHEMAS
+
+    rows = spark.createDataFrame([("o1", "t1", "a", "DR1"), ("o2", "t1", "b", "DR1"), ("o3", "t2", "c", "DR1"),
+                                  ("o4", "t3", "d", "DR1")],
+                                 "order_id string, trip_id string, shipment_id string, courier_id string")
+    slot = spark.createDataFrame([(o, t, s, D(2024, 1, 2)) for o, t, s in
+                                  (("o1", "t1", "a"), ("o2", "t1", "b"), ("o3", "t2", "c"), ("o4", "t3", "d"))],
+                                 "order_id string, trip_id string, shipment_id string, service_date date")
+    award = [(i, "DR1", t, None, "trip_incentive", 10, None, None, D(2024, 1, 9), "g1", "Peak Hour Boost")
+             for i, t in ((1, "t1"), (2, "t2"), (3, "t3"))]
+    award += [(4, "DR1", "t1", None, "trip_incentive", 5, None, None, D(2024, 1, 9), "g2", "Rain Bonus")]
+    payments = spark.createDataFrame(award, SCHEMAS["payments"].simpleString()
+                                     .replace("amount:decimal(18,2)", "amount:int")
+                                     .replace("struct<", "").rstrip(">").replace(":", " "))
+    payments = payments.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    got = {r.order_id: (r.trip_incentive, r.peak, r.rain) for r in pay.trip_incentives(payments, rows, slot).collect()}
+    # award g1 (30 over three trips) gives 10 per trip; g2 (5) goes to trip t1 alone
+    assert got == {"o1": (7.5, 5.0, 2.5), "o2": (7.5, 5.0, 2.5), "o3": (10.0, 10.0, 0.0), "o4": (10.0, 10.0, 0.0)}
