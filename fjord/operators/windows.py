@@ -10,28 +10,30 @@ def _null_first(c: str) -> Column:
     return F.col(c).asc_nulls_first()
 
 
-def lag_over_ranges(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
-                    partitions: int | None = None) -> DataFrame:
-    """`lag(value)` over rows of the same `keys` ordered by `order` (ascending, NULLs first).
+def range_partitioned(df: DataFrame, keys: list[str], order: list[str], partitions: int | None = None) -> DataFrame:
+    """`df` range-partitioned on (keys, order) with its partition number in `_pid`, checkpointed.
 
-    A plain window puts every row of a key in one task. Here the rows are range-
-    partitioned on (keys, order), so a hot key is spread over many tasks; `lag` runs
-    within (partition, key); and the first row of each such segment takes the value
-    of the last row of the same key in the nearest earlier non-empty partition. That
-    lookup uses one summary row per partition, so its size is bounded by the number
-    of partitions, not by the data. Range boundaries come from a sample, so the
-    partitioned rows are checkpointed once and every branch reads the same
-    assignment. The order must be total (ties broken) for a deterministic result.
+    Range boundaries come from a sample, so the result is checkpointed once and every
+    later branch reads the same assignment; a key holding a large share of the rows
+    spans many partitions.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = keys + order
     spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     jsc = spark.sparkContext._jsc
     if not jsc.sc().getCheckpointDir().isDefined():
         from fjord.session import checkpoint_root
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    ranged = df.repartitionByRange(n, *[_null_first(c) for c in sort_cols]).withColumn(
-        "_pid", F.spark_partition_id()).checkpoint(eager=True)
+    return (df.repartitionByRange(n, *[_null_first(c) for c in keys + order])
+            .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+
+
+def lag_in_ranges(ranged: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """`lag(value)` per key over a `range_partitioned` frame; keeps `_pid`.
+
+    `lag` runs within (partition, key); the first row of each such segment takes the
+    value of the last row of the same key in the nearest earlier non-empty partition,
+    looked up in one summary row per partition (bounded by the partition count).
+    """
     within = Window.partitionBy("_pid", *keys).orderBy(*[_null_first(c) for c in order])
     local = ranged.withColumns({name: F.lag(value).over(within), "_seq": F.row_number().over(within)})
     key_struct = F.struct(*[F.col(k) for k in keys])
@@ -51,10 +53,42 @@ def lag_over_ranges(df: DataFrame, keys: list[str], order: list[str], value: str
     patched = first_rows.join(F.broadcast(chain), first_rows["_pid"] == chain["_next_pid"], "left")
     same_key = F.coalesce(F.col("_prev_key").eqNullSafe(key_struct), F.lit(False))
     patched = patched.withColumn(name, F.when(same_key, F.col("_prev_value")).otherwise(F.lit(None)))
-    columns = [c for c in local.columns if c not in ("_pid", "_seq")]
+    columns = [c for c in local.columns if c != "_seq"]
     return patched.select(*columns).unionByName(rest.select(*columns))
 
 
+def running_sum_in_ranges(ranged: DataFrame, keys: list[str], order: list[str], value: str,
+                          name: str) -> DataFrame:
+    """Running sum of `value` per key (current row included) over a `range_partitioned` frame.
+
+    Sums run within (partition, key); each segment adds the totals of the same key in
+    earlier partitions, from one row per (partition, key) segment. Keeps `_pid`.
+    """
+    within = (Window.partitionBy("_pid", *keys).orderBy(*[_null_first(c) for c in order])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn(name, F.sum(value).over(within))
+    segments = ranged.groupBy("_pid", *keys).agg(F.sum(value).alias("_seg"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = segments.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_pid").alias("_o_pid"),
+                              F.coalesce(F.sum("_seg").over(earlier), F.lit(0)).alias("_offset"))
+    cond = [local["_pid"] == offsets["_o_pid"]] + [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
+    joined = local.join(offsets, cond, "left")
+    return joined.withColumn(name, F.col(name) + F.coalesce(F.col("_offset"), F.lit(0))).drop(
+        "_offset", "_o_pid", *[f"_o_{k}" for k in keys])
+
+
+def lag_over_ranges(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
+                    partitions: int | None = None) -> DataFrame:
+    """`lag(value)` over rows of the same `keys` ordered by `order` (ascending, NULLs first).
+
+    A plain window puts every row of a key in one task. Here the rows are range-
+    partitioned on (keys, order) (`range_partitioned`) and the lag is computed per
+    partition and patched across partition borders (`lag_in_ranges`). The order must
+    be total (ties broken) for a deterministic result.
+    """
+    return lag_in_ranges(range_partitioned(df, keys, order, partitions), keys, order, value, name).drop("_pid")
+
+
 def exact_percentiles(df: DataFrame, cols: list[str], p: float, prefix: str = "_p_",
                       partitions: int | None = None) -> DataFrame:
     """One-row DataFrame with the exact, linearly interpolated `p` percentile of each column.

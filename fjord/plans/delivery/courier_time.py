@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fjord.functions.rules import flag
 from fjord.functions.time import minutes_between, to_local, utc_date, week_start
 from fjord.operators.intervals import count_points_in_spans, join_points_in_spans
-from fjord.operators.windows import exact_percentiles
+from fjord.operators.windows import exact_percentiles, lag_in_ranges, range_partitioned, running_sum_in_ranges
 from fjord.plans.delivery.dimensions import join_on_row_key, with_zone
 from fjord.plans.delivery.events import ROW_KEY
 from fjord.sources.sinks import ensure_checkpoint_dir
@@ -172,15 +172,19 @@ def trip_spans_own_fleet(rows: DataFrame) -> DataFrame:
 
 
 def work_circuits(rows: DataFrame) -> DataFrame:
-    """Trips per courier and day split into circuits by gaps of more than 180 minutes."""
-    t = trip_spans_own_fleet(rows)
-    order = Window.partitionBy("courier_id", "work_date").orderBy("end", "trip_id")
-    prev_end = F.lag("end").over(order)
-    new = F.when(prev_end.isNull(), 0).when(minutes_between(prev_end, F.col("start")) > CIRCUIT_GAP_MINUTES, 1)\
-        .otherwise(0)
-    t = t.withColumn("_new", new)
-    t = t.withColumn("circuit_no", (F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)) + 1)
-                     .cast("int"))
+    """Trips per courier and day split into circuits by gaps of more than 180 minutes.
+
+    The previous trip's end and the running circuit count are computed over range
+    partitions of (courier, day, end, trip), so even a courier-day holding a large
+    share of all trips is spread over many tasks.
+    """
+    keys, order = ["courier_id", "work_date"], ["end", "trip_id"]
+    ranged = range_partitioned(trip_spans_own_fleet(rows), keys, order)
+    t = lag_in_ranges(ranged, keys, order, "end", "_prev_end")
+    gap = minutes_between(F.col("_prev_end"), F.col("start"))
+    t = t.withColumn("_new", F.when(F.col("_prev_end").isNull(), 0).when(gap > CIRCUIT_GAP_MINUTES, 1).otherwise(0))
+    t = running_sum_in_ranges(t, keys, order, "_new", "_circuits")
+    t = t.withColumn("circuit_no", (F.col("_circuits") + 1).cast("int"))
     return t.groupBy("courier_id", "work_date", "circuit_no").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(minutes_between("start", "end")).alias("busy_min"),

@@ -125,3 +125,20 @@ def test_range_partitioned_lag_equals_window_lag_with_a_hot_key(spark):
     w = Window.partitionBy("customer_id").orderBy("billing_id")
     want = df.withColumn("prev", F.lag("amount").over(w))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_range_partitioned_running_sum_equals_window_sum(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from fjord.operators.windows import range_partitioned, running_sum_in_ranges
+    rng = random.Random(9)
+    # made-up flags: key 'hot' holds most rows
+    rows = [(rng.choice(["hot"] * 6 + ["a", "b"]), i, rng.randint(0, 1)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, pos int, flag int")
+    got = running_sum_in_ranges(range_partitioned(df, ["k"], ["pos"], 6), ["k"], ["pos"], "flag", "n").drop("_pid")
+    w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("n", F.sum("flag").over(w))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
