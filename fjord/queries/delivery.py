@@ -244,25 +244,30 @@ def fiscal_week_labels(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- service levels
 
 def on_time_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the courier reached the store in time, per delivery row."""
     d = DeliveryData(spark, root)
     return svc.on_time_arrival(d.rows, d.headers, d.picks, d.zones)
 
 
 def late_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled delivery rows whose courier was requested too close to the slot start."""
     d = DeliveryData(spark, root)
     return svc.late_assignment(d.rows, d.headers, d.picks)
 
 
 def stage_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes per delivery stage, and dwell, kerb, lag and net wait at the store."""
     return svc.stage_durations(DeliveryData(spark, root).rows)
 
 
 def lateness_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered rows bucketed by minutes between delivery and slot end."""
     d = DeliveryData(spark, root)
     return svc.lateness_bucket(d.rows, d.headers)
 
 
 def courier_to_store_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Miles between each delivery row's courier position and its store."""
     d = DeliveryData(spark, root)
     return svc.courier_to_store_distance(d.rows, d.stores)
 
@@ -270,24 +275,29 @@ def courier_to_store_distance(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- attributes
 
 def basket_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Items, units and value per shipment from its newest order-line snapshot."""
     return attr.basket_metrics(DeliveryData(spark, root).lines)
 
 
 def order_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Restricted items, campaign, return, multi-trip, multi-shipment and address type per order."""
     d = DeliveryData(spark, root)
     return attr.order_flags(d.lines, d.rows)
 
 
 def fulfilment_type(spark: SparkSession, root: str) -> DataFrame:
+    """Final fulfilment type of each (order, shipment) by ordered rules."""
     return attr.fulfilment_type(DeliveryData(spark, root).headers)
 
 
 def trip_batching(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments, stores, batching flags and outsourced batch size per trip."""
     d = DeliveryData(spark, root)
     return attr.trip_batching(d.rows, d.headers)
 
 
 def delivery_csat(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment survey answers pivoted into satisfaction, on-time and friendliness flags."""
     return attr.delivery_csat(DeliveryData(spark, root).table("survey_answers"))
 
 
@@ -299,20 +309,24 @@ def order_survey_flags(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- cancellations
 
 def reconcile_status(spark: SparkSession, root: str) -> DataFrame:
+    """Final shipment status from the order system and the courier events of the order."""
     d = DeliveryData(spark, root)
     return canc.reconcile_status(d.ship_status, d.rows)
 
 
 def rolled_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Attempt numbers and rolled flags of slotted shipments."""
     d = DeliveryData(spark, root)
     return canc.rolled_orders(d.rows, d.headers)
 
 
 def no_courier_cancellation(spark: SparkSession, root: str) -> DataFrame:
+    """Undelivered shipments whose most frequent attempt outcome was no courier."""
     return canc.no_courier_cancellation(DeliveryData(spark, root).rows)
 
 
 def dominant_cancel_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Most frequent exception reason per shipment and per trip for undelivered rows."""
     d = DeliveryData(spark, root)
     return canc.dominant_cancel_reason(d.rows, d.events)
 
@@ -320,26 +334,31 @@ def dominant_cancel_reason(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- pay
 
 def allocate_trip_pay(spark: SparkSession, root: str) -> DataFrame:
+    """Trip pay, bonus and shopping pay split equally over the trip's delivery rows."""
     d = DeliveryData(spark, root)
     return pay.allocate_trip_pay(d.payments, d.rows, d.components)
 
 
 def allocate_tips(spark: SparkSession, root: str) -> DataFrame:
+    """Tips per order and courier split over that courier's rows of the order."""
     d = DeliveryData(spark, root)
     return pay.allocate_tips(d.payments, d.rows)
 
 
 def weekly_incentives(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly incentives moved to the latest worked week and split over its rows."""
     d = DeliveryData(spark, root)
     return pay.weekly_incentives(d.payments, d.rows, d.slot)
 
 
 def trip_incentives(spark: SparkSession, root: str) -> DataFrame:
+    """Per-trip incentive awards split over trips and rows, with categories and adjustments."""
     d = DeliveryData(spark, root)
     return pay.trip_incentives(d.payments, d.rows, d.slot)
 
 
 def order_pay(spark: SparkSession, root: str) -> DataFrame:
+    """Base pay, bonus and incentives per delivery row."""
     d = DeliveryData(spark, root)
     return pay.order_pay(d.rows, d.components, pay.allocate_trip_pay(d.payments, d.rows, d.components),
                          pay.weekly_incentives(d.payments, d.rows, d.slot),
@@ -349,37 +368,45 @@ def order_pay(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- courier time
 
 def normalize_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Online sessions in store time, clamped to 05:00-22:00 with ends rounded up."""
     d = DeliveryData(spark, root)
     return ct.normalize_sessions(d.sessions, d.zones)
 
 
 def courier_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct couriers online per zone, local date and hour."""
     d = DeliveryData(spark, root)
     return ct.courier_supply(d.sessions, d.zones, d.store_zone)
 
 
 def eligible_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Online sessions of five minutes or more with offer counts, without ignored offers."""
     return DeliveryData(spark, root).eligible
 
 
 def engagement_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Engaged span and pickup end per trip and courier."""
     return DeliveryData(spark, root).spans
 
 
 def courier_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Work and online minutes per courier and day, outliers removed."""
     d = DeliveryData(spark, root)
     return ct.courier_utilization(d.eligible, d.spans)
 
 
 def work_circuits(spark: SparkSession, root: str) -> DataFrame:
+    """Own-fleet trips per courier and day grouped into work circuits."""
     return ct.work_circuits(DeliveryData(spark, root).rows)
 
 
 def spread_daily_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each courier-day's busy minutes spread evenly over its delivery rows."""
     return ct.spread_daily_time(DeliveryData(spark, root).rows)
 
 
 def productivity_deciles(spark: SparkSession, root: str) -> DataFrame:
+    """Own-fleet couriers ranked by delivered orders per worked day, in tenths."""
     d = DeliveryData(spark, root)
     return ct.productivity_deciles(d.rows, d.slot, d.store_zone)
 
@@ -391,6 +418,7 @@ def trip_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Online minutes plus bounded overruns and offline work per courier and day."""
     d = DeliveryData(spark, root)
     return ct.active_minutes(d.sessions, d.spans)
 
@@ -398,36 +426,44 @@ def active_minutes(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- scorecards
 
 def courier_week_roster(spark: SparkSession, root: str) -> DataFrame:
+    """One row per courier and week overlapping an enrolment period."""
     return DeliveryData(spark, root).roster
 
 
 def courier_rolling_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per roster week and in trailing windows."""
     return DeliveryData(spark, root).rolling
 
 
 def courier_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly activity segment and engagement level per courier."""
     d = DeliveryData(spark, root)
     return sc.courier_segments(d.roster, d.rolling)
 
 
 def own_fleet_share_history(spark: SparkSession, root: str) -> DataFrame:
+    """Own-fleet share of each store's previous nine observed weeks."""
     return DeliveryData(spark, root).share_history
 
 
 def outsourced_average(spark: SparkSession, root: str) -> DataFrame:
+    """Average outsourced deliveries of the previous four observed weeks, per store and zone."""
     return DeliveryData(spark, root).averages
 
 
 def store_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Store risk level per week."""
     return DeliveryData(spark, root).risk
 
 
 def zone_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Zone risk per week, joined back to each store."""
     d = DeliveryData(spark, root)
     return sc.zone_risk(d.risk, d.averages, d.store_zone)
 
 
 def store_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks since each store's first delivery week."""
     d = DeliveryData(spark, root)
     return sc.store_tenure(d.rows, d.slot)
 

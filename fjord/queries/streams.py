@@ -28,6 +28,7 @@ def _locations(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def call_source(root: str) -> str:
+    """Glob of the call files under a data folder."""
     return f"{root.rstrip('/')}/fraud_calls*.parquet"
 
 

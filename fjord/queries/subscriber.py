@@ -136,18 +136,22 @@ def value_segment_facts_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_csat(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating per customer from the cleaned ratings."""
     return sub.customer_csat(_cleaned(spark, root, "customer_rating"))
 
 
 def total_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of all cleaned bill amounts, one row."""
     return sub.total_revenue(_cleaned(spark, root, "billing"))
 
 
 def top_paying_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten customers with the largest billed totals."""
     return sub.top_paying_customers(_cleaned(spark, root, "billing"))
 
 
 def lowest_paying_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten customers with the smallest billed totals; customers without amounts first."""
     return sub.lowest_paying_customers(_cleaned(spark, root, "billing"))
 
 
@@ -157,64 +161,79 @@ def average_bill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each cleaned bill labelled Late or On-Time."""
     return sub.payment_status(_cleaned(spark, root, "billing"))
 
 
 def revenue_by_connection(spark: SparkSession, root: str) -> DataFrame:
+    """Billed revenue per connection type."""
     return sub.revenue_by_connection(_cleaned(spark, root, "billing"),
                                      _cleaned(spark, root, "customer_information"))
 
 
 def customer_age_group(spark: SparkSession, root: str) -> DataFrame:
+    """Age and age band of every cleaned customer row."""
     return sub.customer_age_group(_cleaned(spark, root, "customer_information"))
 
 
 def email_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows per e-mail domain."""
     return sub.email_domains(_cleaned(spark, root, "customer_information"))
 
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows per connection type and system status."""
     return sub.status_counts(_cleaned(spark, root, "customer_information"))
 
 
 def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with more than one distinct bill, with count and total."""
     return sub.repeat_customers(_cleaned(spark, root, "billing"))
 
 
 def average_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Overall mean of the cleaned ratings, one row."""
     return sub.average_rating(_cleaned(spark, root, "customer_rating"))
 
 
 def best_worst_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Value segments with the highest and the lowest mean rating."""
     return sub.best_worst_segment(_cleaned(spark, root, "customer_information"),
                                   _cleaned(spark, root, "customer_rating"))
 
 
 def popular_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Most common device brand and most common model."""
     return sub.popular_devices(_cleaned(spark, root, "device_information"))
 
 
 def billing_vs_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Total billed and mean rating per customer having both."""
     return sub.billing_vs_rating(_cleaned(spark, root, "billing"), _cleaned(spark, root, "customer_rating"))
 
 
 def feedback_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings whose feedback contains a complaint word as a whole token."""
     return sub.feedback_issues(_cleaned(spark, root, "customer_rating"))
 
 
 def billing_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Bill count, total and mean bill per customer."""
     return sub.billing_summary(_cleaned(spark, root, "billing"))
 
 
 def os_brand_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Devices per operating system and brand, for known operating systems."""
     return sub.os_brand_counts(_cleaned(spark, root, "device_information"))
 
 
 def bill_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each bill with the customer's previous amount and running mean to date."""
     return sub.bill_history(_cleaned(spark, root, "billing"))
 
 
 def above_average_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with more bills than the mean bill count, with their mean bill."""
     return sub.above_average_buyers(_cleaned(spark, root, "billing"))
 
 
@@ -269,10 +288,12 @@ def refresh_subscriber_layers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_of(query: str) -> str:
+    """Raw source table a cleaning query reads."""
     return CLEAN_OUTPUTS[query][0]
 
 
 def read_table_columns(source: str) -> list[str]:
+    """Column order of a cleaned table."""
     if source == "device_information":
         return list(sub.DEVICE_COLUMNS)
     return [f.name for f in SCHEMAS[source].fields]
