@@ -142,3 +142,18 @@ def test_range_partitioned_running_sum_equals_window_sum(spark):
     w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("n", F.sum("flag").over(w))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_plan_tiers_from_a_csv_with_a_byte_order_mark(spark, scratch):
+    import os
+    import uuid
+
+    from fjord.sources.files import csv_scan
+    folder = f"{scratch}/plans_{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    # made-up plan tiers; the header has spaces and the file starts with a byte-order mark
+    with open(f"{folder}/Plans.csv", "w", encoding="utf-8-sig") as fh:
+        fh.write("tier,Voice Service,Mobile Data\ntier_1,Yes,Yes\ntier_2,Yes,No\ntier_2,Yes,No\n")
+    plans = sub.clean_plans(csv_scan(spark, folder))
+    assert plans.columns == ["tier", "voice_service", "mobile_data"]
+    assert sorted(map(tuple, plans.collect())) == [("tier_1", True, True), ("tier_2", True, False)]
