@@ -31,6 +31,9 @@ SAMPLE = 20_000
 HEURISTICS = ("repeats", "signs", "separators", "insults")
 # Besides the heuristics, reviewers vote on quality and on abuse.
 REVIEWS = 2
+# Votes cannot tell a reviewer's slip from a fault that only reviewers see. They are trusted:
+# at most this share of sound documents is marked as bad.
+SLIPS = 0.001
 KEEP, REJECT, ABSTAIN = 0, 1, 2
 RUN_OF_SIGNS = re.compile(r"[^\w\s.,;:'\"()-]{2,}|[^\w\s.,;:'\"()-](?=\s|$)")
 LETTERS = re.compile(r"\w")
@@ -97,6 +100,8 @@ def estimate_reliability(patterns: np.ndarray, counts: np.ndarray, turns: int =
         for voter in range(patterns.shape[1]):
             spoke = (patterns[:, voter] != ABSTAIN)[:, None]
             rate = ((weight * fires[:, [voter]]).sum(axis=0) + 0.01) / ((weight * spoke).sum(axis=0) + 0.02)
+            if voter >= patterns.shape[1] - REVIEWS:
+                rate[0] = min(rate[0], SLIPS)
             odds += spoke * np.where(fires[:, [voter]], np.log(rate), np.log(1 - rate))
         guess = np.exp(odds - odds.max(axis=1, keepdims=True))
     return 1 - guess[:, 0] / guess.sum(axis=1)
@@ -114,7 +119,7 @@ def telling(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return 2 * gain > CHANCE
 
 
-def fit_scorer(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 20, rate: float = 0.3,
+def fit_scorer(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 30, rate: float = 1.0,
                penalty: float = 3e-4, seed: int = 0) -> np.ndarray:
     """Logistic regression on the telling ones of each row's features; the last weight is the intercept.
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 20
 
@@ -86,7 +87,7 @@ class Words:
 
 def slices(column: pa.Array, limit: int = BLOCK) -> Iterator[tuple[int, int]]:
     """Row ranges of at most `limit` bytes of text, or of one row."""
-    size = np.asarray(pa.compute.fill_null(pa.compute.binary_length(column), 0), dtype=np.int64)
+    size = np.asarray(pc.fill_null(pc.binary_length(column), 0), dtype=np.int64)
     total, i = np.concatenate([[0], np.cumsum(size)]), 0
     while i < len(column):
         j = max(i + 1, int(np.searchsorted(total, total[i] + limit, "right")) - 1)
@@ -96,7 +97,7 @@ def slices(column: pa.Array, limit: int = BLOCK) -> Iterator[tuple[int, int]]:
 
 def split_words(column: pa.Array) -> Words:
     """Words of a string column; a null text has none."""
-    texts = pa.compute.fill_null(column, "").cast(pa.large_string())
+    texts = pc.fill_null(column, "").cast(pa.large_string())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if not len(texts) or bounds[-1] == bounds[0]:
         return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
