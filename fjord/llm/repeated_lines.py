@@ -26,9 +26,9 @@ def _windows(lines: Column, size: int, long_line: int) -> Column:
 
     n = F.size(lines)
     runs = F.transform(F.sequence(F.lit(0), F.greatest(n - size, F.lit(0))), lambda i: run(i, F.least(n, F.lit(size))))
-    words = F.transform(lines, lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
-    long = F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.get(words, i) >= long_line)
-    return F.concat(runs, F.transform(long, lambda i: run(i, F.lit(1))))
+    words = F.transform(lines, lambda line, i: F.struct(
+        i.alias("at"), (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("n")))
+    return F.concat(runs, F.transform(F.filter(words, lambda w: w["n"] >= long_line), lambda w: run(w["at"], F.lit(1))))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
@@ -41,7 +41,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stay as they are. A null id comes before all others. A column removed_lines is replaced.
     """
     docs = docs.drop("removed_lines").withColumn("_doc", F.xxhash64(F.col(id_col), F.col(text_col)))
-    lines = F.split(F.col(text_col), "\n", -1)
+    # A column of its own, as functions over arrays would split the text anew for each element.
+    docs, lines = docs.withColumn("_lines", F.split(F.col(text_col), "\n", -1)), F.col("_lines")
     found = (docs.filter(F.trim(F.col(text_col)) != "")
              .select("_doc", F.col(id_col).alias("_id"), F.inline(_windows(lines, window, long_line))))
     place = F.struct("_id", "_doc", "at")
@@ -52,8 +53,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     gone = F.flatten(F.transform("_repeats", lambda r: F.sequence(r["at"], r["at"] + r["n"] - 1)))
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    return (docs.join(covered, "_doc", "left").withColumn("_left", left)
+    return (docs.drop("_lines").join(covered, "_doc", "left").withColumn("_lines", F.split(F.col(text_col), "\n", -1))
+            .withColumn("_left", left)
             .withColumn("removed_lines", F.coalesce(F.size(lines) - F.size("_left"), F.lit(0)).cast("long"))
             .withColumn(text_col, F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(
                 F.array_join(F.transform("_left", lambda i: F.get(lines, i)), "\n")))
-            .drop("_doc", "_repeats", "_left"))
+            .drop("_doc", "_repeats", "_lines", "_left"))
