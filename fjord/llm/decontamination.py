@@ -79,44 +79,53 @@ class Searcher:
         found = split_words(pa.array(texts, pa.string()))
         shingles, first = found.shingles(WIDTH)
         self.items = [shingles[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-        self.known = np.unique(shingles)
-        self.filter = np.zeros(1 << FILTER_BITS, bool)
-        self.filter[self.known >> np.uint64(64 - FILTER_BITS)] = True
         sizes = np.diff(first)
         self.by_size = {int(n): np.flatnonzero(sizes == n) for n in np.unique(sizes)}
+        # Which sizes of items have a shingle, in the order of the shingles.
+        known = np.unique(np.array([*zip(shingles.tolist(), np.repeat(sizes, sizes).tolist(), strict=True)],
+                                   dtype=[("shingle", np.uint64), ("size", np.int64)]))
+        self.known, self.sizes = known["shingle"], known["size"]
+        self.filter = np.zeros(1 << FILTER_BITS, bool)
+        self.filter[self.known >> np.uint64(64 - FILTER_BITS)] = True
         self.indexes = {n: Index(simhash(np.stack([_bits(self.items[i]).sum(axis=0) for i in own])))
                         for n, own in self.by_size.items()}
 
     def search(self, shingles: np.ndarray) -> dict[int, tuple[float, int]]:
         """The best window of one text for each item in it: similarity and first word.
 
-        Windows without any shingle of any item cannot be similar and are skipped.
+        A window is fingerprinted only where enough of its shingles occur in items of its size;
+        no other could be similar.
         """
-        hits = np.flatnonzero(self.filter[shingles >> np.uint64(64 - FILTER_BITS)])
-        hits = hits[np.isin(shingles[hits], self.known)]
         best: dict[int, tuple[float, int]] = {}
-        if not len(hits):
+        hits = np.flatnonzero(self.filter[shingles >> np.uint64(64 - FILTER_BITS)])
+        low, high = (np.searchsorted(self.known, shingles[hits], side) for side in ("left", "right"))
+        if not (high - low).any():
             return best
-        longest = max(self.by_size)
-        for run in np.split(hits, np.flatnonzero(np.diff(hits) > longest) + 1):
-            low, high = max(0, run[0] - longest + 1), min(len(shingles), run[-1] + longest)
-            near = shingles[low:high]
-            totals = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_bits(near), axis=0, dtype=np.int32)])
-            covered = np.concatenate([[0], np.cumsum(np.bincount(run - low, minlength=len(near)))])
-            for size, items in self.by_size.items():
-                length = min(size, len(near))
-                starts = np.arange(len(near) - length + 1)
-                # Enough of the item's shingles have to be there at all.
-                starts = starts[covered[starts + length] - covered[starts] >= SIMILARITY * size]
-                prints = simhash(totals[starts + length] - totals[starts])
-                for row, item in self.indexes[size].within_radius(prints):
-                    start = int(starts[row])
-                    score = similarity(near[start:start + length], self.items[items[item]])
-                    if score >= SIMILARITY and (-score, low + start) < (-best.get(items[item], (0, 0))[0],
-                                                                       best.get(items[item], (0, 0))[1]):
-                        best[items[item]] = score, int(low + start)
+        hits = np.repeat(hits, high - low)
+        sizes = self.sizes[np.arange(len(hits)) + np.repeat(high - np.cumsum(high - low), high - low)]
+        for size in np.unique(sizes).tolist():
+            own = hits[sizes == size]
+            for run in np.split(own, np.flatnonzero(np.diff(own) > size) + 1):
+                if len(run) >= SIMILARITY * size:
+                    self._search_near(shingles, run, size, best)
         return best
 
+    def _search_near(self, shingles: np.ndarray, run: np.ndarray, size: int, best: dict[int, tuple[float, int]]) -> None:
+        low = max(0, int(run[0]) - size + 1)
+        near = shingles[low:int(run[-1]) + size]
+        length = min(size, len(near))
+        covered = np.concatenate([[0], np.cumsum(np.bincount(run - low, minlength=len(near)))])
+        starts = np.arange(len(near) - length + 1)
+        starts = starts[covered[starts + length] - covered[starts] >= SIMILARITY * size]
+        totals = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_bits(near), axis=0, dtype=np.int32)])
+        prints = simhash(totals[starts + length] - totals[starts])
+        for row, candidate in self.indexes[size].within_radius(prints):
+            item, start = int(self.by_size[size][candidate]), int(starts[row])
+            score = similarity(near[start:start + length], self.items[item])
+            known = best.get(item, (0.0, 0))
+            if score >= SIMILARITY and (-score, low + start) < (-known[0], known[1]):
+                best[item] = score, low + start
+
 
 def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id") -> DataFrame:
