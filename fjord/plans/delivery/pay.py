@@ -95,7 +95,7 @@ def trip_incentives(payments: DataFrame, rows: DataFrame, slot: DataFrame) -> Da
     """Per-trip incentive awards split over their trips and then over the trips' rows.
 
     An award (trigger) paid to a courier is split equally over the distinct trips it
-    names, rounded to cents; per trip, each category takes its largest share and the
+    names, rounded to cents, the rest going to the first; per trip, each category takes its largest share and the
     total is the sum over awards. Per-trip totals are split over the trip's rows.
     Adjustments of the same courier are added per worked week (latest worked week at
     or before the pay week) and split over that week's rows; `uncategorised` is what
@@ -106,10 +106,11 @@ def trip_incentives(payments: DataFrame, rows: DataFrame, slot: DataFrame) -> Da
     awards = awards.withColumn("_award", award_key)
     per_award = awards.groupBy("courier_id", "_award").agg(
         F.sum("amount").alias("_amount"), F.max("promo_name").alias("promo_name"),
-        F.count_distinct("trip_id").alias("_trips"))
+        F.count_distinct("trip_id").alias("_trips"), F.min("trip_id").alias("_first"))
     trips = awards.select("courier_id", "_award", "trip_id").distinct()
+    share = F.round(F.col("_amount") / F.col("_trips"), 2)
     shares = trips.join(per_award, ["courier_id", "_award"]).withColumn(
-        "amount", F.round(F.col("_amount") / F.col("_trips"), 2))
+        "amount", share + F.when(F.col("trip_id") == F.col("_first"), F.col("_amount") - share * F.col("_trips")).otherwise(0))
     name = F.lower(F.coalesce(F.col("promo_name"), F.lit("")))
     per_trip = shares.groupBy("courier_id", "trip_id").agg(
         F.sum("amount").alias("trip_incentive"),

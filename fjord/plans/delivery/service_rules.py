@@ -25,8 +25,6 @@ BUSINESS_MINUTES = 120
 NOON = 12
 # Offers made at this local hour or earlier must be delivered the same day.
 OFFER_CUTOFF_HOUR = 14
-# Latest local hour for the clock-limit rule.
-CLOCK_LIMIT_HOUR = 20
 POLICIES = ("exception", "defect", "standard")
 
 
@@ -76,8 +74,6 @@ def delivery_verdicts(rows: DataFrame, headers: DataFrame, zones: DataFrame) ->
     offer_day = F.to_date(offer_local)
     offer = F.when(F.hour(offer_local) <= OFFER_CUTOFF_HOUR, by_date(offer_day)).otherwise(
         by_date(F.date_add(offer_day, 1)))
-    clock = F.when((F.to_date(d_local) <= _local_date(slot_e)) & (F.hour(d_local) < CLOCK_LIMIT_HOUR), "Y") \
-        .when(dl.isNotNull() & slot_e.isNotNull(), "N")
     express_minutes = F.when(ch == "courier_picked", EXPRESS_MINUTES["courier_picked"]).otherwise(
         EXPRESS_MINUTES["first_party"])
     # (name, applies, verdict, final)
@@ -91,7 +87,6 @@ def delivery_verdicts(rows: DataFrame, headers: DataFrame, zones: DataFrame) ->
         ("express_offset", ful == "express", by(F.timestamp_add("MINUTE", express_minutes, slot_s)), False),
         ("slot_end", slot_e.isNotNull(), by(slot_e), False),
         ("business_hours", slot_s.isNull(), business, True),
-        ("clock_limit", F.lit(True), clock, False),
     ]
     name_expr, verdict_expr = None, None
     for name, applies, verdict, final in rules:
@@ -106,14 +101,14 @@ def delivery_verdicts(rows: DataFrame, headers: DataFrame, zones: DataFrame) ->
 def on_time_delivery(rows: DataFrame, headers: DataFrame, zones: DataFrame) -> DataFrame:
     """Y, N or NULL per delivery row under the exception, defect and standard policies.
 
-    The policies differ on slotted orders delivered on a later local day than the
-    slot end: exception gives N, defect gives NULL, standard gives N only for
+    The policies differ on slotted orders without a promised date that are delivered on a
+    later local day than the slot end: exception gives N, defect gives NULL, standard gives N only for
     first-party, staff-picked scheduled orders. Undelivered rows are NULL.
     """
     v = delivery_verdicts(rows, headers, zones)
     later_day = F.to_date(to_local(F.col("delivered_ts"), F.col("time_zone"))) > F.to_date(
         to_local(F.col("h_slot_end"), F.col("time_zone")))
-    later_day = F.coalesce(later_day, F.lit(False))
+    later_day = F.coalesce(later_day & ~F.col("deadline_rule").isin("campaign_promise", "return_promise"), F.lit(False))
     base = F.when(F.col("delivered_ts").isNotNull(), F.col("_verdict"))
     staff_scheduled = (F.col("channel") == "first_party") & (F.col("h_fulfilment") == "scheduled")
     return v.select(
@@ -123,124 +118,71 @@ def on_time_delivery(rows: DataFrame, headers: DataFrame, zones: DataFrame) -> D
         F.when(later_day & staff_scheduled, "N").otherwise(base).alias("on_time_standard"))
 
 
-# Lead-time limits in minutes (trip request to slot end) by fulfilment: scheduled, express, other.
-OUTSOURCED_LEAD_LIMIT = {"scheduled": 50, "express": 40, "other": -1400}
-OWN_DWELL_LIMIT = {"scheduled": 25, "express": 17, "other": 28}
-OWN_LEAD_LIMIT = {"scheduled": 250, "express": 108, "other": -1000}
+# A courier who waits longer than this at the store was held up by the order.
+LONG_DWELL_MINUTES = 20
+# A trip requested closer than this to the end of its slot leaves a carrier too little time.
+SHORT_LEAD_MINUTES = 60
 
 
-def _by_fulfilment(limits: dict, ful: Column) -> Column:
-    return (F.when(ful == "scheduled", limits["scheduled"]).when(ful == "express", limits["express"])
-            .otherwise(limits["other"]))
+def defect_class(rows: DataFrame, headers: DataFrame, zones: DataFrame) -> DataFrame:
+    """Who or what each late or failed delivery row is put down to, and the local day it is booked on.
 
-
-def defect_class(rows: DataFrame, headers: DataFrame, zones: DataFrame, picks: DataFrame,
-                 slot: DataFrame, no_courier: DataFrame) -> DataFrame:
-    """Defect class 1-5 of each late or failed delivery row, and the date the defect is booked on.
-
-    1: outsourced and on time, or late with a short lead time; 2: own fleet late
-    although picked on time, with short dwell or long lead (failing both gives NULL);
-    3: outsourced and late with a long lead time; 4: cancelled by the courier;
-    5: no courier. Unslotted first-party rows book the defect on the release date.
+    1: late, the courier waited long at the store; 2: late, the trip was requested too shortly
+    before the slot's end; 3: late by the own fleet for neither reason; 4: late by a partner for
+    neither reason; 5: never delivered. A row is late if it breaks its deadline (the strictest
+    policy). It is booked on the day of its slot's end, else of its delivery, cancellation or request.
     """
-    otd = on_time_delivery(rows, headers, zones).select(*ROW_KEY, "on_time_defect")
-    r = join_headers(rows, headers, ["slot_start", "slot_end", "fulfilment", "release_ts"])
-    r = r.join(otd.select(*[F.col(k).alias(f"_o_{k}") for k in ROW_KEY], "on_time_defect"),
-               [r[k].eqNullSafe(F.col(f"_o_{k}")) for k in ROW_KEY], "left")
-    p = picks.select(F.col("shipment_id").alias("_p_ship"), "on_time_pick")
-    r = r.join(p, r["shipment_id"] == p["_p_ship"], "left")
-    s = slot.select(*[F.col(k).alias(f"_s_{k}") for k in ROW_KEY], "service_date")
-    r = r.join(s, [r[k].eqNullSafe(F.col(f"_s_{k}")) for k in ROW_KEY], "left")
-    nc = no_courier.select(F.col("order_id").alias("_n_o"), F.col("shipment_id").alias("_n_s"),
-                           F.col("no_courier").alias("_no_courier"))
-    r = r.join(nc, (r["order_id"] == nc["_n_o"]) & r["shipment_id"].eqNullSafe(nc["_n_s"]), "left")
-    r = with_zone(r, zones)
-    ful = F.col("h_fulfilment")
-    lead = minutes_between(F.col("requested_ts"), F.col("h_slot_end"))
-    dwell = minutes_between(F.col("at_store_ts"), F.col("handover_ts"))
-    outsourced, own = F.col("own_fleet") == 0, F.col("own_fleet") == 1
-    on_time, late = F.col("on_time_defect") == "Y", F.col("on_time_defect") == "N"
-    short_lead = lead < _by_fulfilment(OUTSOURCED_LEAD_LIMIT, ful)
-    slotted_courier_pick = (F.col("channel") == "courier_picked") & F.col("h_slot_start").isNotNull()
-    own_ok = F.when(slotted_courier_pick, lead > _by_fulfilment(OWN_LEAD_LIMIT, ful)).otherwise(
-        (dwell < _by_fulfilment(OWN_DWELL_LIMIT, ful)) | (lead > _by_fulfilment(OWN_LEAD_LIMIT, ful)))
-    courier_cancel = F.col("cancelled_ts").isNotNull() & F.lower(F.coalesce("_cancel_reason", F.lit(""))).contains(
-        "courier cancelled")
-    no_courier_row = F.coalesce(F.col("_no_courier") == 1, F.lit(False)) | (
-        F.col("first_offer_ts").isNotNull() & F.col("accepted_ts").isNull() & F.col("delivered_ts").isNull())
-    failed = F.col("delivered_ts").isNull() & (F.col("cancelled_ts").isNotNull() | no_courier_row)
+    verdict = on_time_delivery(rows, headers, zones).select(
+        *[F.col(k).alias(f"_v_{k}") for k in ROW_KEY], F.col("on_time_exception").alias("_on_time"))
+    r = with_zone(join_headers(rows, headers, ["slot_end"]), zones)
+    r = r.join(verdict, [r[k].eqNullSafe(F.col(f"_v_{k}")) for k in ROW_KEY], "left")
+    failed = F.col("delivered_ts").isNull() & F.col("cancelled_ts").isNotNull()
     klass = classify([
-        (outsourced & (on_time | (late & short_lead)), F.lit(1)),
-        (own & late & (F.col("on_time_pick") == 1), F.when(own_ok, 2)),
-        (outsourced & late & ~short_lead, F.lit(3)),
-        (courier_cancel, F.lit(4)),
-        (no_courier_row, F.lit(5)),
-    ])
-    release_date = F.to_date(to_local(F.col("h_release_ts"), F.col("time_zone")))
-    book = F.when((F.col("channel") == "first_party") & F.col("h_slot_start").isNull(), release_date).otherwise(
-        F.col("service_date"))
-    out = r.filter(late | failed | (outsourced & on_time))
-    return out.select(*ROW_KEY, klass.cast("int").alias("defect_class"), book.alias("defect_date"))
-
-
-# Order-system cancel reasons that point at the delivery, so the tree looks further.
-DELIVERY_RELATED_REASONS = ("", "Courier unavailable", "Customer changed mind", "Out of stock")
-LATE_ARRIVAL_MINUTES = 45
-EARLY_ARRIVAL_MINUTES = 15
-DISPATCH_WAIT_MINUTES = 15
-COLD_CHAIN_MINUTES = 20
-
-
-def cancellation_root_cause(rows: DataFrame, headers: DataFrame, ship_status: DataFrame,
-                            events: DataFrame) -> DataFrame:
-    """Root cause of each cancelled delivery row by an ordered decision tree.
-
-    Order-level delivered / returned flags come from one aggregate per order.
+        (failed, F.lit(5)),
+        (minutes_between(F.col("at_store_ts"), F.col("handover_ts")) > LONG_DWELL_MINUTES, F.lit(1)),
+        (minutes_between(F.col("requested_ts"), F.col("h_slot_end")) < SHORT_LEAD_MINUTES, F.lit(2)),
+        (F.col("own_fleet") == 1, F.lit(3)),
+    ], default=F.lit(4))
+    day = _local_date(F.coalesce("h_slot_end", "delivered_ts", "cancelled_ts", "requested_ts"))
+    return r.filter(failed | (F.col("_on_time") == "N")).select(
+        *ROW_KEY, klass.cast("int").alias("defect_class"), day.alias("defect_date"))
+
+
+# What a stated reason says about the cause (lower-case part of the text).
+STATED_CAUSES = (
+    ("customer", "customer"), ("changed mind", "customer"), ("not home", "customer"), ("address", "customer"),
+    ("payment", "customer"), ("stock", "stock"), ("duplicate", "duplicate order"), ("weather", "weather"),
+)
+# How far past the slot's start a courier may arrive, in minutes.
+ARRIVAL_GRACE_MINUTES = 15
+
+
+def cancellation_root_cause(rows: DataFrame, headers: DataFrame, ship_status: DataFrame) -> DataFrame:
+    """Root cause of each cancelled delivery row, and whether it was stated or inferred.
+
+    A reason that names the customer, stock, weather or a duplicate is taken at its word. Else the
+    cause lies where the delivery got stuck: the milestones are followed from the last one back.
     """
-    order = rows.groupBy("order_id").agg(
-        F.max(flag(F.col("delivered_ts").isNotNull())).alias("_order_delivered"),
-        F.max(flag(F.col("returned_ts").isNotNull())).alias("_order_returned"))
-    st = ship_status.select(F.col("shipment_id").alias("_st_ship"), F.col("status").alias("_ship_status"),
-                            F.col("cancel_reason").alias("_oms_reason"))
-    r = join_headers(rows, headers, ["slot_start", "fulfilment"])
-    r = r.join(st, r["shipment_id"] == st["_st_ship"], "left").join(order, "order_id", "left")
-    cancelled = F.col("cancelled_ts").isNotNull() | (F.col("_ship_status") == "cancelled")
-    r = r.filter(cancelled)
-    reason = F.col("_oms_reason")
-    related = reason.isNull() | reason.isin(*DELIVERY_RELATED_REASONS)
-    express = F.col("h_fulfilment") == "express"
-    breach_after_arrival = minutes_between(F.col("at_store_ts"), F.col("_breach_ts")) > COLD_CHAIN_MINUTES
-    breach_after_dispatch = minutes_between(F.col("dispatched_ts"), F.col("_breach_ts"))
-    cold = classify([
-        (~express, "cold chain: courier did not deliver in time"),
-        (F.col("released_ts").isNull(), "excluded: express cold chain, order not ready"),
-        (~F.coalesce(breach_after_arrival, F.lit(False)), "cold chain: courier late or absent"),
-        (F.col("dispatched_ts").isNull() | (breach_after_dispatch < COLD_CHAIN_MINUTES),
-         "excluded: express cold chain, not dispatched in time"),
-    ], default="cold chain: courier could not deliver in time")
-    arrival = minutes_between(F.col("h_slot_start"), F.col("at_store_ts"))
-    wait = minutes_between(F.col("at_store_ts"), F.col("dispatched_ts"))
-    by_arrival = classify([
-        (arrival > LATE_ARRIVAL_MINUTES, "courier late"),
-        (arrival < -EARLY_ARRIVAL_MINUTES,
-         F.when(F.col("cancelled_ts") <= F.col("h_slot_start"), "courier cancelled before slot")
-         .otherwise("excluded: courier early and waited")),
-        (F.col("dispatched_ts").isNull() | wait.isNull() | (wait >= DISPATCH_WAIT_MINUTES),
-         "excluded: not dispatched or dispatched late"),
-    ], default="dispatched, no delivery or return")
-    cause = classify([
-        (~related, F.concat(F.lit("unrelated: "), reason)),
-        (F.col("requested_ts").isNull(), "excluded: courier never requested"),
-        (F.col("pick_incomplete") == 1, "excluded: pick incomplete"),
-        (F.col("cold_chain_breach") == 1, cold),
-        (F.col("_order_delivered") == 1, "excluded: order delivered"),
-        (F.col("_order_returned") == 1, "excluded: order returned"),
-        ((F.col("_ship_status") == "shipped") & F.col("at_store_ts").isNull(), "excluded: picked up"),
-        (F.col("released_ts").isNull(), "excluded: order not ready"),
-        (F.col("at_store_ts").isNull(), "no courier"),
-    ], default=by_arrival)
-    category = F.when(related, "delivery related").otherwise("not delivery related")
-    return r.select(*ROW_KEY, category.alias("cancel_category"), cause.alias("root_cause"))
+    status = ship_status.select(F.col("shipment_id").alias("_st_ship"), F.col("status").alias("_ship_status"),
+                                F.col("cancel_reason").alias("_oms_reason"))
+    r = join_headers(rows, headers, ["slot_start"])
+    r = r.join(status, r["shipment_id"] == status["_st_ship"], "left")
+    r = r.filter(F.col("cancelled_ts").isNotNull() | (F.col("_ship_status") == "cancelled"))
+    text = F.lower(F.concat_ws(" ", "_oms_reason", "_cancel_reason"))
+    stated = classify([(text.contains(part), cause) for part, cause in STATED_CAUSES])
+    late = minutes_between(F.col("h_slot_start"), F.col("at_store_ts")) > ARRIVAL_GRACE_MINUTES
+    inferred = classify([
+        (F.col("delivered_ts").isNotNull(), "cancelled after delivery"),
+        (F.col("cold_chain_breach") == 1, "goods spoiled"),
+        (F.col("dispatched_ts").isNotNull(), "lost on the way"),
+        (F.col("at_store_ts").isNotNull() & late, "courier late at store"),
+        (F.col("at_store_ts").isNotNull(), "order not handed over"),
+        (F.col("accepted_ts").isNotNull(), "courier never arrived"),
+        (F.col("requested_ts").isNotNull() | F.col("first_offer_ts").isNotNull(), "no courier found"),
+        (F.col("released_ts").isNotNull(), "courier not requested"),
+    ], default="order not prepared")
+    return r.select(*ROW_KEY, F.when(stated.isNotNull(), "stated").otherwise("inferred").alias("cause_source"),
+                    F.coalesce(stated, inferred).alias("root_cause"))
 
 
 # Reason text (lower-case substring) to subcategory and class, first match wins.

@@ -479,13 +479,13 @@ def on_time_delivery(spark: SparkSession, root: str) -> DataFrame:
 def defect_class(spark: SparkSession, root: str) -> DataFrame:
     """Defect class of each late or failed delivery row and the date it is booked on."""
     d = DeliveryData(spark, root)
-    return rules.defect_class(d.rows, d.headers, d.zones, d.picks, d.slot, canc.no_courier_cancellation(d.rows))
+    return rules.defect_class(d.rows, d.headers, d.zones)
 
 
 def cancellation_root_cause(spark: SparkSession, root: str) -> DataFrame:
     """Root cause of each cancelled delivery row."""
     d = DeliveryData(spark, root)
-    return rules.cancellation_root_cause(d.rows, d.headers, d.ship_status, d.events)
+    return rules.cancellation_root_cause(d.rows, d.headers, d.ship_status)
 
 
 def cancellation_taxonomy(spark: SparkSession, root: str) -> DataFrame:

@@ -52,11 +52,11 @@ def slot_fact(d: DeliveryData) -> DataFrame:
 def _ensure_fact(spark: SparkSession, root: str, as_of: _dt.date) -> str:
     """Store the full-history fact if the table does not exist yet; return its path."""
     path = _paths(spark, root)["fact"]
-    if not sinks.path_exists(spark, path):
-        full = slot_fact(DeliveryData(spark, root, as_of=as_of))
-        sinks.overwrite_table(full, path, ["service_date"])
-    sinks.register_table(spark, "delivery_fact", path, comment="Delivery rows with their service slot",
-                         layer="fact")
+    with sinks.TABLES_LOCK:
+        if not sinks.path_exists(spark, path):
+            sinks.create_table_once(slot_fact(DeliveryData(spark, root, as_of=as_of)), path, ["service_date"])
+        sinks.register_table(spark, "delivery_fact", path, comment="Delivery rows with their service slot",
+                             layer="fact")
     return path
 
 
@@ -68,22 +68,21 @@ def delivery_fact_range_replace(spark: SparkSession, root: str, as_of: _dt.date
     path = _ensure_fact(spark, root, as_of)
     recent = slot_fact(DeliveryData(spark, root, as_of=as_of, full=False, lookback_days=lookback_days))
     lo = as_of - _dt.timedelta(days=replace_days)
-    sinks.replace_date_range(spark, recent, "delivery_fact", path, "service_date", lo, as_of)
-    stored = spark.read.parquet(path).filter(F.col("service_date").between(F.lit(lo), F.lit(as_of)))
-    return stored.select("order_id", "trip_id", "shipment_id", "service_date", "service_hour")
+    replaced = sinks.replace_date_range(spark, recent, "delivery_fact", path, "service_date", lo, as_of)
+    return replaced.select("order_id", "trip_id", "shipment_id", "service_date", "service_hour")
 
 
 def daily_fact_backup(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Copy the newest service day of the stored fact into the backup, replacing that day."""
     configure(spark)
     paths = _paths(spark, root)
-    fact = spark.read.parquet(_ensure_fact(spark, root, as_of))
-    newest = fact.agg(F.max("service_date").alias("_d"))
-    day = fact.join(newest, F.col("service_date") == F.col("_d"), "left_semi")
-    sinks.replace_partitions(day, paths["fact_backup"], ["service_date"])
-    backup = spark.read.parquet(paths["fact_backup"])
-    out = backup.join(newest, F.col("service_date") == F.col("_d"), "left_semi")
-    return out.select("order_id", "trip_id", "shipment_id", "service_date", "service_hour")
+    sinks.ensure_checkpoint_dir(spark)
+    with sinks.TABLES_LOCK:
+        fact = spark.read.parquet(_ensure_fact(spark, root, as_of))
+        newest = fact.agg(F.max("service_date").alias("_d"))
+        day = fact.join(newest, F.col("service_date") == F.col("_d"), "left_semi").checkpoint(eager=True)
+        sinks.replace_partitions(day, paths["fact_backup"], ["service_date"])
+    return day.select("order_id", "trip_id", "shipment_id", "service_date", "service_hour")
 
 
 def extract_flags(slot: DataFrame, rows: DataFrame) -> DataFrame:
@@ -115,14 +114,16 @@ def reporting_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_missing_pick_times(spark: SparkSession, root: str) -> DataFrame:
-    """Fill NULL pick times in the stored order-line table from the shipment's other snapshots."""
+    """Store the order lines with NULL pick times filled from the shipment's other snapshots.
+
+    Each run reads the order lines anew, so later ones appear, and replaces the stored table.
+    """
     d = DeliveryData(spark, root)
-    path = _paths(spark, root)["order_lines"]
-    if not sinks.path_exists(spark, path):
-        sinks.overwrite_table(d.lines.dropDuplicates(), path)
-    stored = spark.read.parquet(path)
-    sinks.update_in_place(spark, dim.fill_missing_pick_times(stored), path)
-    return spark.read.parquet(path).select("shipment_id", "line_no", "record_ts", *dim.PICK_COLUMNS)
+    filled = dim.fill_missing_pick_times(d.lines.dropDuplicates())
+    with sinks.TABLES_LOCK:
+        sinks.publish_table(spark, filled, "order_lines_filled", _paths(spark, root)["order_lines"], "clean",
+                            "Order lines with pick times filled from other snapshots")
+    return filled.select("shipment_id", "line_no", "record_ts", *dim.PICK_COLUMNS)
 
 
 def nps_rollup(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -130,11 +131,13 @@ def nps_rollup(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataF
     d = DeliveryData(spark, root, as_of=as_of)
     roll = attr.nps_rollup(d.table("survey_answers"), d.rows, d.slot, d.headers)
     path = _paths(spark, root)["nps_rollup"]
-    if not sinks.path_exists(spark, path):
-        sinks.overwrite_table(roll, path, ["service_date"])
-    else:
-        lo = as_of - _dt.timedelta(days=NPS_REPLACE_DAYS)
-        sinks.replace_date_range(spark, roll, "nps_rollup", path, "service_date", lo, as_of)
+    with sinks.TABLES_LOCK:
+        if not sinks.path_exists(spark, path):
+            sinks.create_table_once(roll, path, ["service_date"])
+            sinks.register_table(spark, "nps_rollup", path)
+        else:
+            lo = as_of - _dt.timedelta(days=NPS_REPLACE_DAYS)
+            sinks.replace_date_range(spark, roll, "nps_rollup", path, "service_date", lo, as_of)
     return roll
 
 
@@ -154,7 +157,7 @@ def wide_fact(d: DeliveryData) -> DataFrame:
         rules.on_time_delivery(d.rows, d.headers, d.zones),
         canc.rolled_orders(d.rows, d.headers).select(*ROW_KEY, "attempt_no", "rolled", "roll_count"),
         canc.dominant_cancel_reason(d.rows, d.events),
-        rules.cancellation_root_cause(d.rows, d.headers, d.ship_status, d.events),
+        rules.cancellation_root_cause(d.rows, d.headers, d.ship_status),
         pay.order_pay(d.rows, d.components, pay.allocate_trip_pay(d.payments, d.rows, d.components),
                       pay.weekly_incentives(d.payments, d.rows, d.slot),
                       pay.trip_incentives(d.payments, d.rows, d.slot), d.slot).drop("courier_id"),

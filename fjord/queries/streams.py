@@ -38,10 +38,10 @@ def run_clean_stream(spark: SparkSession, source: str, loc: dict[str, str],
     raw = fraud.call_stream(spark, source, max_files_per_trigger)
     fraud.append_to_table(raw, loc["fraud_raw"], loc["fraud_raw_checkpoint"], "fraud_raw")
     landed = spark.readStream.schema(raw.schema).parquet(loc["fraud_raw"])
-    observed = fraud.dropped_call_ids(landed)
-    query = fraud.append_to_table(fraud.clean_calls(observed), loc["fraud_clean"], loc["fraud_clean_checkpoint"],
-                                  "fraud_clean")
-    dropped = fraud.observed_total(query, "fraud_call_rules", "call_id_not_null")
+    fraud.append_to_table(fraud.clean_calls(landed), loc["fraud_clean"], loc["fraud_clean_checkpoint"], "fraud_clean")
+    # Rows without an id that have landed so far, less those that earlier runs have logged.
+    dropped = spark.read.schema(raw.schema).parquet(loc["fraud_raw"]).filter("call_id IS NULL").count()
+    dropped -= sinks.logged_drops(spark, loc["store"], "fraud_clean", "call_id_not_null")
     sinks.log_quality(spark, loc["store"], "fraud_clean", {"call_id_not_null": dropped})
     return dropped
 

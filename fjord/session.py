@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -63,13 +64,14 @@ def store_root(spark: SparkSession, data_dir: str | None = None) -> str:
 
     It is the session setting spark.fjord.store if present, else a folder in the
     warehouse (spark.sql.warehouse.dir), which is shared storage on a cluster.
-    Tables built from different input folders go to different sub-folders.
+    Each input path has a sub-folder of its own, named after its last part and a hash.
     """
     base = spark.conf.get(STORE_CONF, None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/fjord"
     if data_dir:
-        tail = _slug(os.path.basename(os.path.normpath(data_dir)))
+        path = os.path.normpath(data_dir)
+        tail = f"{_slug(os.path.basename(path))}_{hashlib.sha256(path.encode()).hexdigest()[:10]}"
         return f"{base.rstrip('/')}/{tail}"
     return base.rstrip("/")
 

@@ -1,13 +1,15 @@
 """Table sinks: publish, replace a date range, back up a day, update in place.
 
-Tables are Parquet folders registered in the session catalog as external tables,
-so a rerun replaces the data and the catalog entry (comment and layer tag) alike.
+Tables are Parquet folders registered as external tables in a database of their own
+(DATABASE), so a rerun replaces the data and the catalog entry (comment and layer tag)
+alike, and tables of other owners are never touched.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import re
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +18,11 @@ from pyspark.sql import functions as F
 from fjord.session import checkpoint_root
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+DATABASE = "fjord"
+# Marks the catalog entries that this library made and may replace.
+OWNER = "fjord.table"
+# Jobs of one process that replace stored tables take turns.
+TABLES_LOCK = threading.RLock()
 
 
 def _check_ident(name: str) -> str:
@@ -29,40 +36,79 @@ def _sql_text(text: str) -> str:
 
 
 def register_table(spark: SparkSession, name: str, path: str, comment: str | None = None,
-                   layer: str | None = None, database: str | None = None) -> str:
-    """Point catalog table `database.name` at the Parquet folder `path`."""
-    qualified = _check_ident(name)
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_check_ident(database)}")
-        qualified = f"{database}.{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    parts = [f"CREATE TABLE {qualified} USING parquet LOCATION '{_sql_text(path)}'"]
-    if comment:
-        parts.append(f"COMMENT '{_sql_text(comment)}'")
-    if layer:
-        parts.append(f"TBLPROPERTIES ('layer' = '{_sql_text(layer)}')")
-    spark.sql(" ".join(parts))
+                   layer: str | None = None, database: str = DATABASE) -> str:
+    """Point catalog table `database.name` at the Parquet folder `path`; return its full name.
+
+    Replaces an entry of this library; refuses to replace any other table of that name.
+    """
+    qualified = f"{_check_ident(database)}.{_check_ident(name)}"
+    with TABLES_LOCK:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        if spark.catalog.tableExists(qualified):
+            properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
+            if OWNER not in properties:
+                raise ValueError(f"{qualified} exists and was not made by this library")
+            comment = comment or properties.get("comment.text")
+            layer = layer or properties.get("layer")
+            spark.sql(f"DROP TABLE {qualified}")
+        tags = {OWNER: "true", "layer": layer, "comment.text": comment}
+        listed = ", ".join(f"'{k}' = '{_sql_text(v)}'" for k, v in tags.items() if v)
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{_sql_text(path)}' "
+                  f"COMMENT '{_sql_text(comment or '')}' TBLPROPERTIES ({listed})")
+        refresh_partitions(spark, qualified)
     return qualified
 
 
+def refresh_partitions(spark: SparkSession, qualified: str) -> None:
+    """Make the catalog see the table's present files and partitions."""
+    if any(c.isPartition for c in spark.catalog.listColumns(qualified)):
+        spark.catalog.recoverPartitions(qualified)
+    spark.catalog.refreshTable(qualified)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Create or replace the table at `path` with the rows of `df`.
 
-    Partitioned tables are repartitioned by their partition columns first, so each
-    partition folder gets few files instead of one per task.
+    Rows are dealt by partition value, so that a partition gets few files; a value with
+    many rows is split over several tasks.
     """
-    writer_df = df
-    if partition_by:
-        writer_df = df.repartition(*partition_by)
-    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _dealt(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def _dealt(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def create_table_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write df to `path` unless a table is there.
+
+    The rows are written elsewhere and renamed into place when complete, so a folder at
+    `path` is always a finished table. If another job was first, its table stays.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        return
+    fresh = f"{path}.{uuid.uuid4().hex}"
+    overwrite_table(df, fresh, partition_by)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = jvm.org.apache.hadoop.fs.Path(fresh), jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+    try:
+        context.rename(fs.makeQualified(source), fs.makeQualified(target), options)
+    except Exception:
+        fs.delete(source, True)
+        if not path_exists(spark, path):
+            raise
+
+
 def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str, layer: str,
                   comment: str, partition_by: list[str] | None = None,
-                  database: str | None = None) -> int:
+                  database: str = DATABASE) -> int:
     """Overwrite `path` with `df`, register it with comment and layer tag; return its row count."""
     overwrite_table(df, path, partition_by)
     register_table(spark, name, path, comment=comment, layer=layer, database=database)
@@ -93,44 +139,45 @@ def log_quality(spark: SparkSession, store: str, table: str, counts: dict[str, i
     return log
 
 
+def logged_drops(spark: SparkSession, store: str, table: str, rule: str) -> int:
+    """Rows that a rule has dropped from a table in all logged loads."""
+    if not path_exists(spark, f"{store}/_quality"):
+        return 0
+    log = spark.read.parquet(f"{store}/_quality").filter((F.col("table_name") == table) & (F.col("rule") == rule))
+    return log.agg(F.sum("dropped_rows")).first()[0] or 0
+
+
 def replace_date_range(spark: SparkSession, df: DataFrame, table: str, path: str, date_col: str,
-                       lo: _dt.date, hi: _dt.date) -> None:
+                       lo: _dt.date, hi: _dt.date) -> DataFrame:
     """Replace the partitions `lo <= date_col <= hi` of the table at `path` with `df`'s rows.
 
     Days of the range with new rows are overwritten (dynamic partition overwrite);
     stored days of the range without new rows are overwritten with nothing, so they
     end up empty; days outside the range are not touched. Running it twice with the
     same input gives the same table. The new rows are checkpointed first, so the
-    write never reads the table it replaces.
+    write never reads the table it replaces. Returns them; later replaces do not change them.
     """
     ensure_checkpoint_dir(spark)
-    new_rows = df.filter(F.col(date_col).between(F.lit(lo), F.lit(hi)))
-    new_rows = new_rows.checkpoint(eager=True)
-    exists = path_exists(spark, path)
-    if not exists:
-        overwrite_table(new_rows, path, [date_col])
-        register_table(spark, table, path)
-        return
-    register_table(spark, table, path)
-    stored_days = {
-        r[0] for r in spark.read.parquet(path)
-        .filter(F.col(date_col).between(F.lit(lo), F.lit(hi)))
-        .select(date_col).distinct().collect()
-    }
-    new_days = {r[0] for r in new_rows.select(date_col).distinct().collect()}
-    columns = spark.table(table).columns
-    aligned = new_rows.select(*columns)
-    if new_days:
-        replace_partitions(aligned, path, [date_col])
-    view = f"empty_{uuid.uuid4().hex}"
-    aligned.limit(0).drop(date_col).createOrReplaceTempView(view)
-    try:
-        for day in sorted(stored_days - new_days):
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({date_col} = DATE'{day.isoformat()}') "
-                      f"SELECT * FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
-    spark.catalog.refreshTable(table)
+    new_rows = df.filter(F.col(date_col).between(F.lit(lo), F.lit(hi))).checkpoint(eager=True)
+    with TABLES_LOCK:
+        create_table_once(new_rows, path, [date_col])
+        qualified = register_table(spark, table, path)
+        days = spark.table(qualified).filter(F.col(date_col).between(F.lit(lo), F.lit(hi))).select(date_col)
+        stored_days = {r[0] for r in days.distinct().collect()}
+        new_days = {r[0] for r in new_rows.select(date_col).distinct().collect()}
+        aligned = new_rows.select(*spark.table(qualified).columns)
+        if new_days:
+            replace_partitions(aligned, path, [date_col])
+        view = f"empty_{uuid.uuid4().hex}"
+        aligned.limit(0).drop(date_col).createOrReplaceTempView(view)
+        try:
+            for day in sorted(stored_days - new_days):
+                spark.sql(f"INSERT OVERWRITE TABLE {qualified} PARTITION ({date_col} = DATE'{day.isoformat()}') "
+                          f"SELECT * FROM {view}")
+        finally:
+            spark.catalog.dropTempView(view)
+        refresh_partitions(spark, qualified)
+    return new_rows
 
 
 def snapshot_table(spark: SparkSession, source: str, target: str, name: str, comment: str,
@@ -141,7 +188,7 @@ def snapshot_table(spark: SparkSession, source: str, target: str, name: str, com
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in `df` (dynamic partition overwrite)."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (_dealt(df, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 

@@ -37,11 +37,6 @@ def clean_calls(calls: DataFrame) -> DataFrame:
     return parsed.filter(F.col("call_id").isNotNull()).select(*CALL_COLUMNS)
 
 
-def dropped_call_ids(calls: DataFrame) -> DataFrame:
-    """The raw stream with an observed count of rows the call-id rule drops."""
-    return calls.observe("fraud_call_rules", F.count_if(F.col("call_id").isNull()).alias("call_id_not_null"))
-
-
 def fraud_metrics(calls: DataFrame) -> DataFrame:
     """All-time metrics per (receiver, reason): calls, user reports, total call seconds.
 
@@ -89,13 +84,3 @@ def replace_each_batch(stream: DataFrame, path: str, checkpoint: str, name: str,
         query.awaitTermination()
     return query
 
-
-def observed_total(query, metric_set: str, metric: str) -> int:
-    """Sum an observed metric over the micro-batches a finished query ran."""
-    total = 0
-    for progress in query.recentProgress:
-        observed = progress.get("observedMetrics") or {}
-        row = observed.get(metric_set)
-        if row is not None:
-            total += int(row[metric] or 0)
-    return total

@@ -108,44 +108,6 @@ def test_active_minutes_equals_a_plain_interval_merge(spark, sf001):
         assert all(abs(a - b) < 1e-6 for a, b in zip(got[key], values)), key
 
 
-def test_defect_classes(spark):
-    from fjord.plans.delivery import service_rules as rules
-
-    slot = T(2024, 1, 1, 10, 0)
-    schema = ("order_id string, trip_id string, shipment_id string, store_id long, channel string, "
-              "order_created_ts timestamp, requested_ts timestamp, first_offer_ts timestamp, accepted_ts timestamp, "
-              "at_store_ts timestamp, handover_ts timestamp, delivered_ts timestamp, cancelled_ts timestamp, "
-              "own_fleet int, _planned_miles double, _cancel_reason string")
-
-    def r(order, own, delivered=None, requested=None, offered=None, accepted=None, at_store=None, handover=None,
-          cancelled=None, reason=None):
-        return (order, "t" + order, "s" + order, 1, "first_party", None, requested, offered, accepted, at_store,
-                handover, delivered, cancelled, own, None, reason)
-
-    rows = spark.createDataFrame([
-        r("c1", 0, delivered=slot + dt.timedelta(minutes=30), requested=slot - dt.timedelta(minutes=10)),
-        r("c3", 0, delivered=slot + dt.timedelta(minutes=90), requested=slot - dt.timedelta(hours=5)),
-        r("c2", 1, delivered=slot + dt.timedelta(minutes=90), requested=slot - dt.timedelta(minutes=10),
-          at_store=slot, handover=slot + dt.timedelta(minutes=5)),
-        r("c4", 1, cancelled=slot, requested=slot, accepted=slot, reason="Courier cancelled - vehicle issue"),
-        r("c5", 0, offered=slot),
-        r("ok", 1, delivered=slot + dt.timedelta(minutes=30), requested=slot),
-    ], schema)
-    heads = spark.createDataFrame([(o, "s" + o, slot, slot + dt.timedelta(hours=1), "scheduled", None, None, None)
-                                   for o in ("c1", "c3", "c2", "c4", "c5", "ok")],
-                                  "order_id string, shipment_id string, slot_start timestamp, slot_end timestamp, "
-                                  "fulfilment string, promise_date date, placed_ts timestamp, release_ts timestamp")
-    zones = spark.createDataFrame([(1, "UTC", "store")], "store_id long, time_zone string, source string")
-    picks = spark.createDataFrame([("s" + o, 1) for o in ("c1", "c3", "c2", "c4", "c5", "ok")],
-                                  "shipment_id string, on_time_pick int")
-    slot_rows = spark.createDataFrame([(o, "t" + o, "s" + o, D(2024, 1, 1)) for o in ("c1", "c3", "c2", "c4", "c5", "ok")],
-                                      "order_id string, trip_id string, shipment_id string, service_date date")
-    no_courier = spark.createDataFrame([("c5", "sc5", 1)], "order_id string, shipment_id string, no_courier int")
-    got = {x.order_id: x.defect_class for x in rules.defect_class(rows, heads, zones, picks, slot_rows,
-                                                                  no_courier).collect()}
-    assert got == {"c1": 1, "c3": 3, "c2": 2, "c4": 4, "c5": 5}
-
-
 def test_trip_award_is_split_over_trips_then_rows(spark):
     from fjord.plans.delivery import pay
     from fjord.sources.tables import SCHEMAS

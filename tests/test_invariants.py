@@ -92,7 +92,7 @@ def test_layer_refresh_rerun_gives_the_same_tables(spark, tiny):
     assert a == b
     layers = {t: layer for t, layer, _ in a}
     assert layers["billing"] == "raw" and layers["clean_billing"] == "clean" and layers["customer_facts"] == "fact"
-    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES customer_facts").collect()}
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES fjord.customer_facts").collect()}
     assert props.get("layer") == "fact"
 
 

@@ -69,26 +69,51 @@ def test_reason_classes(spark):
                    ("other", "not carrier-caused"), (None, None)]
 
 
-def test_root_cause_branches(spark):
-    slot = T(2024, 1, 1, 10, 0)
-    cancelled = T(2024, 1, 1, 12, 0)
-    rows = spark.createDataFrame([
-        row("norequest", cancelled_ts=cancelled),
-        row("nocourier", cancelled_ts=cancelled, requested_ts=slot, released_ts=slot),
-        row("late", cancelled_ts=cancelled, requested_ts=slot, released_ts=slot,
-            at_store_ts=slot + dt.timedelta(minutes=46)),
-        row("waitdispatch", cancelled_ts=cancelled, requested_ts=slot, released_ts=slot, at_store_ts=slot,
-            dispatched_ts=slot + dt.timedelta(minutes=20)),
-        row("delivered", cancelled_ts=cancelled, requested_ts=slot, released_ts=slot, delivered_ts=slot),
-        row("fine"),
-    ], ROW_SCHEMA)
+def test_every_root_cause(spark):
+    slot, cancelled = T(2024, 1, 1, 10, 0), T(2024, 1, 1, 12, 0)
+    cases = {
+        "cancelled after delivery": {"delivered_ts": slot}, "goods spoiled": {"cold_chain_breach": 1, "dispatched_ts": slot},
+        "lost on the way": {"dispatched_ts": slot, "at_store_ts": slot},
+        "courier late at store": {"at_store_ts": slot + dt.timedelta(minutes=16)},
+        "order not handed over": {"at_store_ts": slot + dt.timedelta(minutes=15)},
+        "courier never arrived": {"accepted_ts": slot, "requested_ts": slot}, "no courier found": {"first_offer_ts": slot},
+        "courier not requested": {"released_ts": slot}, "order not prepared": {},
+        "customer": {"_cancel_reason": "Customer changed mind", "delivered_ts": slot},
+        "stock": {"_cancel_reason": "Out of stock"}, "duplicate order": {"_cancel_reason": "Duplicate order"},
+        "weather": {"_cancel_reason": "Weather delay"},
+    }
+    rows = spark.createDataFrame([row(name, cancelled_ts=cancelled, **kw) for name, kw in cases.items()] + [row("fine")],
+                                 ROW_SCHEMA)
     heads = spark.createDataFrame([(o, "s", slot, slot + dt.timedelta(hours=1), "scheduled", None, None, None)
-                                   for o in ("norequest", "nocourier", "late", "waitdispatch", "delivered", "fine")],
-                                  HEAD_SCHEMA)
+                                   for o in [*cases, "fine"]], HEAD_SCHEMA)
     ship = spark.createDataFrame([("s", "x", None, None, None, None)],
                                  "shipment_id string, order_id string, record_ts timestamp, status string, "
                                  "cancel_reason string, pick_due timestamp_ntz")
-    got = {r.order_id: r.root_cause for r in rules.cancellation_root_cause(rows, heads, ship, None).collect()}
-    assert got == {"norequest": "excluded: courier never requested", "nocourier": "no courier",
-                   "late": "courier late", "waitdispatch": "excluded: not dispatched or dispatched late",
-                   "delivered": "excluded: order delivered"}
+    got = {r.order_id: (r.root_cause, r.cause_source) for r in rules.cancellation_root_cause(rows, heads, ship).collect()}
+    assert got == {name: (name, "stated" if "_cancel_reason" in kw else "inferred") for name, kw in cases.items()}
+
+
+def test_every_defect_class(spark):
+    slot = T(2024, 1, 1, 10, 0)
+    end, late, early = slot + dt.timedelta(hours=1), slot + dt.timedelta(hours=2), slot - dt.timedelta(hours=3)
+    cases = {
+        "1": {"delivered_ts": late, "at_store_ts": slot, "handover_ts": slot + dt.timedelta(minutes=21)},
+        "2": {"delivered_ts": late, "requested_ts": slot + dt.timedelta(minutes=1)},
+        "3": {"delivered_ts": late, "requested_ts": early},
+        "4": {"delivered_ts": late, "requested_ts": early, "own_fleet": 0},
+        "5": {"cancelled_ts": slot, "own_fleet": 0},
+        "on time": {"delivered_ts": end, "own_fleet": 0},
+        "under way": {"requested_ts": slot},
+    }
+    rows = spark.createDataFrame([row(name, **kw) for name, kw in cases.items()], ROW_SCHEMA)
+    heads = spark.createDataFrame([(o, "s", slot, end, "scheduled", None, None, None) for o in cases], HEAD_SCHEMA)
+    got = {r.order_id: (r.defect_class, r.defect_date) for r in rules.defect_class(rows, heads, zones(spark)).collect()}
+    assert got == {str(n): (n, dt.date(2024, 1, 1)) for n in range(1, 6)}
+
+
+def test_returns_keep_their_promised_date(spark):
+    slot, day = T(2024, 1, 1, 10, 0), dt.date(2024, 1, 3)
+    rows = spark.createDataFrame([row("back", delivered_ts=T(2024, 1, 3, 9, 0))], ROW_SCHEMA)
+    heads = spark.createDataFrame([("back", "s", slot, slot + dt.timedelta(hours=1), "return", day, None, None)], HEAD_SCHEMA)
+    got = rules.on_time_delivery(rows, heads, zones(spark)).first()
+    assert (got.deadline_rule, got.on_time_exception, got.on_time_defect) == ("return_promise", "Y", "Y")
