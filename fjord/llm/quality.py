@@ -124,7 +124,7 @@ def fit_scorer(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 30, rat
     """Logistic regression on the telling ones of each row's features; the last weight is the intercept.
 
     Leaving out chance words keeps long texts from adding up their noise. Adaptive steps on
-    small batches, with an L1 penalty.
+    small batches, with an L1 penalty; the result is the mean of the later epochs.
     """
     weights, squares = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-3)
     if not rows:
@@ -132,7 +132,8 @@ def fit_scorer(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 30, rat
     use = telling(rows, labels)
     rows = [np.append(r[use[r]], FEATURES) for r in rows]
     order = np.random.default_rng(seed)
-    for _ in range(epochs):
+    total = np.zeros_like(weights)
+    for epoch in range(epochs):
         shuffled = order.permutation(len(rows))
         for start in range(0, len(rows), 64):
             batch = shuffled[start:start + 64]
@@ -145,7 +146,9 @@ def fit_scorer(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 30, rat
             step = rate / np.sqrt(squares[touched])
             moved = weights[touched] - step * slope
             weights[touched] = np.sign(moved) * np.maximum(0, np.abs(moved) - step * penalty * (touched < FEATURES))
-    return weights.astype(np.float32)
+        if 2 * epoch >= epochs:
+            total += weights
+    return (total / (epochs - (epochs + 1) // 2)).astype(np.float32)
 
 
 @dataclass
