@@ -9,7 +9,11 @@ each document's set is cut into parts that can be compared separately:
    passage, line or phrase that many documents share does not bring them together.
 2. Verification. Overlaps are counted for each pair and fragment and summed by pair.
 3. Groups. Equal sets count as one. Of the others under a common part hash, each is first
-   compared with one partner; only what is not connected then is compared in full.
+   compared with one partner.
+4. Families. Sets not connected by that are described by their differences from what most
+   of their family shares. Two similar sets either both lie close to that common core, and
+   then so does the set closest to it, which links them; or they share differences, and the
+   rarest of these bring them together.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from fjord.llm.words import mix, slices, split_words
 
 # Fragments in which overlaps are counted.
 FRAGMENTS = 4
-# Comparisons with a single partner before the complete ones.
+# Comparisons with a single partner before those within families.
 STAR_ROUNDS = 2
 # Largest set sizes of the classes in which parts are matched, each half as large again.
 SIZES = np.unique((1.5 ** np.arange(4, 80)).astype(np.int64))
@@ -151,15 +155,13 @@ def _similar(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
             .filter(F.expr(f"100 * common >= {percent} * (sizes - common)")).select("a", "b"))
 
 
-def _candidates(rows: DataFrame, tested: DataFrame | None, percent: int, complete: bool) -> DataFrame:
-    """Pairs (a, b, sizes) of sets in different components that share a key and were not yet compared.
+def _partners(rows: DataFrame, tested: DataFrame | None, percent: int) -> DataFrame:
+    """One pair (a, b, sizes) for each set that shares a key with one of another component.
 
-    rows: key, set_hash, n_shingles, component. complete: all such pairs; else each set is
-    paired with one other, the least of those that are the least under one of its keys.
+    rows: key, set_hash, n_shingles, component. The partner is the least of those that are
+    the least under one of the set's keys and were not yet compared with it.
     """
-    one = rows.select("key", F.struct("component", "set_hash", "n_shingles").alias("one"))
-    if not complete:
-        one = one.groupBy("key").agg(F.min("one").alias("one"))
+    one = (rows.groupBy("key").agg(F.min(F.struct("component", "set_hash", "n_shingles")).alias("one")))
     a, b = F.col("one.set_hash"), F.col("set_hash")
     pairs = (one.join(rows, "key").filter(F.col("one.component") < F.col("component"))
              .filter(F.expr(f"100 * least(one.n_shingles, n_shingles) >= {percent} * greatest(one.n_shingles, n_shingles)"))
@@ -167,9 +169,76 @@ def _candidates(rows: DataFrame, tested: DataFrame | None, percent: int, complet
                      (F.col("one.n_shingles") + F.col("n_shingles")).alias("sizes")))
     if tested is not None:
         pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-    if not complete:
-        pairs = pairs.groupBy("mine").agg(F.min(F.struct("other", "a", "b", "sizes")).alias("p")).select("p.*")
-    return pairs.select("a", "b", "sizes").distinct()
+    return (pairs.groupBy("mine").agg(F.min(F.struct("other", "a", "b", "sizes")).alias("p"))
+            .select("p.a", "p.b", "p.sizes").distinct())
+
+
+def _apart(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Members with their components, under those keys that hold more than one component."""
+    rows = members.join(grouped, members["set_hash"] == grouped["node"], "left").select(
+        members["*"], F.coalesce("component", "set_hash").alias("component"))
+    apart = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return rows.join(apart.filter("low < high").select("key"), "key", "left_semi")
+
+
+def _differences(rows: DataFrame, parts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each set's differences from its family's core, by fragment.
+
+    A family is what common keys connect; its core are the shingles in more than half of
+    its sets, so the core is at most twice as large as their mean. Returns family, set_hash,
+    n_shingles, component, fragment and differences.
+    """
+    low = rows.groupBy("key").agg(F.min("set_hash").alias("a"))
+    near = components(rows.join(low, "key").select("a", F.col("set_hash").alias("b")), scratch, "families")
+    sets = rows.select("set_hash", "n_shingles", "component").distinct()
+    sets = scratch.table(sets.join(near, sets["set_hash"] == near["node"], "left")
+                         .select(sets["*"], F.coalesce(near["component"], "set_hash").alias("family")), "family")
+    own = sets.join(parts, "set_hash")
+    half = sets.groupBy("family").agg((F.count("*") / 2).alias("half"))
+    core = (own.select("family", "fragment", F.explode("items").alias("item"))
+            .groupBy("family", "fragment", "item").count().join(half, "family").filter("count > half")
+            .groupBy("family", "fragment").agg(F.collect_list("item").alias("core")))
+    core_items = F.coalesce("core", F.array().cast("array<long>"))
+    return own.join(core, ["family", "fragment"], "left").select(
+        "family", "set_hash", "n_shingles", "component", "fragment",
+        F.concat(F.array_except("items", core_items), F.array_except(core_items, "items")).alias("differences"))
+
+
+def _within_families(differences: DataFrame, scratch: Scratch, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) that need no comparison, and the pairs (a, b, sizes) to compare.
+
+    Sets are similar if they differ in at most (100 - percent) / (100 + percent) of their
+    summed sizes. A set's excess is what its differences from the core exceed its own share
+    of that by, times 100 + percent. Two sets whose excesses sum to 0 or less are similar,
+    and each is also similar to the set of the family with the least excess. Any other
+    similar pair has at least half the sum, over 100 + percent, of its differences in common.
+    With the rarest first, the first common one is followed by the others in both sets.
+    """
+    whole = 100 + percent
+    sets = differences.groupBy("family", "set_hash", "n_shingles", "component").agg(
+        F.sum(F.size("differences")).alias("total")).withColumn(
+        "excess", F.expr(f"{whole} * total - {100 - percent} * n_shingles"))
+    least = sets.groupBy("family").agg(F.min(F.struct("excess", "set_hash")).alias("least"))
+    sets = scratch.table(sets.join(least, "family").withColumn("close", F.expr("excess + least.excess <= 0")), "excess")
+    linked = sets.filter("close").select(F.col("least.set_hash").alias("a"), F.col("set_hash").alias("b"))
+
+    items = differences.select("family", "set_hash", F.explode("differences").alias("item"))
+    common = items.groupBy("family", "item").count().filter("count > 1")
+    ordered = (items.join(common, ["family", "item"]).groupBy("set_hash")
+               .agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("shared")))
+    # left: how many of the set's differences, this one included, can still be common ones
+    listed = (sets.join(ordered, "set_hash").select("*", F.posexplode("shared").alias("at", "one"))
+              .withColumn("left", F.size("shared") - F.col("at"))
+              .filter(f"{2 * whole} * left >= excess + least.excess")
+              .select("family", F.col("one.item").alias("item"), F.struct(
+                  "set_hash", "n_shingles", "component", "excess", "close", "left").alias("x")))
+    listed = scratch.table(listed, "listed")
+    pairs = listed.alias("l").join(listed.withColumnRenamed("x", "y").alias("r"), F.expr(f"""
+        l.family = r.family AND l.item = r.item AND x.set_hash < y.set_hash AND x.component <> y.component
+        AND NOT (x.close AND y.close) AND {2 * whole} * least(x.left, y.left) >= x.excess + y.excess
+        AND 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"""))
+    return linked, pairs.select(F.col("x.set_hash").alias("a"), F.col("y.set_hash").alias("b"),
+                                (F.col("x.n_shingles") + F.col("y.n_shingles")).alias("sizes")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -200,18 +269,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = scratch.table(_parts(chosen, width), "parts")
 
     tested = links = grouped = None
-    for turn in range(STAR_ROUNDS + 1):
-        rows = members.withColumn("component", F.col("set_hash"))
-        if grouped is not None:
-            rows = (members.join(grouped, members["set_hash"] == grouped["node"], "left")
-                    .select(members["*"], F.coalesce("component", "set_hash").alias("component")))
-            apart = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            rows = scratch.table(rows.join(apart.filter("low < high").select("key"), "key", "left_semi"), f"rows{turn}")
-        pairs = scratch.table(_candidates(rows, tested, percent, turn == STAR_ROUNDS), f"pairs{turn}")
+    rows = members.withColumn("component", F.col("set_hash"))
+    for turn in range(STAR_ROUNDS):
+        pairs = scratch.table(_partners(rows, tested, percent), f"pairs{turn}")
         found = scratch.table(_similar(pairs, parts, percent), f"links{turn}")
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         grouped = components(links, scratch, f"components{turn}")
+        rows = scratch.table(_apart(members, grouped), f"rows{turn}")
+    differences = scratch.table(_differences(rows, parts, scratch), "differences")
+    linked, pairs = _within_families(differences, scratch, percent)
+    found = _similar(scratch.table(pairs, "pairs"), parts, percent)
+    grouped = components(links.unionByName(linked).unionByName(found), scratch, "components")
     scratch.drop("members", "parts")
 
     joined = classes.join(grouped, classes["set_hash"] == grouped["node"], "left").select(

@@ -60,6 +60,22 @@ def test_groups_match_a_comparison_of_all_pairs(spark, similar_rows, width, perc
     assert all(rows[i]["n_shingles"] == len(shingles(text, width)) for i, text, _ in similar_rows)
 
 
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+def test_large_family_of_copies_around_the_threshold(spark, width, percent):
+    draw, rows = random.Random(5), []
+    base = [f"w{draw.randrange(500)}" for _ in range(250)]
+    variants = [[*base[:40], *(f"u{k}-{i}" for i in range(12)), *base[52:]] for k in range(3)]
+    for i in range(240):
+        words = list(variants[i % 3] if i % 2 else base)
+        for _ in range(draw.randrange(2, 14)):
+            words[draw.randrange(250)] = f"v{draw.randrange(40)}"
+        rows.append((i, " ".join(words), "x"))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA), width=width, percent=percent)
+    expected = groups(rows, width, percent)
+    assert 10 < len(set(expected.values())) < 230
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
 def test_repeated_rows_and_shared_ids_are_grouped_by_text(spark):
     long = " ".join(map(str, range(50)))
     rows = [(5, long, ""), (5, long, ""), (5, "other words stand here now", ""), (None, long + " end", ""), (9, long + " x", "")]
