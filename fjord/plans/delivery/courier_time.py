@@ -230,12 +230,14 @@ def merge_intervals(df: DataFrame, keys: list[str], start: str, end: str) -> Dat
 
 
 def active_minutes(sessions: DataFrame, spans: DataFrame) -> DataFrame:
-    """Per courier and worked day: merged online minutes plus bounded overruns and bridged gaps.
+    """Per courier and worked day: merged online minutes plus bounded overruns and offline work.
 
     Online sessions are merged per courier first. A trip span that ends after the
     merged session it started in adds its overrun, up to 90 minutes; a trip that
-    starts outside every session adds its own minutes (work done offline). Worked
-    days are UTC dates of the session or trip start.
+    starts outside every session adds its own minutes (work done offline). Both
+    count only until the next session starts and only where nothing else is counted,
+    so active minutes never exceed the time that passed. Worked days are UTC dates
+    of the session's or the offline work's start.
     """
     s = (sessions.filter((F.lower(F.trim("activity")) == "online") & F.col("end_ts").isNotNull()
                          & (F.col("end_ts") > F.col("start_ts")))
@@ -245,19 +247,29 @@ def active_minutes(sessions: DataFrame, spans: DataFrame) -> DataFrame:
     inside = join_points_in_spans(merged, pts, ["courier_id"], "s_start", "s_end", "span_start")
     overrun = inside.groupBy("courier_id", "s_start", "s_end").agg(
         F.max("span_end").alias("_last_end"))
-    online = merged.join(overrun, ["courier_id", "s_start", "s_end"], "left").select(
-        "courier_id", utc_date("s_start").alias("work_date"),
-        minutes_between("s_start", "s_end").alias("online_min"),
-        F.least(F.greatest(minutes_between("s_end", "_last_end"), F.lit(0.0)), F.lit(float(MAX_OVERRUN_MINUTES)))
-        .alias("overrun_min"))
-    offline = pts.join(inside.select("courier_id", "trip_id").distinct(), ["courier_id", "trip_id"], "left_anti")
-    offline = offline.select("courier_id", utc_date("span_start").alias("work_date"),
-                             minutes_between("span_start", "span_end").alias("offline_work_min"))
-    a = online.groupBy("courier_id", "work_date").agg(F.sum("online_min").alias("online_min"),
-                                                      F.sum("overrun_min").alias("overrun_min"))
-    b = offline.groupBy("courier_id", "work_date").agg(F.sum("offline_work_min").alias("offline_work_min"))
-    out = a.join(b, ["courier_id", "work_date"], "full").fillna(0.0, subset=["online_min", "overrun_min",
-                                                                            "offline_work_min"])
+    by_start = Window.partitionBy("courier_id").orderBy("s_start")
+    latest = F.timestamp_add("MINUTE", F.lit(MAX_OVERRUN_MINUTES), F.col("s_end"))
+    covered = (merged.join(overrun, ["courier_id", "s_start", "s_end"], "left")
+               .withColumn("_next", F.lead("s_start").over(by_start))
+               .withColumn("covered_end", F.greatest("s_end", F.least(F.coalesce("_last_end", "s_end"), latest, "_next"))))
+    online = covered.groupBy("courier_id", utc_date("s_start").alias("work_date")).agg(
+        F.sum(minutes_between("s_start", "s_end")).alias("online_min"),
+        F.sum(minutes_between("s_end", "covered_end")).alias("overrun_min"))
+
+    outside = pts.join(inside.select("courier_id", "trip_id").distinct(), ["courier_id", "trip_id"], "left_anti")
+    marks = outside.select("courier_id", F.col("span_start").alias("at"), "span_end").unionByName(
+        covered.select("courier_id", F.col("s_start").alias("at"), "s_start", "covered_end"), allowMissingColumns=True)
+    by_time = Window.partitionBy("courier_id").orderBy("at")
+    before = F.max("covered_end").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first("s_start", ignorenulls=True).over(by_time.rowsBetween(1, Window.unboundedFollowing))
+    free = (marks.select("courier_id", "span_end", F.greatest("at", before).alias("w_start"),
+                         F.least("span_end", after).alias("w_end"))
+            .filter(F.col("span_end").isNotNull() & (F.col("w_end") > F.col("w_start"))))
+    offline = merge_intervals(free.select("courier_id", "w_start", "w_end"), ["courier_id"], "w_start", "w_end").groupBy(
+        "courier_id", utc_date("w_start").alias("work_date")).agg(
+        F.sum(minutes_between("w_start", "w_end")).alias("offline_work_min"))
+    out = online.join(offline, ["courier_id", "work_date"], "full").fillna(
+        0.0, subset=["online_min", "overrun_min", "offline_work_min"])
     return out.withColumn("active_min", F.col("online_min") + F.col("overrun_min") + F.col("offline_work_min"))
 
 

@@ -146,20 +146,21 @@ def order_pay(rows: DataFrame, components: DataFrame, trip_pay: DataFrame, weekl
 
     Base pay is the row's share of the sum of reported components when the core
     component (base) is reported, else its share of ledger pay; bonus is its share
-    of peak pay when reported, else of the ledger bonus. Incentives come from weekly
+    of peak pay when reported, else of the ledger bonus. Reported shopping pay goes to
+    courier-picked rows, or to all rows of a trip without any. Ledger pay counts every
+    courier paid for the trip, so that the rows add up to the ledger. Incentives come from weekly
     incentives up to `cutoff` (service date) and from per-trip incentives after it.
     """
-    r = rows.select(*ROW_KEY, "courier_id")
-    n = rows.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"))
-    comp_sum = sum((F.col(c) for c in ("base", "distance", "wait", "shop", "heavy", "toll", "adjustment")),
-                   F.lit(0))
-    comp = components.select("trip_id", F.col("base").alias("_base"), comp_sum.alias("_comp"),
+    picked = F.col("channel").eqNullSafe("courier_picked")
+    r = rows.select(*ROW_KEY, "courier_id", picked.alias("_picked"))
+    n = rows.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"), F.count_if(picked).alias("_n_picked"))
+    comp_sum = sum((F.col(c) for c in ("base", "distance", "wait", "heavy", "toll", "adjustment")), F.lit(0))
+    comp = components.select("trip_id", F.col("base").alias("_base"), comp_sum.alias("_comp"), F.col("shop").alias("_shop"),
                              F.col("peak").alias("_peak"))
     j = r.join(n, "trip_id").join(comp, "trip_id", "left")
-    tp = trip_pay.select(*[F.col(k).alias(f"_t_{k}") for k in ROW_KEY], F.col("courier_id").alias("_t_c"),
-                         "base_pay", "bonus_pay")
-    j = j.join(tp, [j[k].eqNullSafe(F.col(f"_t_{k}")) for k in ROW_KEY]
-               + [j["courier_id"].eqNullSafe(F.col("_t_c"))], "left")
+    tp = trip_pay.groupBy(*[F.col(k).alias(f"_t_{k}") for k in ROW_KEY]).agg(
+        F.sum("base_pay").alias("base_pay"), F.sum("bonus_pay").alias("bonus_pay"))
+    j = j.join(tp, [j[k].eqNullSafe(F.col(f"_t_{k}")) for k in ROW_KEY], "left")
     j = join_on_row_key(j, slot.select(*ROW_KEY, "service_date"), "left")
     wk = weekly.select(*[F.col(k).alias(f"_w_{k}") for k in ROW_KEY], F.col("courier_id").alias("_w_c"),
                        F.col("incentive_total").alias("_weekly"))
@@ -169,7 +170,9 @@ def order_pay(rows: DataFrame, components: DataFrame, trip_pay: DataFrame, weekl
                          (F.col("trip_incentive") + F.col("adjustment")).alias("_per_trip"))
     j = j.join(pt, [j[k].eqNullSafe(F.col(f"_p_{k}")) for k in ROW_KEY]
                + [j["courier_id"].eqNullSafe(F.col("_p_c"))], "left")
-    comp_share = F.col("_comp").cast("double") / F.col("_n")
+    shop_share = F.when(F.col("_n_picked") == 0, F.col("_shop").cast("double") / F.col("_n")).when(
+        F.col("_picked"), F.col("_shop").cast("double") / F.col("_n_picked")).otherwise(0.0)
+    comp_share = F.col("_comp").cast("double") / F.col("_n") + shop_share
     base = F.when(F.col("_base").isNotNull() & (F.col("_base") != 0), comp_share).otherwise(
         F.coalesce(F.col("base_pay"), F.lit(0.0)))
     bonus = F.coalesce(F.when(F.col("_peak") != 0, F.col("_peak").cast("double") / F.col("_n")),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fjord.plans.delivery import courier_time as ct
 from fjord.plans.delivery import dimensions as dim
+from fjord.plans.delivery import pay
 from fjord.queries import delivery, incremental
 
 T = dt.datetime
@@ -91,18 +92,27 @@ def test_active_minutes_equals_a_plain_interval_merge(spark, sf001):
         else:
             runs.append([start, end])
     want = defaultdict(lambda: [0.0, 0.0, 0.0])
-    inside = set()
-    for courier, runs in merged.items():
-        for start, end in runs:
-            ends = [e for c, s, e in spans if c == courier and start <= s <= end]
-            inside.update((courier, s, e) for c, s, e in spans if c == courier and start <= s <= end)
-            key = (courier, start.date())
-            want[key][0] += (end - start).total_seconds() / 60
-            if ends:
-                want[key][1] += min(max((max(ends) - end).total_seconds() / 60, 0.0), 90.0)
-    for courier, s, e in spans:
-        if (courier, s, e) not in inside:
-            want[(courier, s.date())][2] += (e - s).total_seconds() / 60
+    minute = dt.timedelta(minutes=1)
+    for courier in {*merged, *(c for c, _, _ in spans)}:
+        runs, trips = merged[courier], [(s, e) for c, s, e in spans if c == courier]
+        taken = []
+        for i, (start, end) in enumerate(runs):
+            ends = [e for s, e in trips if start <= s <= end]
+            following = [runs[i + 1][0]] if i + 1 < len(runs) else []
+            covered = max(end, min([max([end, *ends]), end + 90 * minute, *following]))
+            taken.append((start, covered))
+            want[(courier, start.date())][0] += (end - start) / minute
+            want[(courier, start.date())][1] += (covered - end) / minute
+        reached = None
+        for s, e in sorted(t for t in trips if not any(a <= t[0] <= b for a, b in runs)):
+            s = max([s, *(b for a, b in taken if a < s)])
+            e = min([e, *(a for a, _ in taken if a >= s)])
+            if e <= s:
+                continue
+            if reached is None or s > reached:
+                day, reached = s.date(), s
+            want[(courier, day)][2] += max((e - reached) / minute, 0)
+            reached = max(reached, e)
     assert set(got) == set(want)
     for key, values in want.items():
         assert all(abs(a - b) < 1e-6 for a, b in zip(got[key], values)), key
@@ -128,3 +138,38 @@ def test_trip_award_is_split_over_trips_then_rows(spark):
     got = {r.order_id: (r.trip_incentive, r.peak, r.rain) for r in pay.trip_incentives(payments, rows, slot).collect()}
     # award g1 (30 over three trips) gives 10 per trip; g2 (5) goes to trip t1 alone
     assert got == {"o1": (7.5, 5.0, 2.5), "o2": (7.5, 5.0, 2.5), "o3": (10.0, 10.0, 0.0), "o4": (10.0, 10.0, 0.0)}
+
+
+def test_active_minutes_count_shared_time_once(spark):
+    def at(hour, minute=0):
+        return T(2024, 1, 1, hour, minute)
+
+    sessions = spark.createDataFrame(
+        [("a", "online", at(9), at(10)), ("a", "online", at(10, 30), at(12)), ("b", "online", at(9), at(10))],
+        "courier_id string, activity string, start_ts timestamp, end_ts timestamp")
+    spans = spark.createDataFrame(
+        [("a", "t1", at(9, 30), at(11)), ("b", "t2", at(9, 50), at(10, 20)), ("b", "t3", at(10, 10), at(10, 40)),
+         ("b", "t4", at(8, 30), at(9, 30)), ("c", "t5", at(8), at(9)), ("c", "t6", at(8, 30), at(9, 15))],
+        "courier_id string, trip_id string, span_start timestamp, span_end timestamp")
+    got = {r.courier_id: (r.online_min, r.overrun_min, r.offline_work_min, r.active_min)
+           for r in ct.active_minutes(sessions, spans).collect()}
+    assert got == {"a": (150, 30, 0, 180), "b": (60, 20, 50, 130), "c": (0, 0, 75, 75)}
+
+
+def test_order_pay_gives_shopping_pay_to_picked_rows_and_adds_up(spark):
+    rows = spark.createDataFrame(
+        [("o1", "t1", "s1", "c1", "courier_picked"), ("o2", "t1", "s2", "c1", "store_picked"),
+         ("o3", "t2", "s3", "c1", "store_picked"), ("o4", "t2", "s4", "c2", "store_picked")],
+        "order_id string, trip_id string, shipment_id string, courier_id string, channel string")
+    reported = spark.createDataFrame([("t1", 6.0, 0.0, 0.0, 4.0, 0.0, 0.0, 0.0, None)], "trip_id string, base double, "
+                                     "distance double, wait double, shop double, heavy double, toll double, "
+                                     "adjustment double, peak double")
+    ledger = spark.createDataFrame(
+        [(*key, courier, share, 0.0) for key in (("o3", "t2", "s3"), ("o4", "t2", "s4")) for courier, share in
+         (("c1", 5.0), ("c2", 2.0))],
+        "order_id string, trip_id string, shipment_id string, courier_id string, base_pay double, bonus_pay double")
+    none = rows.limit(0).select("order_id", "trip_id", "shipment_id", "courier_id", F.lit(0.0).alias("incentive_total"),
+                                F.lit(0.0).alias("trip_incentive"), F.lit(0.0).alias("adjustment"))
+    slot = rows.select("order_id", "trip_id", "shipment_id", F.lit(D(2024, 1, 1)).alias("service_date"))
+    got = {r.order_id: r.total_pay for r in pay.order_pay(rows, reported, ledger, none, none, slot).collect()}
+    assert got == {"o1": 7, "o2": 3, "o3": 7, "o4": 7}
