@@ -92,7 +92,9 @@ def clean_devices(raw: DataFrame) -> DataFrame:
 def clean_plans(raw: DataFrame) -> DataFrame:
     """Plan tiers: normalised column names, Yes/No flags as booleans, repeats dropped."""
     from fjord.functions.clean import normalize_columns
-    named = normalize_columns(raw)
+    # Exports run the words of a header together.
+    named = normalize_columns(raw, {name.replace("_", ""): name for name in (
+        "voice_service", "mobile_data", "spam_detection", "fraud_prevention")})
     flags = [c for c in named.columns if c != "tier"]
     typed = named.select(
         F.trim("tier").alias("tier"),

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fjord.functions.clean import normalize_columns
 from fjord.plans import subscriber as sub
 from fjord.session import configure, store_root
-from fjord.sources import sinks
-from fjord.sources.tables import SCHEMAS, SUBSCRIBER_SOURCES, read_table
+from fjord.sources import files, sinks
+from fjord.sources.tables import EXPORTED_RECORD, SCHEMAS, SUBSCRIBER_SOURCES, read_table
 
 CLEAN_OUTPUTS = {
     "clean_customer_information": ("customer_information", ["system_status", "connection_type"],
@@ -99,6 +99,21 @@ def clean_device_information(spark: SparkSession, root: str) -> DataFrame:
     return _clean_query(spark, root, "clean_device_information")
 
 
+def clean_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Plan tiers with one boolean per service."""
+    configure(spark)
+    return sub.clean_plans(read_table(spark, root, "plans"))
+
+
+def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Records of all archived CSV exports, stored as a raw table partitioned by the exported table."""
+    configure(spark)
+    records = files.ingest_archives(read_table(spark, root, "archives"), EXPORTED_RECORD)
+    path = f"{store_root(spark, root)}/raw/exported_records"
+    sinks.publish_table(spark, records, "exported_records", path, "raw", "Records of archived CSV exports", ["table_name"])
+    return spark.read.parquet(path).select(*records.columns)
+
+
 def customer_facts(spark: SparkSession, root: str) -> DataFrame:
     """Per-customer payment, plan, device and billing-frequency facts, stored as a fact table."""
     facts = sub.customer_facts(_cleaned(spark, root, "customer_information"),

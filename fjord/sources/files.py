@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 import io
+import sys
 import zipfile
+from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fjord.functions.clean import normalize_columns
+from fjord.functions.clean import normalize_columns, normalize_name
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -50,50 +54,48 @@ def ingest_folder(spark: SparkSession, root: str, out: str, pattern: str = "*.cs
     return spark.createDataFrame(written, "table_name string, files int")
 
 
-CHUNK_LINES = 50_000
+# Records passed on at a time, so that memory does not grow with a member's size.
+CHUNK_RECORDS = 20_000
 
 
-def _member_schema_names(schema: T.StructType) -> list[str]:
-    return [f.name for f in schema.fields]
+def _members(content: bytes) -> Iterator[tuple[str, list[str], Iterator[list[str]]]]:
+    """Path in the archive, column names and records of each CSV member."""
+    csv.field_size_limit(sys.maxsize)
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for info in archive.infolist():
+            if info.filename.lower().endswith(".csv"):
+                with archive.open(info) as member:
+                    records = csv.reader(io.TextIOWrapper(member, encoding="utf-8-sig", newline=""))
+                    yield info.filename, [normalize_name(name) for name in next(records, [])], records
 
 
-def ingest_archives(spark: SparkSession, archives: str, member: str, schema: T.StructType,
-                    header: bool = True) -> DataFrame:
-    """Rows of the CSV member `member` of every zip archive matching `archives`.
+def ingest_archives(archives: DataFrame, schema: T.StructType) -> DataFrame:
+    """Records of the CSV members of zip archives, unpacked on the executors.
 
-    Archives are read as binary files and decoded on executors with `mapInPandas`
-    (one task per archive file, no driver-side unzip); values are parsed with the
-    declared `schema` by Spark's CSV parser, so malformed values become NULL the
-    same way as for plain CSV files.
+    archives: path and content, as Spark's binaryFile source gives them. The members' columns
+    are matched with `schema` by their normalised names; a column that a member lacks, an empty
+    field and a value that does not fit its type are NULL. Quoted commas, quotes and line
+    breaks are kept. Returns archive, member, table_name (the member's file name up to the
+    first dot) and the schema's columns. An archive without content has no records.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", archives.rsplit("/", 1)[-1]).load(
-        archives.rsplit("/", 1)[0])
-    names = _member_schema_names(schema)
-
-    def unzip(batches):
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    for info in zf.infolist():
-                        if info.filename.rsplit("/", 1)[-1] != member:
-                            continue
-                        with zf.open(info) as handle:
-                            text = io.TextIOWrapper(handle, encoding="utf-8-sig", newline="")
-                            if header:
-                                text.readline()
-                            chunk = []
-                            for line in text:
-                                line = line.rstrip("\r\n")
-                                if line:
-                                    chunk.append(line)
-                                if len(chunk) >= CHUNK_LINES:
-                                    yield pd.DataFrame({"archive": path, "line": chunk})
-                                    chunk = []
-                            if chunk:
-                                yield pd.DataFrame({"archive": path, "line": chunk})
-
-    raw_lines = files.select("path", "content").mapInPandas(unzip, "archive string, line string")
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    keep_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    parsed = raw_lines.select("archive", F.from_csv("line", F.lit(ddl), keep_spaces).alias("_r"))
-    return normalize_columns(parsed.select("archive", *[F.col(f"_r.`{n}`").alias(n) for n in names]))
+    names = schema.fieldNames()
+    text = pa.schema([(name, pa.string()) for name in ["archive", "member", *names]])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0), batch.column(1), strict=True):
+                if not content.is_valid:
+                    continue
+                for member, header, records in _members(content.as_py()):
+                    places = [header.index(name) if name in header else None for name in names]
+                    while chunk := list(islice(records, CHUNK_RECORDS)):
+                        columns = [[r[at] or None if at is not None and at < len(r) else None for r in chunk if r]
+                                   for at in places]
+                        n = sum(map(bool, chunk))  # a blank line is no record
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(c, pa.string()) for c in ([path.as_py()] * n, [member] * n, *columns)], schema=text)
+
+    fields = ", ".join(f"`{name}` string" for name in text.names)
+    return archives.select("path", "content").mapInArrow(unpack, fields).select(
+        "archive", "member", table_name_of(F.col("member")).alias("table_name"),
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -33,6 +33,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("call_id", _S), ("receiver_number", _L), ("suspected_reason", _S), ("user_reported", _B),
         ("start_time", _S), ("end_time", _S), ("event_timestamp", _S), ("eventprocessedutctime", _S),
         ("eventenqueuedutctime", _S)),
+    "plans": _schema(
+        ("tier", _S), ("voiceservice", _S), ("mobiledata", _S), ("message", _S), ("spamdetection", _S),
+        ("fraudprevention", _S), ("ott", _S), ("emergency", _S)),
+    "archives": _schema(("path", _S), ("content", T.BinaryType())),
     "stores": _schema(
         ("store_id", _L), ("store_name", _S), ("zone", _S), ("metro", _S), ("time_zone", _S),
         ("lat", _D), ("lon", _D), ("launch_date", _DT), ("is_current", _B), ("updated_at", _TS)),
@@ -62,6 +66,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("answered_on", _DT)),
 }
 
+# Records of the CSV exports that arrive in zip archives.
+EXPORTED_RECORD = _schema(("record_id", _L), ("customer_id", _S), ("logged_on", _DT), ("amount", _MONEY), ("note", _S))
+
 SUBSCRIBER_SOURCES = ("billing", "customer_information", "customer_rating", "device_information")
 
 

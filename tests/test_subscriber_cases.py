@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import zipfile
+from decimal import Decimal
 
 import pytest
 
@@ -157,3 +161,41 @@ def test_plan_tiers_from_a_csv_with_a_byte_order_mark(spark, scratch):
     plans = sub.clean_plans(csv_scan(spark, folder))
     assert plans.columns == ["tier", "voice_service", "mobile_data"]
     assert sorted(map(tuple, plans.collect())) == [("tier_1", True, True), ("tier_2", True, False)]
+
+
+def test_archived_records_keep_quoted_line_breaks(spark):
+    from fjord.sources.files import ingest_archives
+    from fjord.sources.tables import EXPORTED_RECORD
+    # made-up exports: a byte-order mark, both kinds of line end, quotes, an odd column order and a broken number
+    members = {
+        "export/complaints.csv": '\ufeffRecord Id,Customer Id,Logged On,Amount,Note\r\n'
+                                 '1,c1,2024-05-02,12.58,"slow, then\n""gone"""\r\n\r\n2,,,,\r\n',
+        "export/complaints.2.csv": "Note,Record Id\nlate,3\nearly,x\n",
+        "export/readme.txt": "no table\n", "export/empty.csv": ""}
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w") as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    files = spark.createDataFrame([("a.zip", bytearray(data.getvalue())), ("b.zip", None)], "path string, content binary")
+    got = ingest_archives(files, EXPORTED_RECORD).drop("archive", "member").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([
+        ("complaints", 1, "c1", D(2024, 5, 2), Decimal("12.58"), 'slow, then\n"gone"'),
+        ("complaints", 2, None, None, None, None),
+        ("complaints", 3, None, None, None, "late"), ("complaints", None, None, None, None, "early")], key=repr)
+
+
+def test_all_archived_records_arrive(spark, tiny):
+    from fjord.queries.subscriber import clean_plans, ingest_archives
+    from fjord.sources.tables import read_table
+    want = []
+    for row in read_table(spark, tiny, "archives").collect():
+        with zipfile.ZipFile(io.BytesIO(row.content)) as archive:
+            for name in archive.namelist():
+                if name.endswith(".csv"):
+                    text = archive.read(name).decode("utf-8-sig")
+                    want += [(name, r["Record Id"], r["Note"]) for r in csv.DictReader(io.StringIO(text, newline=""))]
+    got = ingest_archives(spark, tiny).select("member", "record_id", "note").collect()
+    assert sorted((r.member, str(r.record_id), r.note or "") for r in got) == sorted(want)
+    plans = clean_plans(spark, tiny)
+    assert plans.count() == plans.select("tier").distinct().count() == 5
+    assert dict(plans.dtypes)["voice_service"] == "boolean"
