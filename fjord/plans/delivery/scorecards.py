@@ -1,15 +1,15 @@
 """Weekly scorecards: courier roster, rolling orders and segments; store and zone risk.
 
-Weeks run Sunday to Saturday. Trailing-window distinct counts are computed by
-exploding each (courier, order, week) to the 17 target weeks it can affect and
-summing flags, instead of many distinct counts over windows.
+Weeks run Sunday to Saturday. For distinct orders in trailing
+windows, orders are counted by courier, week and the weeks until the courier has the order
+again; only these counts are spread over the weeks that they affect.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjord.functions.rules import flag
@@ -75,20 +75,25 @@ def courier_week_roster(history: DataFrame, rows: DataFrame, slot: DataFrame,
 def courier_rolling_orders(roster: DataFrame, rows: DataFrame, slot: DataFrame) -> DataFrame:
     """Distinct orders this week, last week and in trailing windows, per roster row."""
     cr = courier_rows(rows, slot)
-    cow = cr.groupBy("courier_id", "order_id", "week_start").agg(
-        F.max(flag(F.col("delivered_ts").isNotNull())).alias("_delivered"))
     horizon = max(TRAILING_WEEKS)
-    spread = cow.select("courier_id", "order_id", "_delivered", "week_start",
-                        F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("_d"))
-    spread = spread.withColumn("target", F.date_add("week_start", F.col("_d") * 7))
-    per_order = spread.groupBy("courier_id", "target", "order_id").agg(
-        F.max(flag(F.col("_d") == 0)).alias("_this"),
-        F.max(F.when(F.col("_d") == 0, F.col("_delivered")).otherwise(0)).alias("_del"),
-        F.min(F.when(F.col("_d") >= 1, F.col("_d"))).alias("_prev"))
-    counts = per_order.groupBy("courier_id", F.col("target").alias("week_start")).agg(
-        F.sum("_this").alias("orders_week"), F.sum("_del").alias("delivered_week"),
-        F.count_if((F.col("_this") == 1) | (F.col("_prev") <= 1)).alias("orders_2w"),
-        *[F.count_if(F.col("_prev") <= n).alias(f"orders_prev_{n}") for n in TRAILING_WEEKS])
+    later = Window.partitionBy("courier_id", "order_id").orderBy("week_start")
+    # _gap: weeks until the courier has the order again; beyond that, the later week counts it.
+    per_order = (cr.filter(F.col("week_start").isNotNull()).groupBy("courier_id", "order_id", "week_start")
+                 .agg(F.max(flag(F.col("delivered_ts").isNotNull())).alias("_delivered"))
+                 .withColumn("_gap", F.datediff(F.lead("week_start").over(later), "week_start") / 7)
+                 .withColumn("_gap", F.least(F.coalesce("_gap", F.lit(horizon)), F.lit(horizon)).cast("int")))
+    weekly = per_order.groupBy("courier_id", "week_start", "_gap").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("_delivered").alias("_delivered"))
+    spread = weekly.withColumn("_d", F.explode(F.sequence(F.lit(0), F.col("_gap"))))
+
+    def total(condition: Column, column: str = "_orders") -> Column:
+        return F.sum(F.when(condition, F.col(column)))
+
+    weeks_back = F.col("_d")
+    counts = spread.groupBy("courier_id", F.date_add("week_start", weeks_back * 7).alias("week_start")).agg(
+        total(weeks_back == 0).alias("orders_week"), total(weeks_back == 0, "_delivered").alias("delivered_week"),
+        total((weeks_back == 0) | ((weeks_back == 1) & (F.col("_gap") > 1))).alias("orders_2w"),
+        *[total(weeks_back.between(1, n)).alias(f"orders_prev_{n}") for n in TRAILING_WEEKS])
     first = cr.groupBy("courier_id", "week_start").agg(F.min("service_date").alias("first_service_date"))
     out = (roster.select("courier_id", "week_start").join(counts, ["courier_id", "week_start"], "left")
            .join(first, ["courier_id", "week_start"], "left"))

@@ -224,3 +224,28 @@ def test_stacked_exact_percentiles_match_per_column(spark):
     got = exact_percentiles(df, ["a", "b"], 0.995, partitions=6).first()
     want = df.agg(F.percentile("a", F.lit(0.995)), F.percentile("b", F.lit(0.995))).first()
     assert abs(got["_p_a"] - want[0]) < 1e-9 and abs(got["_p_b"] - want[1]) < 1e-9
+
+
+def test_orders_that_return_in_later_weeks_count_once_per_window(spark):
+    first = dt.date(2024, 1, 7)
+    # made-up orders of one courier and the weeks they fall in
+    weeks = {"o1": [0, 1], "o2": [0, 3, 20], "o3": [2, 2], "o4": [0, 16], "o5": [1, 18], "o6": [4]}
+    served = [(order, f"{order}-{i}", first + dt.timedelta(days=7 * w + i)) for order, ws in weeks.items()
+              for i, w in enumerate(ws)]
+    keys = ", ".join(f"{k} string" for k in ev.ROW_KEY)
+    key = [[order if k == "order_id" else part for k in ev.ROW_KEY] for order, part, _ in served]
+    rows = spark.createDataFrame([(*k, "c1", 1, None) for k in key],
+                                 f"{keys}, courier_id string, store_id long, delivered_ts timestamp")
+    slot = spark.createDataFrame([(*k, None, day) for k, (_, _, day) in zip(key, served, strict=True)],
+                                 f"{keys}, service_ts timestamp, service_date date")
+    roster = spark.createDataFrame([("c1", first + dt.timedelta(days=7 * w)) for w in range(40)],
+                                   "courier_id string, week_start date")
+    got = {(r.week_start - first).days // 7: r for r in sc.courier_rolling_orders(roster, rows, slot).collect()}
+
+    def distinct(low, high):
+        return sum(any(low <= w <= high for w in ws) for ws in weeks.values())
+
+    for w in range(40):
+        assert (got[w].orders_week, got[w].orders_2w) == (distinct(w, w), distinct(w - 1, w))
+        for n in sc.TRAILING_WEEKS:
+            assert got[w][f"orders_prev_{n}"] == distinct(w - n, w - 1), (w, n)
