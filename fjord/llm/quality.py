@@ -28,6 +28,13 @@ INSULTS = frozenset("""
 FEATURES = 1 << 18
 # Documents that train the scorer. More of them add little once each language has its share.
 SAMPLE = 20_000
+# Unreviewed documents that a heuristic flags train it too, at most so many for each reviewed one:
+# they are all bad examples and would outnumber the sound ones where reviews are few.
+FLAGGED = 1 / 2
+# With fewer sound documents than this among the reviewed ones, those without any vote stand in for them.
+SOUND = 500
+# Documents are drawn by a hash in this range.
+DRAWS = 1_000_000
 HEURISTICS = ("repeats", "signs", "separators", "insults")
 # Besides the heuristics, reviewers vote on quality and on abuse.
 REVIEWS = 2
@@ -180,45 +187,62 @@ def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
     """Fit the filter to a corpus.
 
     labels: id, quality (0: bad) and toxic (1: yes), for any part of the documents; of several
-    rows for one id the worst counts. All documents vote; about `sample` of them, chosen by
-    their ids' hash, train the scorer.
+    rows for one id the worst counts. All documents vote; about `sample` of them at most train
+    the scorer. These are reviewed ones first, however small their part of the corpus, and
+    flagged ones in proportion. Where reviews name too few sound documents, the sample is
+    filled from all documents.
     """
     scratch = Scratch(docs.sparkSession)
-    share = int(min(1.0, sample / max(1, docs.count())) * 1_000_000)
-    chosen = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share
+    kind = docs.schema[id_col].dataType.simpleString()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    if labels is None:
+        labels = docs.sparkSession.createDataFrame([], f"{id_col} {kind}, quality int, toxic int")
+    worst = [F.max(F.when(bad, REJECT).otherwise(KEEP)) for bad in (F.col("quality") == 0, F.col("toxic") == 1)]
+    reviewed = labels.groupBy(F.col(id_col).alias("id")).agg(worst[0].alias("rubbish"), worst[1].alias("abuse"))
+    reviewed = scratch.table(reviewed.join(texts.select("id"), "id", "left_semi"), "reviewed")
+    known, sound = reviewed.agg(F.count("*"), F.count_if((F.col("rubbish") == KEEP) & (F.col("abuse") == KEEP))).first()
+    enough = sound >= SOUND
+    room = sample / (1 + FLAGGED) if enough else sample / 4
+    others = sample if enough else sample - min(known, room)
+    share = int(min(1.0, others / max(1, texts.count() - known)) * DRAWS)
+    picked = (reviewed.filter(F.pmod(F.xxhash64("id"), F.lit(DRAWS)) < int(min(1.0, room / max(1, known)) * DRAWS))
+              .select("id", F.lit(True).alias("picked")))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
+        seen: dict[str, int] = {}
         for batch in batches:
             cast, used = [], []
-            for text, wanted in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for text, draw, own in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
                 found, distinct = inspect(text)
                 cast.append(votes(found))
-                used.append(features(found, distinct, known) if wanted else None)
+                # Where there are enough reviews, an unreviewed document that no one voted on says nothing.
+                wanted = own or (draw < share and (cast[-1] > 0 or not enough))
+                used.append(features(found, distinct, seen) if wanted else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(cast, pa.int32()), pa.array(used, pa.list_(pa.int32()))],
-                names=["id", "votes", "features"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    voted = (docs.select(F.col(id_col).alias("id"), F.col(text_col), chosen)
-             .mapInArrow(vote, f"id {kind}, votes int, features array<int>"))
-    marks = [F.lit(ABSTAIN), F.lit(ABSTAIN)]
-    if labels is not None:
-        worst = [F.max(F.when(bad, REJECT).otherwise(KEEP)) for bad in (F.col("quality") == 0, F.col("toxic") == 1)]
-        reviewed = labels.groupBy(F.col(id_col).alias("id")).agg(worst[0].alias("rubbish"), worst[1].alias("abuse"))
-        voted = voted.join(reviewed, "id", "left")
-        marks = [F.coalesce(m, F.lit(ABSTAIN)) for m in ("rubbish", "abuse")]
+                [batch.column(0), batch.column(2), batch.column(3), pa.array(cast, pa.int32()),
+                 pa.array(used, pa.list_(pa.int32()))], names=["id", "draw", "picked", "votes", "features"])
+
+    # The picked ids are no more than the sample, so no text is shuffled.
+    voted = (texts.join(F.broadcast(picked), "id", "left")
+             .select("id", "text", F.pmod(F.xxhash64("id", "text"), F.lit(DRAWS)).alias("draw"),
+                     F.coalesce("picked", F.lit(False)).alias("picked"))
+             .mapInArrow(vote, f"id {kind}, draw long, picked boolean, votes int, features array<int>")
+             .join(reviewed, "id", "left"))
+    marks = [F.coalesce(m, F.lit(ABSTAIN)) for m in ("rubbish", "abuse")]
     first = 3 ** len(HEURISTICS)
-    voted = scratch.table(voted.select((F.col("votes") + marks[0] * first + marks[1] * 3 * first).alias("votes"), "features"), "votes")
+    voted = scratch.table(voted.select(
+        "draw", "picked", (F.col("votes") + marks[0] * first + marks[1] * 3 * first).alias("votes"),
+        F.when(F.col("picked") | F.col("rubbish").isNull(), F.col("features")).alias("features")), "votes")
 
-    tally = voted.groupBy("votes").count().collect()  # at most 3 ** 6 rows
-    codes, counts = np.array([r["votes"] for r in tally], np.int64), np.array([r["count"] for r in tally], float)
+    tally = voted.groupBy("votes", "picked").agg(F.count("*").alias("n"), F.count("features").alias("used")).toPandas()
+    counts = tally.groupby("votes")["n"].sum()  # at most 3 ** 6 rows
+    codes = counts.index.to_numpy(np.int64)
     patterns = codes[:, None] // 3 ** np.arange(len(HEURISTICS) + REVIEWS) % 3
-    reject = dict(zip(codes.tolist(), estimate_reliability(patterns, counts), strict=True))
-    # Where there are reviews, a document that no one voted on says nothing.
-    silent = (patterns[:, :-REVIEWS] != REJECT).all(axis=1) & (patterns[:, -REVIEWS:] == ABSTAIN).all(axis=1)
-    unused = codes[silent].tolist() if labels is not None and not silent.all() else []
-    rows = voted.filter(F.col("features").isNotNull() & ~F.col("votes").isin(unused)).toArrow()
-    scratch.drop("votes")
+    reject = dict(zip(codes.tolist(), estimate_reliability(patterns, counts.to_numpy(float)), strict=True))
+    if enough:
+        own, flagged = (tally["used"][tally["picked"] == side].sum() for side in (True, False))
+        share = int(share * min(1.0, FLAGGED * own / max(1, flagged)))
+    rows = voted.filter(F.col("features").isNotNull() & (F.col("picked") | (F.col("draw") < share))).toArrow()
+    scratch.drop("votes", "reviewed")
     return Scorer(fit_scorer([np.asarray(f.values) for f in rows["features"]],
                              np.array([reject[v] for v in rows["votes"].to_pylist()])))

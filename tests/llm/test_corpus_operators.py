@@ -239,6 +239,18 @@ def test_quality_filter_on_held_out_reviews(spark):
     assert verdicts[False, True] <= 0.01 * (verdicts[False, True] + verdicts[False, False])
 
 
+@pytest.mark.parametrize(("reviewed", "sample"), [(20, 1500), (200, 600)])
+def test_quality_filter_keeps_sound_documents_where_reviews_are_few(spark, reviewed, sample):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1000))
+    scorer = quality.train(docs, labels.filter(part < reviewed), sample=sample)
+    rows = scorer.score(docs).join(labels.filter(part >= 800).distinct(), "doc_id").collect()
+    verdicts = Counter((r["quality"] == 0 or r["toxic"] == 1, r["reject_score"] > 0.5) for r in rows)
+    assert verdicts[True, True] >= 0.8 * (verdicts[True, True] + verdicts[True, False])
+    assert verdicts[False, True] <= 0.02 * (verdicts[False, True] + verdicts[False, False])
+
+
 def test_quality_filter_without_reviews_and_on_odd_rows(spark):
     rows = [(i, f"plain words number {i} stand here in a row") for i in range(200)]
     rows += [(i, "spam spam spam spam ham ham ham ham " * 5) for i in range(200, 240)]
