@@ -42,8 +42,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of the documents' tokens with their places in sequences of 1,024."""
-    return packing.pack(packing.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Pieces of the documents' token ids with their places in sequences of 1,024."""
+    return packing.pack(packing.token_pieces(docs))
 
 
 STAGES = [

@@ -75,6 +75,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents' tokens packed into sequences of 1,024."""
-    pieces = packing.token_pieces(read_table(configure(spark), data_dir, "documents"))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Where all documents' tokens lie in packed sequences of 1,024, with a checksum of each packed piece."""
+    packed = packing.pack(packing.token_pieces(read_table(configure(spark), data_dir, "documents")))
+    return packed.select("doc_id", "start", "length", "doc_tokens", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fjord.llm import chat, packing, token_counts
 from fjord.llm.vocabulary import END_OF_TEXT, Encoder, read_ranks
 from fjord.llm.words import split_words
@@ -114,6 +115,13 @@ def test_pieces_fill_sequences_without_gaps(spark, texts, tokenizer):
     assert all(len(r["ids"]) == 4 * 64 for r in sequences)
 
 
+def test_prepared_corpus_holds_the_documents_tokens(spark, texts):
+    packed = corpus_pipeline.pack_sequences(spark, texts.filter("doc_id = 5"), "")
+    ids = np.frombuffer(packing.sequences(packed).first()["ids"], "<u4")
+    expected = Encoder(read_ranks()).encode(ODD_TEXTS[5]).tolist()
+    assert ids.tolist() == expected + [0] * (packing.SEQUENCE - len(expected))
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(5).integers(1, 100, 300)
     bins, offsets = packing.first_fit_decreasing(lengths, 100)
