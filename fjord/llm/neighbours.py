@@ -3,7 +3,8 @@
 A vector is turned by a pseudo-random rotation (three rounds of random signs and a fast
 Hadamard transform) and hashed to the signed axis it then lies closest to. Near vectors often
 share that axis. Several rotations give several tables; a query looks under its few closest
-axes in each, and what it finds there is ranked by the exact inner product.
+axes in each, and what it finds there is ranked by the exact inner product. Long vectors reach
+a large product from further directions too, so every query is also compared with the longest.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from fjord.llm.scratch import Scratch
 # these find 96 % of the 20 nearest and compare a query with 40 % of all vectors.
 TABLES = 6
 PROBES = 12
+# Share of the vectors that counts as the longest.
+LONGEST = 0.05
 # Vectors, or queries, of one axis that a task compares at a time.
 BLOCK = 20_000
 
@@ -67,6 +70,17 @@ def _hashed(rows: DataFrame, tables: int, probes: int) -> DataFrame:
     return rows.mapInPandas(spread, f"id {kind}, vector {vector}, dim int, axis long")
 
 
+def _long(vectors: DataFrame) -> DataFrame:
+    """The longest vectors of each dimension: id, vector, dim. Of vectors of one length there are none."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    measured = vectors.select("id", "vector", F.size("vector").alias("dim"), length.alias("length"))
+    limits = measured.groupBy("dim").agg(F.percentile_approx("length", [0.5, 1 - LONGEST]).alias("at"))
+    # Lengths that differ from the median by rounding only are no reason to look further.
+    return (measured.join(F.broadcast(limits), "dim")
+            .filter((F.col("length") >= F.col("at")[1]) & (F.col("length") > 1.001 * F.col("at")[0]))
+            .select("id", "vector", "dim"))
+
+
 def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
     """Each query's k nearest of the vectors, by exact inner products; its own id does not count."""
     out = []
@@ -83,9 +97,17 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
     return found.groupby("query_id", sort=False).head(k)
 
 
-def _search(vectors: DataFrame, queries: DataFrame, k: int, tables: int, probes: int) -> DataFrame:
-    """query_id, vec_id, score of the k best found for each query, unranked."""
+def _search(vectors: DataFrame, queries: DataFrame, k: int, tables: int, probes: int,
+            always: DataFrame | None = None) -> DataFrame:
+    """query_id, vec_id, score of the k best found for each query, unranked.
+
+    always: vectors (id, vector, dim) that each query is compared with, whatever their axes.
+    """
     index, wanted = _hashed(vectors, tables, 1), _hashed(queries, tables, probes)
+    if always is not None:  # they share an axis that no table has
+        index = index.unionByName(always.withColumn("axis", F.lit(-1).cast("long")))
+        wanted = wanted.unionByName(queries.select("id", "vector", F.size("vector").alias("dim"),
+                                                   F.lit(-1).cast("long").alias("axis")))
     key = ["dim", "axis"]
     # An axis with many vectors or queries is cut into blocks, and each pair of blocks is a group.
     sizes = (index.groupBy(key).agg(F.count("*").alias("n")).join(wanted.groupBy(key).agg(F.count("*").alias("m")), key)
@@ -134,7 +156,7 @@ def nearest(table: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
     vectors = scratch.table(rows.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
                             .select("id", "vector"), "distinct")
     queries = rows.filter("asks").select("id", "vector")
-    found = scratch.table(_search(vectors, queries, k, tables, probes), "found")
+    found = scratch.table(_search(vectors, queries, k, tables, probes, _long(vectors)), "found")
     full = found.groupBy("query_id").count().filter(F.col("count") >= k)
     short = scratch.table(queries.join(full, queries["id"] == full["query_id"], "left_anti"), "short")
     if not short.isEmpty():

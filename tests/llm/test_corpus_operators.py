@@ -198,6 +198,17 @@ def test_neighbours_are_those_of_a_full_search(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_neighbours_among_vectors_of_unequal_length(spark):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(5000, 64)) * draw.lognormal(sigma=1, size=(5000, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = neighbours.nearest(table, F.col("vec_id") % 50 == 0).toPandas()
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(100), np.arange(0, 5000, 50)] = -np.inf
+    right = sum(len({*np.argsort(-scores[query // 50])[:20]} & {*own["vec_id"]}) for query, own in rows.groupby("query_id"))
+    assert right / (100 * 20) >= 0.9
+
+
 def test_archive_restores_every_payload(spark, scratch):
     big, other = "<p>é</p>" * 200, "x" * 1000
     rows = [(1, "http://a/", big), (2, "http://b/", big), (3, None, big), (4, "u", "small"), (5, "u", "small"),
