@@ -1,7 +1,7 @@
 """Removal of passages that repeat within or across documents.
 
-Every three consecutive lines of a document form a window, and so does a line of 50 words or
-more by itself. A window seen before, in an earlier document or further up, is a repeat, and
+Every three consecutive lines of a document form a window, and so do one or two lines that have
+50 words or more. A window seen before, in an earlier document or further up, is a repeat, and
 the lines that repeats cover are removed. Short lines that recur, such as a greeting, are left
 alone, and so is each passage's first occurrence: whatever is removed still stands earlier in
 the corpus.
@@ -17,18 +17,25 @@ LONG_LINE = 50
 
 
 def _windows(lines: Column, size: int, long_line: int) -> Column:
-    """(first line, number of lines, hash) of all runs of `size` lines and of long lines.
+    """(first line, number of lines, hash) of all runs of `size` lines, and of shorter ones with `long_line` words.
 
     A text of fewer lines is one run.
     """
     def run(start: Column, length: Column) -> Column:
         return F.struct(start.alias("at"), length.alias("n"), F.xxhash64(F.slice(lines, start + 1, length)).alias("window"))
 
+    def long_runs(words: Column, length: int) -> Column:
+        placed = F.transform(words, lambda total, i: F.struct(i.alias("at"), total.alias("words")))
+        return F.transform(F.filter(placed, lambda p: p["words"] >= long_line), lambda p: run(p["at"], F.lit(length)))
+
     n = F.size(lines)
-    runs = F.transform(F.sequence(F.lit(0), F.greatest(n - size, F.lit(0))), lambda i: run(i, F.least(n, F.lit(size))))
-    words = F.transform(lines, lambda line, i: F.struct(
-        i.alias("at"), (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("n")))
-    return F.concat(runs, F.transform(F.filter(words, lambda w: w["n"] >= long_line), lambda w: run(w["at"], F.lit(1))))
+    runs = [F.transform(F.sequence(F.lit(0), F.greatest(n - size, F.lit(0))), lambda i: run(i, F.least(n, F.lit(size))))]
+    words = total = F.transform(lines, lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
+    for length in range(1, size):
+        if length > 1:  # past the last line the sum is null
+            total = F.zip_with(total, F.slice(words, length, n), lambda a, b: a + b)
+        runs.append(long_runs(total, length))
+    return F.concat(*runs)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,

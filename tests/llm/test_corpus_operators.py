@@ -101,7 +101,8 @@ def plain_line_dedup(rows: list[tuple]) -> dict[tuple, str | None]:
             continue
         lines, gone = text.split("\n"), set()
         size = min(3, len(lines))
-        spans = [(i, size) for i in range(len(lines) - size + 1)] + [(i, 1) for i, x in enumerate(lines) if x.count(" ") >= 49]
+        spans = [(i, size) for i in range(len(lines) - size + 1)] + [
+            (i, n) for n in (1, 2) for i in range(len(lines) - n + 1) if " ".join(lines[i:i + n]).count(" ") >= 49]
         for at, n in sorted(spans):
             if (passage := tuple(lines[at:at + n])) in seen:
                 gone.update(range(at, at + n))
@@ -125,6 +126,14 @@ def test_repeated_passages_keep_their_first_occurrence(spark):
     assert repeated_lines.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_long_passages_on_two_lines_are_removed(spark):
+    passage = "\n".join([" ".join(f"a{i}" for i in range(26)), " ".join(f"b{i}" for i in range(25))])
+    short = "good morning\nall of you"
+    rows = [(i, f"start {i}\n{passage}\nmiddle {i}\n{short}\nend {i}") for i in range(2)]
+    found = repeated_lines.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {0: rows[0][1], 1: f"start 1\nmiddle 1\n{short}\nend 1"}
+
+
 def test_shards_are_even_and_narrow(spark):
     draw = random.Random(6)
     rows = [(i, draw.choice(["de", "en", None]), draw.choice(["a", "b", "c", "d"]), draw.randrange(1000)) for i in range(2000)]
