@@ -1,7 +1,8 @@
 """Preparation of a training corpus from raw documents, in stages.
 
 Each stage takes (spark, docs, data_dir) and returns the documents it leaves; the last one
-returns the packed token sequences' pieces.
+returns the packed token sequences' pieces. Ids can repeat or be null, so the removal of
+repeated lines also gives each row a key, and the stages after it drop rows by that key.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from fjord.llm.scratch import Scratch
 from fjord.session import configure
 from fjord.sources.tables import read_table
 
+# Stored with a stage's result before it is used, so that a repeated task sees the same keys.
+ROW = "row_key"
+
 
 def drop_rejected(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality filter keeps."""
@@ -22,23 +26,27 @@ def drop_rejected(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without passages that stand earlier; what has no text left by that goes."""
+    """Texts without passages that stand earlier, with row keys; what has no text left by that goes."""
     left = repeated_lines.remove_repeats(docs).filter((F.col("removed_lines") == 0) | (F.trim("text") != ""))
     return left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                           .cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+                           .cast(docs.schema["n_chars"].dataType)).select(
+                               *docs.columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    others = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row, that with the smallest id, of each group of near duplicates; a null id comes last."""
+    groups = near_duplicates.near_duplicates(docs, ROW).select(ROW, "component_id")
+    named = Scratch(spark).table(groups.join(docs.select(ROW, "doc_id"), ROW), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = named.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("n")).filter("n > 1")
+    others = named.join(kept, "component_id").filter(F.col(ROW) != F.col("kept")).select(ROW)
+    return docs.join(others, ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    leaks = decontamination.find_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.find_items(docs, read_table(spark, data_dir, "benchmark"), ROW).select(ROW).distinct()
+    return docs.join(leaks, ROW, "left_anti").drop(ROW)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

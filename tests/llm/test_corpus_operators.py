@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fjord.llm import (decontamination, near_duplicates, neighbours, quality, repeated_lines, sharding, web_archive)
 from fjord.llm.components import components
 from fjord.llm.scratch import Scratch
@@ -85,6 +86,19 @@ def test_repeated_rows_and_shared_ids_are_grouped_by_text(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_preparation_drops_rows_with_repeated_and_null_ids(spark, tiny):
+    item = read_table(spark, tiny, "benchmark").filter("length(text) > 100").first()["text"]
+    # Made-up texts: near copies under one id and under none, and a benchmark item under a null id.
+    words = [f"w{i}" for i in range(200)]
+    rows = [(7, " ".join([*words, end])) for end in "abc"] + [(None, " ".join([*words, "d"])), (None, item), (8, "alone here")]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], "doc_id long, text string, n_chars long")
+    stages, scratch = dict(corpus_pipeline.STAGES), Scratch(spark)
+    for name in ("repeated_lines", "near_duplicates", "benchmark"):
+        docs = scratch.table(stages[name](spark, docs, tiny), name)
+    assert Counter(r["doc_id"] for r in docs.collect()) == Counter([7, 8])
+    assert docs.columns == ["doc_id", "text", "n_chars"]
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(2).sample(range(60), 60)
     links = spark.createDataFrame([*zip(order, order[1:], strict=False), (100, 101), (7, 7)], "a long, b long")
