@@ -1,60 +1,27 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
 The 64-bit hashes of all shingles form one global order. It is cut into fragments, and so
-each document's set is cut into parts that can be compared separately:
-
-1. Candidates. Similar sets differ in a bounded number of shingles, so with more fragments
-   than that some fragment is equal in both. Each document is listed under a hash of every
-   part; documents that share one are candidates. A part holds several shingles, so a
-   passage, line or phrase that many documents share does not bring them together.
-2. Verification. Overlaps are counted for each pair and fragment and summed by pair.
-3. Groups. Equal sets count as one. Of the others under a common part hash, each is first
-   compared with one partner.
-4. Families. Sets not connected by that are described by their differences from what most
-   of their family shares. Two similar sets either both lie close to that common core, and
-   then so does the set closest to it, which links them; or they share differences, and the
-   rarest of these bring them together.
+each document's set is cut into parts that can be compared separately. Similar sets differ in
+a bounded number of shingles, so with more fragments than that some fragment is equal in both.
+Each document is listed under a hash of every part; documents that share one are candidates.
+A part holds several shingles, so a passage, line or phrase that many documents share does not
+bring them together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fjord.llm.components import components
-from fjord.llm.scratch import Scratch
-from fjord.llm.words import mix, slices, split_words
+from fjord.llm.similar_sets import group_similar
+from fjord.llm.words import mix
 
-# Fragments in which overlaps are counted.
-FRAGMENTS = 4
-# Comparisons with a single partner before those within families.
-STAR_ROUNDS = 2
 # Largest set sizes of the classes in which parts are matched, each half as large again.
 SIZES = np.unique((1.5 ** np.arange(4, 80)).astype(np.int64))
 
 
-def sorted_sets(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values of each run first[i]:first[i + 1] in ascending order."""
-    hashes = hashes.copy()
-    for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-        hashes[a:b].sort()
-    keep = np.ones(len(hashes), bool)
-    keep[1:] = hashes[1:] != hashes[:-1]
-    keep[first[:-1][first[:-1] < len(hashes)]] = True
-    return hashes[keep], np.concatenate([[0], np.cumsum(keep)])[first]
-
-
-def set_hashes(items: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One hash for each set; 0 for an empty one."""
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(items + np.uint64(1)), dtype=np.uint64)])
-    return np.where(np.diff(first) > 0, mix(total[first[1:]] - total[first[:-1]]), np.uint64(0)).astype(np.int64)
-
-
 def part_keys(items: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes under which each set is listed, as values and the set of each value.
 
@@ -98,194 +65,7 @@ def part_keys(items: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nd
     return values[order], owners[order]
 
 
-def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """id, n_shingles, set_hash (0: empty) and, once for each set in a task, its part hashes."""
-    schema = T.StructType([T.StructField("id", docs.schema[0].dataType), T.StructField("n_shingles", T.LongType()),
-                           T.StructField("set_hash", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType()))])
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for i, j in slices(batch.column(1)):
-                items, first = sorted_sets(*split_words(batch.column(1).slice(i, j - i)).shingles(width))
-                n = np.diff(first)
-                whole = set_hashes(items, first)
-                values, owners = part_keys(items, first, percent)
-                new = np.array([h not in seen and not seen.add(h) for h in whole.tolist()])
-                seen = seen if len(seen) < 500_000 else set()
-                values = values[new[owners]] if len(values) else values
-                counts = np.bincount(owners, minlength=len(n)) * new
-                keys = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()),
-                                                pa.array(values.astype(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, j - i), pa.array(n, pa.int64()), pa.array(whole), keys],
-                    names=schema.names)
-
-    return docs.mapInArrow(summarise, schema)
-
-
-def _parts(docs: DataFrame, width: int) -> DataFrame:
-    """Shingle hashes of the sets named by set_hash, by fragment of the order: set_hash, fragment, items."""
-    bounds = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, j in slices(batch.column(1)):
-                items, first = sorted_sets(*split_words(batch.column(1).slice(i, j - i)).shingles(width))
-                wanted = np.asarray(batch.column(0).slice(i, j - i))
-                own = np.flatnonzero(set_hashes(items, first) == wanted)  # an id can stand for several texts
-                cuts = [np.concatenate([[a], a + np.searchsorted(items[a:b], bounds), [b]])
-                        for a, b in zip(first[own], first[own + 1], strict=True)]
-                parts = [pa.array(items[a:b].astype(np.int64)) for c in cuts for a, b in zip(c[:-1], c[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(wanted[own], FRAGMENTS), pa.int64()),
-                     pa.array(np.tile(np.arange(FRAGMENTS), len(own)), pa.int32()),
-                     pa.array(parts, pa.list_(pa.int64()))], names=["set_hash", "fragment", "items"])
-
-    return docs.mapInArrow(cut, "set_hash long, fragment int, items array<long>")
-
-
-def _similar(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b, sizes) that are similar enough."""
-    left = parts.select(F.col("set_hash").alias("a"), "fragment", F.col("items").alias("items_a"))
-    right = parts.select(F.col("set_hash").alias("b"), "fragment", F.col("items").alias("items_b"))
-    overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
-        "a", "b", "sizes", F.size(F.array_intersect("items_a", "items_b")).alias("common"))
-    return (overlaps.groupBy("a", "b", "sizes").agg(F.sum("common").alias("common"))
-            .filter(F.expr(f"100 * common >= {percent} * (sizes - common)")).select("a", "b"))
-
-
-def _partners(rows: DataFrame, tested: DataFrame | None, percent: int) -> DataFrame:
-    """One pair (a, b, sizes) for each set that shares a key with one of another component.
-
-    rows: key, set_hash, n_shingles, component. The partner is the least of those that are
-    the least under one of the set's keys and were not yet compared with it.
-    """
-    one = (rows.groupBy("key").agg(F.min(F.struct("component", "set_hash", "n_shingles")).alias("one")))
-    a, b = F.col("one.set_hash"), F.col("set_hash")
-    pairs = (one.join(rows, "key").filter(F.col("one.component") < F.col("component"))
-             .filter(F.expr(f"100 * least(one.n_shingles, n_shingles) >= {percent} * greatest(one.n_shingles, n_shingles)"))
-             .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), b.alias("mine"), a.alias("other"),
-                     (F.col("one.n_shingles") + F.col("n_shingles")).alias("sizes")))
-    if tested is not None:
-        pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-    return (pairs.groupBy("mine").agg(F.min(F.struct("other", "a", "b", "sizes")).alias("p"))
-            .select("p.a", "p.b", "p.sizes").distinct())
-
-
-def _apart(members: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Members with their components, under those keys that hold more than one component."""
-    rows = members.join(grouped, members["set_hash"] == grouped["node"], "left").select(
-        members["*"], F.coalesce("component", "set_hash").alias("component"))
-    apart = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return rows.join(apart.filter("low < high").select("key"), "key", "left_semi")
-
-
-def _differences(rows: DataFrame, parts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each set's differences from its family's core, by fragment.
-
-    A family is what common keys connect; its core are the shingles in more than half of
-    its sets, so the core is at most twice as large as their mean. Returns family, set_hash,
-    n_shingles, component, fragment and differences.
-    """
-    low = rows.groupBy("key").agg(F.min("set_hash").alias("a"))
-    near = components(rows.join(low, "key").select("a", F.col("set_hash").alias("b")), scratch, "families")
-    sets = rows.select("set_hash", "n_shingles", "component").distinct()
-    sets = scratch.table(sets.join(near, sets["set_hash"] == near["node"], "left")
-                         .select(sets["*"], F.coalesce(near["component"], "set_hash").alias("family")), "family")
-    own = sets.join(parts, "set_hash")
-    half = sets.groupBy("family").agg((F.count("*") / 2).alias("half"))
-    core = (own.select("family", "fragment", F.explode("items").alias("item"))
-            .groupBy("family", "fragment", "item").count().join(half, "family").filter("count > half")
-            .groupBy("family", "fragment").agg(F.collect_list("item").alias("core")))
-    core_items = F.coalesce("core", F.array().cast("array<long>"))
-    return own.join(core, ["family", "fragment"], "left").select(
-        "family", "set_hash", "n_shingles", "component", "fragment",
-        F.concat(F.array_except("items", core_items), F.array_except(core_items, "items")).alias("differences"))
-
-
-def _within_families(differences: DataFrame, scratch: Scratch, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links (a, b) that need no comparison, and the pairs (a, b, sizes) to compare.
-
-    Sets are similar if they differ in at most (100 - percent) / (100 + percent) of their
-    summed sizes. A set's excess is what its differences from the core exceed its own share
-    of that by, times 100 + percent. Two sets whose excesses sum to 0 or less are similar,
-    and each is also similar to the set of the family with the least excess. Any other
-    similar pair has at least half the sum, over 100 + percent, of its differences in common.
-    With the rarest first, the first common one is followed by the others in both sets.
-    """
-    whole = 100 + percent
-    sets = differences.groupBy("family", "set_hash", "n_shingles", "component").agg(
-        F.sum(F.size("differences")).alias("total")).withColumn(
-        "excess", F.expr(f"{whole} * total - {100 - percent} * n_shingles"))
-    least = sets.groupBy("family").agg(F.min(F.struct("excess", "set_hash")).alias("least"))
-    sets = scratch.table(sets.join(least, "family").withColumn("close", F.expr("excess + least.excess <= 0")), "excess")
-    linked = sets.filter("close").select(F.col("least.set_hash").alias("a"), F.col("set_hash").alias("b"))
-
-    items = differences.select("family", "set_hash", F.explode("differences").alias("item"))
-    common = items.groupBy("family", "item").count().filter("count > 1")
-    ordered = (items.join(common, ["family", "item"]).groupBy("set_hash")
-               .agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("shared")))
-    # left: how many of the set's differences, this one included, can still be common ones
-    listed = (sets.join(ordered, "set_hash").select("*", F.posexplode("shared").alias("at", "one"))
-              .withColumn("left", F.size("shared") - F.col("at"))
-              .filter(f"{2 * whole} * left >= excess + least.excess")
-              .select("family", F.col("one.item").alias("item"), F.struct(
-                  "set_hash", "n_shingles", "component", "excess", "close", "left").alias("x")))
-    listed = scratch.table(listed, "listed")
-    pairs = listed.alias("l").join(listed.withColumnRenamed("x", "y").alias("r"), F.expr(f"""
-        l.family = r.family AND l.item = r.item AND x.set_hash < y.set_hash AND x.component <> y.component
-        AND NOT (x.close AND y.close) AND {2 * whole} * least(x.left, y.left) >= x.excess + y.excess
-        AND 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"""))
-    return linked, pairs.select(F.col("x.set_hash").alias("a"), F.col("y.set_hash").alias("b"),
-                                (F.col("x.n_shingles") + F.col("y.n_shingles")).alias("sizes")).distinct()
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
-    """Group documents that are linked, directly or through others, by similar shingle sets.
-
-    Two documents are linked if the intersection of their sets of `width`-word shingles is at
-    least `percent` percent of the union. Returns one row per input row: id, n_shingles,
-    set_hash and component_id, the smallest id that links reach, its own included.
-
-    A text with fewer words than `width` is one shingle; a null text or one without words is
-    linked with nothing. Repeated rows and equal texts share a component. A null id gets the
-    smallest other id of its component, if there is one. Other columns are ignored.
-    """
-    scratch = Scratch(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = scratch.table(_sets(texts, width, percent), "sets")
-    filled = sets.filter(F.col("n_shingles") > 0)
-    classes = scratch.table(filled.groupBy("set_hash").agg(F.min("id").alias("id")), "classes")
-
-    listed = filled.select("set_hash", "n_shingles", F.explode("keys").alias("key"))
-    shared = (listed.groupBy("key").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
-              .filter("low < high").select("key"))
-    members = scratch.table(listed.join(shared, "key").distinct(), "members")
-
-    wanted = classes.join(members.select("set_hash").distinct(), "set_hash")
-    chosen = (texts.join(wanted, texts["id"].eqNullSafe(wanted["id"])).select("set_hash", "text").distinct())
-    parts = scratch.table(_parts(chosen, width), "parts")
-
-    tested = links = grouped = None
-    rows = members.withColumn("component", F.col("set_hash"))
-    for turn in range(STAR_ROUNDS):
-        pairs = scratch.table(_partners(rows, tested, percent), f"pairs{turn}")
-        found = scratch.table(_similar(pairs, parts, percent), f"links{turn}")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        grouped = components(links, scratch, f"components{turn}")
-        rows = scratch.table(_apart(members, grouped), f"rows{turn}")
-    differences = scratch.table(_differences(rows, parts, scratch), "differences")
-    linked, pairs = _within_families(differences, scratch, percent)
-    found = _similar(scratch.table(pairs, "pairs"), parts, percent)
-    grouped = components(links.unionByName(linked).unionByName(found), scratch, "components")
-    scratch.drop("members", "parts")
-
-    joined = classes.join(grouped, classes["set_hash"] == grouped["node"], "left").select(
-        "set_hash", "id", F.coalesce("component", "set_hash").alias("component"))
-    heads = joined.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = joined.join(heads, "component").select("set_hash", "component_id")
-    return sets.join(named, "set_hash", "left").select(
-        F.col("id").alias(id_col), "n_shingles", "set_hash", F.coalesce("component_id", "id").alias("component_id"))
+    """Groups of documents linked by similar sets of `width`-word shingles; see group_similar."""
+    return group_similar(docs, id_col, text_col, width, percent, partial(part_keys, percent=percent))

@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjord.llm import (chat, decontamination, near_duplicates, neighbours, packing, quality, repeated_lines, sharding,
-                       token_counts, web_archive)
+from fjord.llm import (alignment, chat, decontamination, near_duplicates, neighbours, packing, quality, repeated_lines,
+                       sharding, sketches, token_counts, web_archive)
 from fjord.session import checkpoint_root, configure
 from fjord.sources.tables import read_table
 
@@ -78,3 +78,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where all documents' tokens lie in packed sequences of 1,024, with a checksum of each packed piece."""
     packed = packing.pack(packing.token_pieces(read_table(configure(spark), data_dir, "documents")))
     return packed.select("doc_id", "start", "length", "doc_tokens", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def sketched_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by 80 % or more common four-word shingles, and which of each group to keep."""
+    found = sketches.sketched_duplicates(read_table(configure(spark), data_dir, "documents"), width=4)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def aligned_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the tokens of two vocabularies fit together in each document."""
+    return alignment.rate_alignment(alignment.align_tokens(read_table(configure(spark), data_dir, "documents")))
