@@ -47,3 +47,9 @@ def week_start(day: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC (the session zone of the jobs)."""
     return F.to_date(_c(ts))
+
+
+def time_bucket(ts: Column | str, minutes: Column | int) -> Column:
+    """Time of day rounded down to a step of up to an hour, as hour * 100 + minute: 09:47 is 945, 930 or 900."""
+    t = _c(ts)
+    return (F.hour(t) * 100 + F.minute(t) - F.minute(t) % minutes).cast("int")

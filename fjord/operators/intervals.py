@@ -52,3 +52,41 @@ def count_points_in_spans(spans: DataFrame, points: DataFrame, keys: list[str],
     aggs = matched.groupBy(*span_keys).agg(*[m.alias(n) for n, m in measures.items()])
     out = spans.join(aggs, span_keys, "left")
     return out.fillna(0, subset=list(measures))
+
+
+def valid_at(facts: DataFrame, versions: DataFrame, keys: list[str], day: str, first: str, last: str,
+             values: list[str]) -> DataFrame:
+    """Left-join each fact to the version of its keys that is valid on its day.
+
+    A version is valid from `first` to `last`, both included; a NULL `last` is open, a NULL
+    `first` never valid. Of several, the latest `first` counts, then the largest `values`. A fact
+    without a valid version gets NULLs, also if an earlier version has expired.
+
+    Each key's days are looked up once, so that many facts on one day do not multiply with versions.
+    """
+    names = {c: f"_{c}" for c in (first, last, *values)}
+    known = versions.select(*keys, *[F.col(c).alias(name) for c, name in names.items()]).distinct()
+    inside = (F.col(day) >= F.col(names[first])) & (F.col(names[last]).isNull() | (F.col(day) <= F.col(names[last])))
+    found = (facts.select(*keys, day).distinct().join(known, keys).filter(inside).groupBy(*keys, day)
+             .agg(F.max(F.struct(names[first], *[names[c] for c in values])).alias("_valid")))
+    return facts.join(found, [*keys, day], "left").select(
+        *facts.columns, *[F.col(f"_valid.{names[c]}").alias(c) for c in values])
+
+
+def overlapping_pairs(spans: DataFrame, keys: list[str], name: str, start: str, end: str) -> DataFrame:
+    """Pairs of spans of the same keys that share more than an instant, each pair once.
+
+    `name` tells spans of one key apart. Of a pair, the later start lies within the other span, so it is
+    enough to look up each start in the spans. Returns keys, first (with the earlier start; ties:
+    the smaller name), second, overlap_start and overlap_end.
+    """
+    long = spans.filter(F.col(end) > F.col(start)).select(*keys, F.struct(start, name, end).alias("_span"))
+    first = long.select(*keys, F.col("_span").alias("_a"), F.col(f"_span.{start}").alias("_a_start"),
+                        F.col(f"_span.{end}").alias("_a_end"))
+    second = long.select(*keys, F.col("_span").alias("_b"), F.col(f"_span.{start}").alias("_b_start"))
+    pairs = join_points_in_spans(first, second, keys, "_a_start", "_a_end", "_b_start")
+    # By start, then name; a span that starts when another ends shares only an instant with it.
+    later = F.struct(f"_a.{start}", f"_a.{name}") < F.struct(f"_b.{start}", f"_b.{name}")
+    return pairs.filter(later & (F.col("_b_start") < F.col("_a_end"))).select(
+        *keys, F.col(f"_a.{name}").alias("first"), F.col(f"_b.{name}").alias("second"),
+        F.col("_b_start").alias("overlap_start"), F.least("_a_end", f"_b.{end}").alias("overlap_end"))

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjord.functions.rules import flag
-from fjord.functions.time import minutes_between, to_local, utc_date, week_start
-from fjord.operators.intervals import count_points_in_spans, join_points_in_spans
+from fjord.functions.time import minutes_between, time_bucket, to_local, utc_date, week_start
+from fjord.operators.intervals import count_points_in_spans, join_points_in_spans, overlapping_pairs, valid_at
 from fjord.operators.windows import exact_percentiles, lag_in_ranges, range_partitioned, running_sum_in_ranges
-from fjord.plans.delivery.dimensions import join_on_row_key, with_zone
+from fjord.plans.delivery.dimensions import DEFAULT_TIME_ZONE, join_on_row_key, with_zone
 from fjord.plans.delivery.events import ROW_KEY
 from fjord.sources.sinks import ensure_checkpoint_dir
 
@@ -55,8 +55,8 @@ def normalize_sessions(sessions: DataFrame, zones: DataFrame) -> DataFrame:
                     F.when(late, DAY_END_HOUR).otherwise(raw_end_hour).cast("int").alias("end_hour"))
 
 
-def courier_supply(sessions: DataFrame, zones: DataFrame, store_zone: DataFrame) -> DataFrame:
-    """Distinct couriers online per zone, local date and hour (unclamped hours)."""
+def supplied_sessions(sessions: DataFrame, zones: DataFrame, store_zone: DataFrame) -> DataFrame:
+    """Online sessions of zoned stores: zone, local start date, first hour and the hour after the last (unclamped)."""
     s = (sessions.filter((F.col("activity") == "online") & F.col("store_id").isNotNull()
                          & F.col("end_ts").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
          .dropDuplicates())
@@ -65,13 +65,36 @@ def courier_supply(sessions: DataFrame, zones: DataFrame, store_zone: DataFrame)
     s = s.withColumns({"_ls": ls, "_le": le})
     end_hour = F.when(F.to_date("_le") > F.to_date("_ls"), 24).otherwise(
         F.hour("_le") + F.when(_on_the_hour(F.col("_le")), 0).otherwise(1))
-    start_hour = F.hour("_ls")
-    hours = F.when(start_hour < end_hour, F.sequence(start_hour, end_hour - 1))
-    covered = s.select("zone", F.to_date("_ls").alias("local_date"), "courier_id",
-                       F.explode(hours).alias("hour"))
+    return s.select("zone", "courier_id", "start_ts", "end_ts", F.to_date("_ls").alias("local_date"),
+                    F.hour("_ls").alias("start_hour"), end_hour.alias("end_hour")).filter("start_hour < end_hour")
+
+
+def courier_supply(sessions: DataFrame, zones: DataFrame, store_zone: DataFrame) -> DataFrame:
+    """Distinct couriers online per zone, local date and hour."""
+    hours = F.explode(F.sequence("start_hour", F.col("end_hour") - 1))
+    covered = supplied_sessions(sessions, zones, store_zone).select("zone", "local_date", "courier_id", hours.alias("hour"))
     return covered.groupBy("zone", "local_date", "hour").agg(F.count_distinct("courier_id").alias("couriers"))
 
 
+# Sessions up to this length do not count as a day's or a week's supply.
+SHORT_SESSION_MINUTES = 15
+
+
+def courier_supply_periods(sessions: DataFrame, zones: DataFrame, store_zone: DataFrame) -> DataFrame:
+    """Distinct couriers online per zone and local day, and per zone and week from Sunday.
+
+    Both grains come from one pass with grouping sets; a courier on several days of a week counts once in it.
+    """
+    s = supplied_sessions(sessions, zones, store_zone).filter(minutes_between("start_ts", "end_ts") > SHORT_SESSION_MINUTES)
+    s = s.select("zone", "courier_id", F.col("local_date").alias("day"), week_start("local_date").alias("week")).distinct()
+    zone, day, week = F.col("zone"), F.col("day"), F.col("week")
+    counted = s.groupingSets([[zone, day], [zone, week]], zone, day, week).agg(
+        F.grouping("day").alias("_weekly"), F.count_distinct("courier_id").alias("couriers"))
+    weekly = F.col("_weekly") == 1
+    return counted.select(F.when(weekly, "week").otherwise("day").alias("grain"), "zone",
+                          F.when(weekly, week).otherwise(day).alias("period_start"), "couriers")
+
+
 OFFER_COUNTS = {"direct_offers": "OFFER_DIRECT", "broadcasts": "OFFER_BROADCAST", "accepted": "OFFER_ACCEPTED"}
 
 
@@ -91,6 +114,29 @@ def eligible_sessions(sessions: DataFrame, events: DataFrame) -> DataFrame:
                                            "accepted")
 
 
+# Steps of the time of day, in minutes.
+TIME_STEPS = (15, 30, 60)
+
+
+def market_offer_load(eligible: DataFrame, history: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sessions, offers and acceptances by market and local time of day in steps of 15, 30 and 60 minutes.
+
+    A session belongs to the market where its courier was enrolled on its UTC date; sessions without one are
+    left out. The longer steps are summed from the shortest one's few rows.
+    """
+    enrolled = history.filter(F.col("market").isNotNull())
+    dated = eligible.withColumn("_day", utc_date("start_ts"))
+    placed = valid_at(dated, enrolled, ["courier_id"], "_day", "valid_from", "valid_to", ["market"]).filter("market IS NOT NULL")
+    zones = stores.filter("is_current").groupBy(F.col("metro").alias("market")).agg(F.max("time_zone").alias("time_zone"))
+    local = to_local(F.col("start_ts"), F.coalesce("time_zone", F.lit(DEFAULT_TIME_ZONE)))
+    counts = [F.sum(c).alias(c) for c in ("sessions", *OFFER_COUNTS)]
+    quarters = (placed.join(zones, "market", "left").withColumn("sessions", F.lit(1))
+                .groupBy("market", time_bucket(local, TIME_STEPS[0]).alias("_time")).agg(*counts))
+    steps = quarters.withColumn("step", F.explode(F.array(*[F.lit(n) for n in TIME_STEPS])))
+    time = (F.col("_time") - F.col("_time") % 100 % F.col("step")).cast("int")
+    return steps.groupBy("market", "step", time.alias("time_of_day")).agg(*counts)
+
+
 SPAN_START_COLS = ("requested_ts", "accepted_ts", "at_store_ts", "handover_ts", "dispatched_ts")
 SPAN_END_COLS = SPAN_START_COLS + ("at_destination_ts", "delivered_ts", "returned_ts", "cancelled_ts")
 
@@ -191,6 +237,13 @@ def work_circuits(rows: DataFrame) -> DataFrame:
         minutes_between(F.min("start"), F.max("end")).alias("elapsed_min"))
 
 
+def overlapping_trips(rows: DataFrame) -> DataFrame:
+    """Pairs of own-fleet trips that one courier worked at the same time, each pair once."""
+    pairs = overlapping_pairs(trip_spans_own_fleet(rows), ["courier_id"], "trip_id", "start", "end")
+    return pairs.select("courier_id", F.col("first").alias("first_trip"), F.col("second").alias("second_trip"),
+                        "overlap_start", "overlap_end", minutes_between("overlap_start", "overlap_end").alias("overlap_min"))
+
+
 def spread_daily_time(rows: DataFrame) -> DataFrame:
     """Each courier-day's busy minutes divided evenly over the delivery rows of its trips."""
     circuits = work_circuits(rows)

@@ -187,31 +187,18 @@ def join_on_row_key(left: DataFrame, right: DataFrame, how: str = "inner") -> Da
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in ROW_KEY])
 
 
-# Fiscal calendar: weeks start on Saturday and the fiscal year starts on the week
-# start on or before February 1.
-FISCAL_WEEK_START_DAY = 7  # dayofweek() value of Saturday
-FISCAL_YEAR_START_MONTH = 2
+# A Sunday, from which weeks are counted.
+WEEK_ZERO = _dt.date(1970, 1, 4)
 
 
-def _fiscal_year_start(year_col):
-    anchor = F.make_date(year_col, F.lit(FISCAL_YEAR_START_MONTH), F.lit(1))
-    back = (F.dayofweek(anchor) - F.lit(FISCAL_WEEK_START_DAY) + 7) % 7
-    return F.date_sub(anchor, back)
+def fiscal_weeks(calendar: DataFrame) -> DataFrame:
+    """Fiscal week of each date of the company's calendar, each date once.
 
-
-def fiscal_weeks(dates: DataFrame, date_col: str = "cal_date") -> DataFrame:
-    """Fiscal week label YYYYWW (year the fiscal year began, padded week) and a sequential week id.
-
-    The week id counts weeks since 1970-01-03 (a Saturday), so it is the same in every
-    run and consecutive weeks differ by one.
+    calendar: cal_date, week_of_year and year_start. fiscal_week is the year in which the fiscal
+    year began with the week's number in two digits; week_id counts weeks without a gap over the years.
     """
-    d = F.col(date_col)
-    this_start = _fiscal_year_start(F.year(d))
-    fy_start = F.when(d >= this_start, this_start).otherwise(_fiscal_year_start(F.year(d) - 1))
-    out = dates.select(d.alias("cal_date")).distinct().withColumn("_fy", fy_start)
-    week_no = (F.floor(F.datediff("cal_date", "_fy") / 7) + 1).cast("int")
-    week_id = F.floor(F.datediff(F.col("cal_date"), F.lit(_dt.date(1970, 1, 3))) / 7).cast("int")
-    return out.select("cal_date", F.concat(F.year("_fy").cast("string"), F.lpad(week_no.cast("string"), 2, "0"))
-                      .alias("fiscal_week"), week_no.alias("week_of_year"), week_id.alias("week_id"),
-                      F.col("_fy").alias("fiscal_year_start"))
-
+    week_id = F.floor(F.datediff("cal_date", F.lit(WEEK_ZERO)) / 7).cast("int")
+    label = F.concat(F.year("year_start").cast("string"), F.lpad(F.col("week_of_year").cast("string"), 2, "0"))
+    return calendar.dropDuplicates(["cal_date"]).select(
+        "cal_date", label.alias("fiscal_week"), "week_of_year", week_id.alias("week_id"),
+        F.col("year_start").alias("fiscal_year_start"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjord.functions.time import week_start
@@ -96,10 +97,9 @@ def trip_incentives(payments: DataFrame, rows: DataFrame, slot: DataFrame) -> Da
 
     An award (trigger) paid to a courier is split equally over the distinct trips it
     names, rounded to cents, the rest going to the first; per trip, each category takes its largest share and the
-    total is the sum over awards. Per-trip totals are split over the trip's rows.
-    Adjustments of the same courier are added per worked week (latest worked week at
-    or before the pay week) and split over that week's rows; `uncategorised` is what
-    the categories do not explain.
+    total is the sum over awards; `uncategorised` is the sum of the awards that fit no category.
+    Per-trip totals are split over the trip's rows. Adjustments of the same courier are added
+    per worked week (latest worked week at or before the pay week) and split over that week's rows.
     """
     awards = ledger(payments, "trip_incentive").filter(F.col("trip_id").isNotNull())
     award_key = F.coalesce(F.col("trigger_id"), F.col("payment_id").cast("string"))
@@ -112,13 +112,15 @@ def trip_incentives(payments: DataFrame, rows: DataFrame, slot: DataFrame) -> Da
     shares = trips.join(per_award, ["courier_id", "_award"]).withColumn(
         "amount", share + F.when(F.col("trip_id") == F.col("_first"), F.col("_amount") - share * F.col("_trips")).otherwise(0))
     name = F.lower(F.coalesce(F.col("promo_name"), F.lit("")))
+    categorised = reduce(Column.__or__, [name.contains(c) for c in INCENTIVE_CATEGORIES])
     per_trip = shares.groupBy("courier_id", "trip_id").agg(
-        F.sum("amount").alias("trip_incentive"),
+        F.sum("amount").alias("incentive_total"),
+        F.sum(F.when(~categorised, F.col("amount"))).alias("uncategorised"),
         *[F.max(F.when(name.contains(c), F.col("amount"))).alias(c) for c in INCENTIVE_CATEGORIES])
     r = rows.filter(F.col("courier_id").isNotNull()).select(*ROW_KEY, "courier_id")
     counts = r.groupBy("trip_id", "courier_id").agg(F.count(F.lit(1)).alias("_n"))
     j = r.join(counts, ["trip_id", "courier_id"]).join(per_trip, ["trip_id", "courier_id"])
-    cats = ["trip_incentive", *INCENTIVE_CATEGORIES]
+    cats = ["incentive_total", *INCENTIVE_CATEGORIES, "uncategorised"]
     trip_part = j.select(*ROW_KEY, "courier_id",
                          *[(F.coalesce(F.col(c), F.lit(0)).cast("double") / F.col("_n")).alias(c) for c in cats])
     adjust = weekly_adjustments(payments, rows, slot)
@@ -127,9 +129,7 @@ def trip_incentives(payments: DataFrame, rows: DataFrame, slot: DataFrame) -> Da
     out = trip_part.join(adj, [trip_part[k].eqNullSafe(adj[f"_a_{k}"]) for k in keys], "full")
     for k in keys:
         out = out.withColumn(k, F.coalesce(F.col(k), F.col(f"_a_{k}"))).drop(f"_a_{k}")
-    out = out.fillna(0.0, subset=cats + ["adjustment"])
-    categorised = sum((F.col(c) for c in INCENTIVE_CATEGORIES), F.lit(0.0))
-    return out.withColumn("uncategorised", F.col("trip_incentive") + F.col("adjustment") - categorised)
+    return out.fillna(0.0, subset=cats + ["adjustment"])
 
 
 def weekly_adjustments(payments: DataFrame, rows: DataFrame, slot: DataFrame) -> DataFrame:
@@ -149,7 +149,8 @@ def order_pay(rows: DataFrame, components: DataFrame, trip_pay: DataFrame, weekl
     of peak pay when reported, else of the ledger bonus. Reported shopping pay goes to
     courier-picked rows, or to all rows of a trip without any. Ledger pay counts every
     courier paid for the trip, so that the rows add up to the ledger. Incentives come from weekly
-    incentives up to `cutoff` (service date) and from per-trip incentives after it.
+    incentives up to `cutoff` (service date) and from per-trip incentives after it; adjustments
+    count on both sides of it.
     """
     picked = F.col("channel").eqNullSafe("courier_picked")
     r = rows.select(*ROW_KEY, "courier_id", picked.alias("_picked"))
@@ -167,7 +168,7 @@ def order_pay(rows: DataFrame, components: DataFrame, trip_pay: DataFrame, weekl
     j = j.join(wk, [j[k].eqNullSafe(F.col(f"_w_{k}")) for k in ROW_KEY]
                + [j["courier_id"].eqNullSafe(F.col("_w_c"))], "left")
     pt = per_trip.select(*[F.col(k).alias(f"_p_{k}") for k in ROW_KEY], F.col("courier_id").alias("_p_c"),
-                         (F.col("trip_incentive") + F.col("adjustment")).alias("_per_trip"))
+                         F.col("incentive_total").alias("_per_trip"), F.col("adjustment").alias("_adjustment"))
     j = j.join(pt, [j[k].eqNullSafe(F.col(f"_p_{k}")) for k in ROW_KEY]
                + [j["courier_id"].eqNullSafe(F.col("_p_c"))], "left")
     shop_share = F.when(F.col("_n_picked") == 0, F.col("_shop").cast("double") / F.col("_n")).when(
@@ -177,7 +178,31 @@ def order_pay(rows: DataFrame, components: DataFrame, trip_pay: DataFrame, weekl
         F.coalesce(F.col("base_pay"), F.lit(0.0)))
     bonus = F.coalesce(F.when(F.col("_peak") != 0, F.col("_peak").cast("double") / F.col("_n")),
                        F.col("bonus_pay"), F.lit(0.0))
-    incentive = F.when(F.col("service_date") <= F.lit(cutoff), F.coalesce("_weekly", F.lit(0.0))).otherwise(
-        F.coalesce("_per_trip", F.lit(0.0)))
+    award = F.when(F.col("service_date") <= F.lit(cutoff), F.col("_weekly")).otherwise(F.col("_per_trip"))
+    incentive = F.coalesce(award, F.lit(0.0)) + F.coalesce("_adjustment", F.lit(0.0))
     return j.select(*ROW_KEY, "courier_id", base.alias("base_pay"), bonus.alias("bonus_pay"),
                     incentive.alias("incentive_pay"), (base + bonus + incentive).alias("total_pay"))
+
+
+def courier_weekly_earnings(trip_pay: DataFrame, tips: DataFrame, weekly: DataFrame, per_trip: DataFrame,
+                            slot: DataFrame, active: DataFrame) -> DataFrame:
+    """What each courier earned per week worked, by kind of pay, and per active hour.
+
+    The first four tables hold shares of pay by delivery row and courier; a share counts in the week of
+    its row's service date, not of its payment. Rows without that date are left out.
+    """
+    kinds = ["trip_pay", "bonus", "tips", "incentives", "adjustments"]
+    shares = [table.select(*ROW_KEY, "courier_id", *[F.col(c).alias(kind) for c, kind in columns.items()])
+              for table, columns in ((trip_pay, {"base_pay": "trip_pay", "bonus_pay": "bonus"}), (tips, {"tip_share": "tips"}),
+                                     (weekly, {"incentive_total": "incentives"}),
+                                     (per_trip, {"incentive_total": "incentives", "adjustment": "adjustments"}))]
+    paid = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), shares)
+    dated = join_on_row_key(paid, slot.select(*ROW_KEY, "service_date").filter("service_date IS NOT NULL"))
+    sums = dated.groupBy("courier_id", week_start("service_date").alias("week_start")).agg(
+        *[F.coalesce(F.sum(kind), F.lit(0.0)).alias(kind) for kind in kinds])
+    hours = active.groupBy("courier_id", week_start("work_date").alias("week_start")).agg(
+        (F.sum("active_min") / 60).alias("active_hours"))
+    total = sum((F.col(kind) for kind in kinds), F.lit(0.0))
+    return (sums.withColumn("total_pay", total).join(hours, ["courier_id", "week_start"], "left")
+            .fillna(0.0, subset=["active_hours"])
+            .withColumn("pay_per_hour", F.when(F.col("active_hours") != 0, F.col("total_pay") / F.col("active_hours"))))

@@ -191,3 +191,45 @@ def store_tenure(rows: DataFrame, slot: DataFrame) -> DataFrame:
     return weeks.select("store_id", "week_start",
                         (F.datediff("week_start", F.min("week_start").over(first)) / 7 + 1).cast("int")
                         .alias("tenure_weeks"))
+
+
+def store_week_report(facts: DataFrame) -> DataFrame:
+    """Weekly store scorecard from the wide delivery fact.
+
+    Volume, own-fleet share, punctuality, mean dwell and cost are over delivered rows (the cost includes what
+    undelivered ones cost); defects and cancellations count all rows. Ratios over nothing are NULL.
+    """
+    delivered = F.col("delivered_ts").isNotNull()
+    deliveries = F.count_if(delivered)
+    judged = F.count_if(delivered & F.col("standard").isin("Y", "N"))
+    cost = F.sum(F.col("base_pay") + F.col("bonus_pay") + F.col("incentive_pay"))
+    causes = {"carrier_cancellations": "carrier", "no_courier_cancellations": "no_courier", "other_cancellations": "not_carrier"}
+    return facts.groupBy("store_id", "fiscal_week").agg(
+        deliveries.alias("deliveries"),
+        F.try_divide(F.count_if(delivered & (F.col("own_fleet") == 1)), deliveries).alias("own_fleet_share"),
+        F.try_divide(F.count_if(delivered & (F.col("standard") == "Y")), judged).alias("on_time_share"),
+        F.count("defect_class").alias("defects"),
+        *[F.count_if(F.col("cause") == cause).alias(name) for name, cause in causes.items()],
+        F.avg(F.when(delivered, F.col("dwell_min"))).cast("double").alias("mean_dwell_min"),
+        F.try_divide(cost, deliveries).alias("cost_per_delivery"))
+
+
+def courier_retention(rows: DataFrame, slot: DataFrame) -> DataFrame:
+    """Own-fleet couriers still delivering each week after their first delivery, by the week they began.
+
+    One row per starting week and week from it to the latest one, also where nobody was active. The weeks are
+    few, so the grid of all of them is made from two small tables.
+    """
+    own = rows.filter((F.col("own_fleet") == 1) & F.col("delivered_ts").isNotNull() & F.col("courier_id").isNotNull())
+    dated = join_on_row_key(own.select(*ROW_KEY, "courier_id"), slot.select(*ROW_KEY, "service_date").filter("service_date IS NOT NULL"))
+    weeks = dated.select("courier_id", week_start("service_date").alias("week")).distinct()
+    first = weeks.groupBy("courier_id").agg(F.min("week").alias("cohort_week"), F.collect_set("week").alias("weeks"))
+    number = (F.datediff("week", "cohort_week") / 7).cast("int")
+    active = first.select("cohort_week", F.explode("weeks").alias("week")).withColumn("week_no", number).groupBy("cohort_week", "week_no").agg(F.count("*").alias("active"))
+    latest = F.max(F.date_add("cohort_week", F.col("week_no") * 7)).over(Window.partitionBy())
+    cohorts = (active.withColumn("_latest", latest).filter("week_no = 0").select(
+        "cohort_week", F.col("active").alias("couriers"),
+        F.explode(F.sequence(F.lit(0), (F.datediff("_latest", "cohort_week") / 7).cast("int"))).alias("week_no")))
+    return cohorts.join(active, ["cohort_week", "week_no"], "left").select(
+        "cohort_week", "week_no", "couriers", F.coalesce("active", F.lit(0)).cast("long").alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("couriers")).alias("retention"))

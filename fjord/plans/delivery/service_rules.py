@@ -1,151 +1,85 @@
 """Rule-driven analyses: on-time delivery under three policies, defect classes, cancellations.
 
-Each rule list is Python data folded into one Column expression, so every row is
-classified inside whole-stage code generation with no UDF.
+Deadlines and the meaning of cancel reasons come from a table of ordered rules. Each rule list is
+folded into one Column expression, so every row is classified inside whole-stage code
+generation with no UDF and no join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fjord.functions.rules import classify, flag
+from fjord.functions.rules import classify, flag, rule_applies
 from fjord.functions.time import add_minutes, minutes_between, to_local
 from fjord.plans.delivery.dimensions import join_headers, with_zone
 from fjord.plans.delivery.events import ROW_KEY
 
-# Distance tiers for partner deliveries: (miles below, minutes after slot start).
-DISTANCE_TIERS = ((3, 30), (7, 45), (15, 60))
-FAR_TIER_MINUTES = 120
-# Express deadline after slot start: staff-picked and courier-picked.
-EXPRESS_MINUTES = {"first_party": 60, "courier_picked": 120}
-# Unscheduled orders: created in these local hours get 120 minutes, else noon.
-BUSINESS_HOURS = (10, 15)
-BUSINESS_MINUTES = 120
-NOON = 12
-# Offers made at this local hour or earlier must be delivered the same day.
-OFFER_CUTOFF_HOUR = 14
-POLICIES = ("exception", "defect", "standard")
+# A courier who waits longer than this at the store was held up by the order.
+LONG_DWELL_MINUTES = 20
+# A trip requested closer than this to the end of its slot leaves a carrier too little time.
+SHORT_LEAD_MINUTES = 60
 
 
 def _local_date(ts: Column) -> Column:
     return F.to_date(to_local(ts, F.col("time_zone")))
 
 
-def _distance_deadline(slot: Column, miles: Column) -> Column:
-    expr = None
-    for below, minutes in DISTANCE_TIERS:
-        cond = miles < below
-        expr = F.when(cond, add_minutes(slot, minutes)) if expr is None else expr.when(cond, add_minutes(slot, minutes))
-    return expr.when(miles >= DISTANCE_TIERS[-1][0], add_minutes(slot, FAR_TIER_MINUTES))
-
+def _met(rule: Row) -> Column:
+    """Whether a delivery met the rule's deadline; exactly on time is on time. NULL without a deadline."""
+    if rule["basis"] == "promise_date":
+        return _local_date(F.col("delivered_ts")) <= F.col("h_promise_date")
+    return F.col("delivered_ts") <= add_minutes(f"h_{rule['basis']}", rule["minutes"])
 
-def delivery_verdicts(rows: DataFrame, headers: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each delivered row's first applicable deadline rule and its Y / N verdict.
 
-    Rules are tried in order; a rule whose comparison is NULL falls through, except
-    rules marked final (campaign, in-home slot length, offer cutoff, business hours),
-    which end the search with their verdict, NULL included.
-    """
-    r = join_headers(rows, headers, ["slot_start", "slot_end", "fulfilment", "promise_date", "placed_ts"])
-    r = with_zone(r, zones)
-    dl, slot_s, slot_e = F.col("delivered_ts"), F.col("h_slot_start"), F.col("h_slot_end")
-    ful, ch = F.col("h_fulfilment"), F.col("channel")
-    d_local = to_local(dl, F.col("time_zone"))
-
-    def by(deadline: Column) -> Column:
-        return F.when(dl <= deadline, "Y").when(dl > deadline, "N")
-
-    def by_date(day: Column) -> Column:
-        return F.when(F.to_date(d_local) <= day, "Y").when(F.to_date(d_local) > day, "N")
-
-    slot_minutes = minutes_between(slot_s, slot_e)
-    in_home = (F.when(slot_minutes == 90, by(slot_e)).when(slot_minutes == 60, by(add_minutes(slot_e, 30))))
-    created_local = to_local(F.coalesce("order_created_ts", "h_placed_ts"), F.col("time_zone"))
-    created_hour = F.hour(created_local)
-    noon_same = F.timestamp_add("HOUR", F.lit(NOON), F.date_trunc("day", created_local))
-    business = (F.when(created_hour.between(*BUSINESS_HOURS),
-                       F.when(dl <= add_minutes(F.coalesce("order_created_ts", "h_placed_ts"), BUSINESS_MINUTES), "Y")
-                       .when(dl.isNotNull(), "N"))
-                .when(created_hour < BUSINESS_HOURS[0], F.when(d_local <= noon_same, "Y").when(dl.isNotNull(), "N"))
-                .when(created_hour > BUSINESS_HOURS[1],
-                      F.when(d_local <= F.timestamp_add("DAY", F.lit(1), noon_same), "Y").when(dl.isNotNull(), "N")))
-    offer_local = to_local(F.col("first_offer_ts"), F.col("time_zone"))
-    offer_day = F.to_date(offer_local)
-    offer = F.when(F.hour(offer_local) <= OFFER_CUTOFF_HOUR, by_date(offer_day)).otherwise(
-        by_date(F.date_add(offer_day, 1)))
-    express_minutes = F.when(ch == "courier_picked", EXPRESS_MINUTES["courier_picked"]).otherwise(
-        EXPRESS_MINUTES["first_party"])
-    # (name, applies, verdict, final)
-    rules = [
-        ("campaign_promise", ful == "campaign", by_date(F.col("h_promise_date")), True),
-        ("return_promise", ful == "return", by_date(F.col("h_promise_date")), False),
-        ("in_home_slot_length", ful == "in_home", in_home, True),
-        ("partner_distance", (ch == "partner") & slot_s.isNotNull(),
-         by(_distance_deadline(slot_s, F.col("_planned_miles"))), False),
-        ("partner_offer_cutoff", (ch == "partner") & slot_s.isNull(), offer, True),
-        ("express_offset", ful == "express", by(F.timestamp_add("MINUTE", express_minutes, slot_s)), False),
-        ("slot_end", slot_e.isNotNull(), by(slot_e), False),
-        ("business_hours", slot_s.isNull(), business, True),
-    ]
-    name_expr, verdict_expr = None, None
-    for name, applies, verdict, final in rules:
-        hit = applies & (verdict.isNotNull() | F.lit(final))
-        name_expr = F.when(hit, name) if name_expr is None else name_expr.when(hit, name)
-        verdict_expr = F.when(hit, verdict) if verdict_expr is None else verdict_expr.when(hit, verdict)
-    return r.select(*ROW_KEY, "channel", "time_zone", "delivered_ts", "h_slot_end", "h_fulfilment",
-                    F.col("h_slot_start").alias("slot_start"), name_expr.alias("deadline_rule"),
-                    verdict_expr.alias("_verdict"))
-
-
-def on_time_delivery(rows: DataFrame, headers: DataFrame, zones: DataFrame) -> DataFrame:
-    """Y, N or NULL per delivery row under the exception, defect and standard policies.
-
-    The policies differ on slotted orders without a promised date that are delivered on a
-    later local day than the slot end: exception gives N, defect gives NULL, standard gives N only for
-    first-party, staff-picked scheduled orders. Undelivered rows are NULL.
-    """
-    v = delivery_verdicts(rows, headers, zones)
-    later_day = F.to_date(to_local(F.col("delivered_ts"), F.col("time_zone"))) > F.to_date(
-        to_local(F.col("h_slot_end"), F.col("time_zone")))
-    later_day = F.coalesce(later_day & ~F.col("deadline_rule").isin("campaign_promise", "return_promise"), F.lit(False))
-    base = F.when(F.col("delivered_ts").isNotNull(), F.col("_verdict"))
-    staff_scheduled = (F.col("channel") == "first_party") & (F.col("h_fulfilment") == "scheduled")
-    return v.select(
-        *ROW_KEY, "deadline_rule",
-        F.when(later_day, "N").otherwise(base).alias("on_time_exception"),
-        F.when(later_day, F.lit(None)).otherwise(base).alias("on_time_defect"),
-        F.when(later_day & staff_scheduled, "N").otherwise(base).alias("on_time_standard"))
+def service_levels(rows: DataFrame, headers: DataFrame, zones: DataFrame, deadlines: list[Row]) -> DataFrame:
+    """Delivery rows with their deadline's rule, on-time verdicts, defect class and the day it is booked on.
 
+    The first deadline rule counts that fits the row and whose basis is known. The policies differ
+    on slotted orders, other than those with a promised date, that are delivered on a later local day
+    than the slot ends: on_time_exception is N, on_time_defect NULL, and on_time_standard N only for
+    scheduled orders of the first-party channel. Undelivered rows are NULL.
 
-# A courier who waits longer than this at the store was held up by the order.
-LONG_DWELL_MINUTES = 20
-# A trip requested closer than this to the end of its slot leaves a carrier too little time.
-SHORT_LEAD_MINUTES = 60
-
-
-def defect_class(rows: DataFrame, headers: DataFrame, zones: DataFrame) -> DataFrame:
-    """Who or what each late or failed delivery row is put down to, and the local day it is booked on.
-
-    1: late, the courier waited long at the store; 2: late, the trip was requested too shortly
-    before the slot's end; 3: late by the own fleet for neither reason; 4: late by a partner for
-    neither reason; 5: never delivered. A row is late if it breaks its deadline (the strictest
-    policy). It is booked on the day of its slot's end, else of its delivery, cancellation or request.
+    defect_class tells who or what a late (by on_time_exception) or failed row is put down to. 1:
+    the courier waited long at the store; 2: the trip was requested too shortly before the slot's
+    end; 3: the own fleet for neither reason; 4: a partner for neither reason; 5: never
+    delivered. It is booked on the day of its slot's end, else of its delivery, cancellation or request.
     """
-    verdict = on_time_delivery(rows, headers, zones).select(
-        *[F.col(k).alias(f"_v_{k}") for k in ROW_KEY], F.col("on_time_exception").alias("_on_time"))
-    r = with_zone(join_headers(rows, headers, ["slot_end"]), zones)
-    r = r.join(verdict, [r[k].eqNullSafe(F.col(f"_v_{k}")) for k in ROW_KEY], "left")
+    r = with_zone(join_headers(rows, headers, ["slot_start", "slot_end", "fulfilment", "promise_date"]), zones)
+    values = {"channel": F.col("channel"), "fulfilment": F.col("h_fulfilment"), "client_id": F.trim("client_id")}
+    fitting = [(rule_applies(rule, values) & F.col(f"h_{rule['basis']}").isNotNull(), rule) for rule in deadlines]
+    r = r.withColumns({
+        "deadline_rule": classify([(fits, rule["rule_no"]) for fits, rule in fitting]).cast("long"),
+        "_promised": classify([(fits, rule["basis"] == "promise_date") for fits, rule in fitting]).cast("boolean"),
+        "_verdict": classify([(fits, F.when(_met(rule), "Y").when(~_met(rule), "N")) for fits, rule in fitting]).cast("string")})
+    later_day = F.coalesce(~F.col("_promised") & (_local_date(F.col("delivered_ts")) > _local_date(F.col("h_slot_end"))),
+                           F.lit(False))
+    staff_scheduled = (F.col("channel") == "first_party") & (F.col("h_fulfilment") == "scheduled")
+    r = r.withColumns({
+        "on_time_exception": F.when(later_day, "N").otherwise(F.col("_verdict")),
+        "on_time_defect": F.when(~later_day, F.col("_verdict")),
+        "on_time_standard": F.when(later_day & staff_scheduled, "N").otherwise(F.col("_verdict"))})
     failed = F.col("delivered_ts").isNull() & F.col("cancelled_ts").isNotNull()
-    klass = classify([
+    defect = F.when(failed | (F.col("on_time_exception") == "N"), classify([
         (failed, F.lit(5)),
         (minutes_between(F.col("at_store_ts"), F.col("handover_ts")) > LONG_DWELL_MINUTES, F.lit(1)),
         (minutes_between(F.col("requested_ts"), F.col("h_slot_end")) < SHORT_LEAD_MINUTES, F.lit(2)),
         (F.col("own_fleet") == 1, F.lit(3)),
-    ], default=F.lit(4))
+    ], default=F.lit(4)))
     day = _local_date(F.coalesce("h_slot_end", "delivered_ts", "cancelled_ts", "requested_ts"))
-    return r.filter(failed | (F.col("_on_time") == "N")).select(
-        *ROW_KEY, klass.cast("int").alias("defect_class"), day.alias("defect_date"))
+    return r.select(*ROW_KEY, "deadline_rule", "on_time_exception", "on_time_defect", "on_time_standard",
+                    defect.cast("int").alias("defect_class"), F.when(defect.isNotNull(), day).alias("defect_date"))
+
+
+def on_time_delivery(rows: DataFrame, headers: DataFrame, zones: DataFrame, deadlines: list[Row]) -> DataFrame:
+    """Y, N or NULL per delivery row under the exception, defect and standard policies, and the rule applied."""
+    return service_levels(rows, headers, zones, deadlines).drop("defect_class", "defect_date")
+
+
+def defect_class(rows: DataFrame, headers: DataFrame, zones: DataFrame, deadlines: list[Row]) -> DataFrame:
+    """Late and failed delivery rows with their defect class and date."""
+    return service_levels(rows, headers, zones, deadlines).filter("defect_class IS NOT NULL").select(
+        *ROW_KEY, "defect_class", "defect_date")
 
 
 # What a stated reason says about the cause (lower-case part of the text).
@@ -185,57 +119,38 @@ def cancellation_root_cause(rows: DataFrame, headers: DataFrame, ship_status: Da
                     F.coalesce(stated, inferred).alias("root_cause"))
 
 
-# Reason text (lower-case substring) to subcategory and class, first match wins.
-REASON_RULES = (
-    ("no courier", "no courier available", "no courier"),
-    ("courier unavailable", "no courier available", "no courier"),
-    ("courier cancelled", "courier cancelled", "carrier-caused"),
-    ("cold chain", "cold chain failure", "carrier-caused"),
-    ("weather", "weather", "not carrier-caused"),
-    ("address", "address not found", "not carrier-caused"),
-    ("not home", "customer not home", "not carrier-caused"),
-    ("customer", "customer cancelled", "not carrier-caused"),
-    ("changed mind", "customer cancelled", "not carrier-caused"),
-    ("out of stock", "out of stock", "not carrier-caused"),
-    ("store", "store issue", "not carrier-caused"),
-    ("payment", "payment failed", "not carrier-caused"),
-    ("duplicate", "duplicate order", "not carrier-caused"),
-)
-OTHER_SUBCATEGORY = ("other", "not carrier-caused")
+# A stated reason that no rule knows.
+OTHER_REASON = ("other", "not_carrier")
 
 
-def classify_reason(text: Column) -> tuple[Column, Column]:
-    t = F.lower(F.trim(text))
-    sub = classify([(t.contains(k), s) for k, s, _ in REASON_RULES],
-                   default=F.when(t.isNotNull(), OTHER_SUBCATEGORY[0]))
-    cls = classify([(t.contains(k), c) for k, _, c in REASON_RULES],
-                   default=F.when(t.isNotNull(), OTHER_SUBCATEGORY[1]))
-    return sub, cls
+def classify_reason(text: Column, channel: Column, reasons: list[Row]) -> tuple[Column, Column]:
+    """Subcategory and cause of a reason text: those of the first rule whose phrase is in it; NULL without a text."""
+    low = F.lower(F.trim(text))
+    fitting = [(rule_applies(rule, {"channel": channel}) & low.contains(rule["phrase"]), rule) for rule in reasons]
+    return tuple(F.when(low != "", F.coalesce(classify([(fits, rule[name]) for fits, rule in fitting]).cast("string"), F.lit(other)))
+                 for name, other in zip(("subcategory", "cause"), OTHER_REASON, strict=True))
 
 
-def cancellation_taxonomy(rows: DataFrame, ship_status: DataFrame) -> DataFrame:
-    """Cancel reason text to subcategory and class, merged over the courier log and order system.
+def cancellation_taxonomy(rows: DataFrame, ship_status: DataFrame, reasons: list[Row]) -> DataFrame:
+    """What the reasons of cancelled rows mean: a subcategory, and carrier, not_carrier or no_courier as its cause.
 
-    Only cancelled rows are classified. The courier log's reason is read first and
-    the order system's second (staff-picked rows read the order system first);
-    indicator flags are ORed over both texts.
+    The courier log's reason is read first and the order system's second (first-party rows read
+    the order system first). The indicators tell what either text says. Without any text,
+    subcategory and cause are NULL.
     """
     st = ship_status.select(F.col("shipment_id").alias("_st_ship"), F.col("status").alias("_ship_status"),
                             F.col("cancel_reason").alias("_oms_reason"))
     r = rows.join(st, rows["shipment_id"] == st["_st_ship"], "left")
     r = r.filter(F.col("cancelled_ts").isNotNull() | (F.col("_ship_status") == "cancelled"))
-    staff = F.col("channel") == "first_party"
-    first = F.when(staff, F.coalesce("_oms_reason", "_cancel_reason")).otherwise(
+    channel = F.col("channel")
+    first = F.when(channel == "first_party", F.coalesce("_oms_reason", "_cancel_reason")).otherwise(
         F.coalesce("_cancel_reason", "_oms_reason"))
-    sub, cls = classify_reason(first)
-    _, cls_log = classify_reason(F.col("_cancel_reason"))
-    _, cls_oms = classify_reason(F.col("_oms_reason"))
-
-    def any_class(name: str) -> Column:
-        return flag((cls_log == name) | (cls_oms == name))
-
-    return r.select(*ROW_KEY, "channel", first.alias("reason_text"), F.coalesce(sub, F.lit("unknown")).alias(
-        "subcategory"), F.coalesce(cls, F.lit("unknown")).alias("category"),
-        any_class("carrier-caused").alias("carrier_caused"),
-        any_class("not carrier-caused").alias("not_carrier_caused"),
-        any_class("no courier").alias("no_courier"))
+    subcategory, cause = classify_reason(first, channel, reasons)
+    causes = [classify_reason(F.col(c), channel, reasons)[1] for c in ("_cancel_reason", "_oms_reason")]
+
+    def either(name: str) -> Column:
+        return flag((causes[0] == name) | (causes[1] == name))
+
+    return r.select(*ROW_KEY, "channel", first.alias("reason_text"), subcategory.alias("subcategory"), cause.alias("cause"),
+                    either("carrier").alias("carrier_caused"), either("not_carrier").alias("not_carrier_caused"),
+                    either("no_courier").alias("no_courier"))

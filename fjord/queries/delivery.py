@@ -10,9 +10,10 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fjord.functions.rules import read_rules
 from fjord.plans.delivery import attributes as attr
 from fjord.plans.delivery import cancellations as canc
 from fjord.plans.delivery import courier_time as ct
@@ -32,12 +33,13 @@ class DeliveryData:
     """Lazily built inputs and intermediate tables of one delivery run."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: _dt.date = AS_OF, full: bool = True,
-                 lookback_days: int = ev.LOOKBACK_DAYS):
+                 lookback_days: int = ev.LOOKBACK_DAYS, ingested_before: _dt.date | None = None):
         self.spark = configure(spark)
         self.root = root
         self.as_of = as_of
         self.full = full
         self.lookback_days = lookback_days
+        self.ingested_before = ingested_before
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -67,20 +69,26 @@ class DeliveryData:
         keep("slot", dim.service_slot(self.rows, self.headers, self.zones, self.ship_status))
         return self
 
+    @cached_property
+    def log(self) -> DataFrame:
+        """The event log, as it was at the start of the day `ingested_before` if that is given."""
+        log = self.table("delivery_events")
+        return log.filter(F.col("ingested_at") < F.lit(self.ingested_before).cast("timestamp")) if self.ingested_before else log
+
     @cached_property
     def raw_events(self) -> DataFrame:
-        e = self.table("delivery_events")
+        e = self.log
         return e if self.full else ev.window_filter(e, self.as_of, self.lookback_days)
 
     @cached_property
     def events(self) -> DataFrame:
         """Normalised events without repeats (for counting consumers)."""
-        return ev.normalize_events(self.table("delivery_events"), self.as_of, self.lookback_days, self.full)
+        return ev.normalize_events(self.log, self.as_of, self.lookback_days, self.full)
 
     @cached_property
     def events_any(self) -> DataFrame:
         """Normalised events with repeats kept (for min / max / existence consumers)."""
-        return ev.normalize_events(self.table("delivery_events"), self.as_of, self.lookback_days, self.full,
+        return ev.normalize_events(self.log, self.as_of, self.lookback_days, self.full,
                                    dedupe=False)
 
     @cached_property
@@ -131,6 +139,14 @@ class DeliveryData:
     def payments(self) -> DataFrame:
         return self.table("payments")
 
+    @cached_property
+    def deadlines(self) -> list[Row]:
+        return read_rules(self.table("delivery_rules"), "deadline")
+
+    @cached_property
+    def reasons(self) -> list[Row]:
+        return read_rules(self.table("delivery_rules"), "reason")
+
     @cached_property
     def spans(self) -> DataFrame:
         return ct.engagement_spans(self.rows)
@@ -234,11 +250,8 @@ def store_service_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fiscal_week_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Fiscal week label and sequential week id for every date the event log spans."""
-    d = DeliveryData(spark, root)
-    bounds = d.raw_events.agg(F.to_date(F.min("ts")).alias("lo"), F.to_date(F.max("ts")).alias("hi"))
-    dates = bounds.select(F.explode(F.sequence("lo", "hi")).alias("cal_date"))
-    return dim.fiscal_weeks(dates)
+    """Fiscal week label and sequential week id of every date in the company's calendar."""
+    return dim.fiscal_weeks(read_table(configure(spark), root, "calendar"))
 
 
 # ---------------------------------------------------------------- service levels
@@ -365,6 +378,15 @@ def order_pay(spark: SparkSession, root: str) -> DataFrame:
                          pay.trip_incentives(d.payments, d.rows, d.slot), d.slot)
 
 
+def courier_weekly_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """Pay of each courier by week worked and kind of pay, and per active hour."""
+    d = DeliveryData(spark, root)
+    return pay.courier_weekly_earnings(
+        pay.allocate_trip_pay(d.payments, d.rows, d.components), pay.allocate_tips(d.payments, d.rows),
+        pay.weekly_incentives(d.payments, d.rows, d.slot), pay.trip_incentives(d.payments, d.rows, d.slot), d.slot,
+        ct.active_minutes(d.sessions, d.spans))
+
+
 # ---------------------------------------------------------------- courier time
 
 def normalize_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -379,6 +401,23 @@ def courier_supply(spark: SparkSession, root: str) -> DataFrame:
     return ct.courier_supply(d.sessions, d.zones, d.store_zone)
 
 
+def courier_supply_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct couriers online per zone and day, and per zone and week."""
+    d = DeliveryData(spark, root)
+    return ct.courier_supply_periods(d.sessions, d.zones, d.store_zone)
+
+
+def market_offer_load(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, offers and acceptances by market and time of day in steps of 15, 30 and 60 minutes."""
+    d = DeliveryData(spark, root)
+    return ct.market_offer_load(d.eligible, d.table("courier_history"), d.stores)
+
+
+def overlapping_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of trips that one own-fleet courier worked at the same time."""
+    return ct.overlapping_trips(DeliveryData(spark, root).rows)
+
+
 def eligible_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Online sessions of five minutes or more with offer counts, without ignored offers."""
     return DeliveryData(spark, root).eligible
@@ -462,6 +501,12 @@ def zone_risk(spark: SparkSession, root: str) -> DataFrame:
     return sc.zone_risk(d.risk, d.averages, d.store_zone)
 
 
+def courier_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of own-fleet couriers still delivering each week after their first delivery, by starting week."""
+    d = DeliveryData(spark, root)
+    return sc.courier_retention(d.rows, d.slot)
+
+
 def store_tenure(spark: SparkSession, root: str) -> DataFrame:
     """Weeks since each store's first delivery week."""
     d = DeliveryData(spark, root)
@@ -473,13 +518,13 @@ def store_tenure(spark: SparkSession, root: str) -> DataFrame:
 def on_time_delivery(spark: SparkSession, root: str) -> DataFrame:
     """On-time verdict per delivery row under the exception, defect and standard policies."""
     d = DeliveryData(spark, root)
-    return rules.on_time_delivery(d.rows, d.headers, d.zones)
+    return rules.on_time_delivery(d.rows, d.headers, d.zones, d.deadlines)
 
 
 def defect_class(spark: SparkSession, root: str) -> DataFrame:
     """Defect class of each late or failed delivery row and the date it is booked on."""
     d = DeliveryData(spark, root)
-    return rules.defect_class(d.rows, d.headers, d.zones)
+    return rules.defect_class(d.rows, d.headers, d.zones, d.deadlines)
 
 
 def cancellation_root_cause(spark: SparkSession, root: str) -> DataFrame:
@@ -489,6 +534,6 @@ def cancellation_root_cause(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancellation_taxonomy(spark: SparkSession, root: str) -> DataFrame:
-    """Cancel reasons mapped to subcategory and carrier-caused / not carrier-caused / no courier."""
+    """Cancel reasons mapped to a subcategory and to carrier, not_carrier or no_courier as the cause."""
     d = DeliveryData(spark, root)
-    return rules.cancellation_taxonomy(d.rows, d.ship_status)
+    return rules.cancellation_taxonomy(d.rows, d.ship_status, d.reasons)

@@ -1,8 +1,9 @@
 """Stored delivery tables: the wide fact, its incremental range replace, backups and extracts.
 
 Tables live under the store folder (`fjord.session.store_root`). The first run of
-a range-replaced table stores the full history; later runs recompute only the
-trailing window from the events of the read window and replace those days.
+a range-replaced table stores the full history; later runs replace only the days of a
+trailing window. Such tables can be read while a run replaces their days, also by
+other processes (`fjord.sources.versions`).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from fjord.functions.time import week_start
 from fjord.plans.delivery import attributes as attr
 from fjord.plans.delivery import cancellations as canc
+from fjord.plans.delivery import courier_time as ct
 from fjord.plans.delivery import dimensions as dim
 from fjord.plans.delivery import events as ev
 from fjord.plans.delivery import pay
@@ -26,7 +28,9 @@ from fjord.plans.delivery.events import ROW_KEY
 from fjord.queries.delivery import AS_OF, DeliveryData
 from fjord.session import configure, store_root
 from fjord.sources import sinks
+from fjord.sources.versions import create_days, read_days, versions, write_days
 
+DAY = "service_date"
 REPLACE_DAYS = 18
 NPS_REPLACE_DAYS = 7
 EXTRACT_DAYS = 14
@@ -39,9 +43,10 @@ SLOT_FACT_COLUMNS = ["order_id", "trip_id", "shipment_id", "service_ts", "servic
 
 def _paths(spark: SparkSession, root: str) -> dict[str, str]:
     base = f"{store_root(spark, root)}/delivery"
-    names = ["fact", "fact_backup", "order_lines", "nps_rollup", "extract_days", "extract_weeks",
-             "extract_returns", "wide_fact", "courier_segments", "store_risk", "zone_risk", "fact_snapshot"]
-    return {n: f"{base}/{n}" for n in names}
+    names = ["order_lines", "extract_days", "extract_weeks", "extract_returns", "courier_segments", "store_risk",
+             "zone_risk", "fact_snapshot"]
+    by_day = ["fact", "fact_backup", "nps_rollup", "wide_fact"]
+    return {n: f"{base}/{n}" for n in names} | {n: f"{base}/days/{n}" for n in by_day}
 
 
 def slot_fact(d: DeliveryData) -> DataFrame:
@@ -52,11 +57,8 @@ def slot_fact(d: DeliveryData) -> DataFrame:
 def _ensure_fact(spark: SparkSession, root: str, as_of: _dt.date) -> str:
     """Store the full-history fact if the table does not exist yet; return its path."""
     path = _paths(spark, root)["fact"]
-    with sinks.TABLES_LOCK:
-        if not sinks.path_exists(spark, path):
-            sinks.create_table_once(slot_fact(DeliveryData(spark, root, as_of=as_of)), path, ["service_date"])
-        sinks.register_table(spark, "delivery_fact", path, comment="Delivery rows with their service slot",
-                             layer="fact")
+    if not versions(spark, path):
+        create_days(slot_fact(DeliveryData(spark, root, as_of=as_of)), path, DAY)
     return path
 
 
@@ -68,21 +70,20 @@ def delivery_fact_range_replace(spark: SparkSession, root: str, as_of: _dt.date
     path = _ensure_fact(spark, root, as_of)
     recent = slot_fact(DeliveryData(spark, root, as_of=as_of, full=False, lookback_days=lookback_days))
     lo = as_of - _dt.timedelta(days=replace_days)
-    replaced = sinks.replace_date_range(spark, recent, "delivery_fact", path, "service_date", lo, as_of)
-    return replaced.select("order_id", "trip_id", "shipment_id", "service_date", "service_hour")
+    write_days(recent, path, DAY, lo, as_of)
+    stored = read_days(spark, path, DAY, recent.schema).filter(F.col(DAY).between(lo, as_of))
+    return stored.select(*ROW_KEY, DAY, "service_hour")
 
 
 def daily_fact_backup(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Copy the newest service day of the stored fact into the backup, replacing that day."""
     configure(spark)
-    paths = _paths(spark, root)
-    sinks.ensure_checkpoint_dir(spark)
-    with sinks.TABLES_LOCK:
-        fact = spark.read.parquet(_ensure_fact(spark, root, as_of))
-        newest = fact.agg(F.max("service_date").alias("_d"))
-        day = fact.join(newest, F.col("service_date") == F.col("_d"), "left_semi").checkpoint(eager=True)
-        sinks.replace_partitions(day, paths["fact_backup"], ["service_date"])
-    return day.select("order_id", "trip_id", "shipment_id", "service_date", "service_hour")
+    backup = _paths(spark, root)["fact_backup"]
+    fact = read_days(spark, _ensure_fact(spark, root, as_of), DAY)
+    newest = fact.agg(F.max(DAY)).first()[0]
+    write_days(fact, backup, DAY, newest, newest)
+    stored = read_days(spark, backup, DAY, fact.schema).filter(F.col(DAY) == newest)
+    return stored.select(*ROW_KEY, DAY, "service_hour")
 
 
 def extract_flags(slot: DataFrame, rows: DataFrame) -> DataFrame:
@@ -131,13 +132,10 @@ def nps_rollup(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataF
     d = DeliveryData(spark, root, as_of=as_of)
     roll = attr.nps_rollup(d.table("survey_answers"), d.rows, d.slot, d.headers)
     path = _paths(spark, root)["nps_rollup"]
-    with sinks.TABLES_LOCK:
-        if not sinks.path_exists(spark, path):
-            sinks.create_table_once(roll, path, ["service_date"])
-            sinks.register_table(spark, "nps_rollup", path)
-        else:
-            lo = as_of - _dt.timedelta(days=NPS_REPLACE_DAYS)
-            sinks.replace_date_range(spark, roll, "nps_rollup", path, "service_date", lo, as_of)
+    if versions(spark, path):
+        write_days(roll, path, DAY, as_of - _dt.timedelta(days=NPS_REPLACE_DAYS), as_of)
+    else:
+        create_days(roll, path, DAY)
     return roll
 
 
@@ -146,7 +144,8 @@ def wide_fact(d: DeliveryData) -> DataFrame:
 
     Every feature table is unique on its join key, so each left join keeps the row
     count. Row-level features are joined on the row key; shipment, order and trip
-    features on those keys.
+    features on those keys. in_service_period tells whether the own fleet served the
+    store at that time.
     """
     base = join_on_row_key(d.rows.drop(*ev.HELPER_COLUMNS), slot_fact(d), "left")
     per_row = [
@@ -154,10 +153,12 @@ def wide_fact(d: DeliveryData) -> DataFrame:
         svc.late_assignment(d.rows, d.headers, d.picks),
         svc.stage_durations(d.rows),
         svc.courier_to_store_distance(d.rows, d.stores),
-        rules.on_time_delivery(d.rows, d.headers, d.zones),
+        rules.service_levels(d.rows, d.headers, d.zones, d.deadlines).withColumnRenamed("on_time_standard", "standard"),
         canc.rolled_orders(d.rows, d.headers).select(*ROW_KEY, "attempt_no", "rolled", "roll_count"),
         canc.dominant_cancel_reason(d.rows, d.events),
         rules.cancellation_root_cause(d.rows, d.headers, d.ship_status),
+        rules.cancellation_taxonomy(d.rows, d.ship_status, d.reasons).select(*ROW_KEY, "subcategory", "cause"),
+        ct.spread_daily_time(d.rows).select(*ROW_KEY, F.col("busy_share").alias("courier_min")),
         pay.order_pay(d.rows, d.components, pay.allocate_trip_pay(d.payments, d.rows, d.components),
                       pay.weekly_incentives(d.payments, d.rows, d.slot),
                       pay.trip_incentives(d.payments, d.rows, d.slot), d.slot).drop("courier_id"),
@@ -181,7 +182,12 @@ def wide_fact(d: DeliveryData) -> DataFrame:
     fact = fact.join(attr.order_flags(d.lines, d.rows), "order_id", "left")
     fact = fact.join(ev.offer_funnel(d.events), ["order_id", "trip_id"], "left")
     fact = fact.join(attr.trip_batching(d.rows, d.headers), "trip_id", "left")
-    return fact
+    weeks = dim.fiscal_weeks(d.table("calendar")).select(F.col("cal_date").alias(DAY), "fiscal_week")
+    fact = fact.join(weeks, DAY, "left")
+    fact = fact.join(dim.store_service_periods(d.slot, d.rows, d.stores), "store_id", "left")
+    served = F.col(DAY).between(F.col("first_service_date"), F.coalesce("last_service_date", F.lit(_dt.date.max)))
+    return fact.withColumn("in_service_period", F.coalesce(served, F.lit(False))).drop(
+        "first_service_date", "last_service_date")
 
 
 def delivery_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -189,6 +195,29 @@ def delivery_facts(spark: SparkSession, root: str) -> DataFrame:
     return wide_fact(DeliveryData(spark, root).materialize())
 
 
+def store_week_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly store scorecard: volume, punctuality, defects, cancellations, dwell and cost per delivery."""
+    return sc.store_week_report(delivery_facts(spark, root))
+
+
+REFRESHED_COLUMNS = [*ROW_KEY, DAY, "courier_id", "at_store_ts", "dispatched_ts", "delivered_ts", "cancelled_ts", "standard",
+                     "final_status", "cause", "defect_class", "base_pay", "bonus_pay", "incentive_pay"]
+
+
+def refresh_delivery_facts(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Keep the stored wide fact: replace its last 18 service days, leave older ones as they were.
+
+    The first run stores the facts as they were known at the start of `as_of`, from the events that had
+    arrived by then. Returns the whole stored table.
+    """
+    path = _paths(configure(spark), root)["wide_fact"]
+    if not versions(spark, path):
+        create_days(wide_fact(DeliveryData(spark, root, as_of, ingested_before=as_of).materialize()), path, DAY)
+    facts = wide_fact(DeliveryData(spark, root, as_of).materialize())
+    write_days(facts, path, DAY, as_of - _dt.timedelta(days=REPLACE_DAYS), as_of)
+    return read_days(spark, path, DAY, facts.schema).select(REFRESHED_COLUMNS)
+
+
 def delivery_evening_refresh(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """The evening run: backup, fact range replace, published snapshot, roll-up, extracts and scorecards.
 
@@ -200,20 +229,18 @@ def delivery_evening_refresh(spark: SparkSession, root: str, as_of: _dt.date = A
     backup = daily_fact_backup(spark, root, as_of)
     report.append(("fact_backup", backup.count()))
     replaced = delivery_fact_range_replace(spark, root, as_of)
-    report.append(("delivery_fact", spark.read.parquet(paths["fact"]).count()))
+    report.append(("delivery_fact", read_days(spark, paths["fact"], DAY).count()))
     report.append(("delivery_fact_replaced_days", replaced.count()))
     report.append(("delivery_fact_snapshot", sinks.snapshot_table(
-        spark, paths["fact"], paths["fact_snapshot"], "delivery_fact_snapshot",
+        spark, read_days(spark, paths["fact"], DAY), paths["fact_snapshot"], "delivery_fact_snapshot",
         "Published copy of the delivery fact after the refresh", ["service_date"])))
     nps_rollup(spark, root, as_of)
-    report.append(("nps_rollup", spark.read.parquet(paths["nps_rollup"]).count()))
+    report.append(("nps_rollup", read_days(spark, paths["nps_rollup"], DAY).count()))
     reporting_extracts(spark, root)
     for name in ("extract_days", "extract_weeks", "extract_returns"):
         report.append((name, spark.read.parquet(paths[name]).count()))
+    report.append(("wide_fact", refresh_delivery_facts(spark, root, as_of).count()))
     d = DeliveryData(spark, root, as_of=as_of).materialize()
-    wide = wide_fact(d)
-    report.append(("wide_fact", sinks.publish_table(spark, wide, "delivery_wide_fact", paths["wide_fact"],
-                                                    "fact", "Wide delivery fact", ["service_date"])))
     tables = {
         "courier_segments": sc.courier_segments(d.roster, d.rolling),
         "store_risk": d.risk,

@@ -1,4 +1,4 @@
-"""Table sinks: publish, replace a date range, back up a day, update in place.
+"""Table sinks: publish, create once, snapshot, update in place.
 
 Tables are Parquet folders registered as external tables in a database of their own
 (DATABASE), so a rerun replaces the data and the catalog entry (comment and layer tag)
@@ -93,17 +93,30 @@ def create_table_once(df: DataFrame, path: str, partition_by: list[str] | None =
         return
     fresh = f"{path}.{uuid.uuid4().hex}"
     overwrite_table(df, fresh, partition_by)
+    if not rename_folder(spark, fresh, path):
+        delete_folder(spark, fresh)
+
+
+def rename_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder in one step; False if something is at `target` already."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    source, target = jvm.org.apache.hadoop.fs.Path(fresh), jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
+    before, after = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = after.getFileSystem(conf)
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
     try:
-        context.rename(fs.makeQualified(source), fs.makeQualified(target), options)
+        context.rename(fs.makeQualified(before), fs.makeQualified(after), options)
     except Exception:
-        fs.delete(source, True)
-        if not path_exists(spark, path):
+        if not path_exists(spark, target):
             raise
+        return False
+    return True
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str, layer: str,
@@ -147,49 +160,10 @@ def logged_drops(spark: SparkSession, store: str, table: str, rule: str) -> int:
     return log.agg(F.sum("dropped_rows")).first()[0] or 0
 
 
-def replace_date_range(spark: SparkSession, df: DataFrame, table: str, path: str, date_col: str,
-                       lo: _dt.date, hi: _dt.date) -> DataFrame:
-    """Replace the partitions `lo <= date_col <= hi` of the table at `path` with `df`'s rows.
-
-    Days of the range with new rows are overwritten (dynamic partition overwrite);
-    stored days of the range without new rows are overwritten with nothing, so they
-    end up empty; days outside the range are not touched. Running it twice with the
-    same input gives the same table. The new rows are checkpointed first, so the
-    write never reads the table it replaces. Returns them; later replaces do not change them.
-    """
-    ensure_checkpoint_dir(spark)
-    new_rows = df.filter(F.col(date_col).between(F.lit(lo), F.lit(hi))).checkpoint(eager=True)
-    with TABLES_LOCK:
-        create_table_once(new_rows, path, [date_col])
-        qualified = register_table(spark, table, path)
-        days = spark.table(qualified).filter(F.col(date_col).between(F.lit(lo), F.lit(hi))).select(date_col)
-        stored_days = {r[0] for r in days.distinct().collect()}
-        new_days = {r[0] for r in new_rows.select(date_col).distinct().collect()}
-        aligned = new_rows.select(*spark.table(qualified).columns)
-        if new_days:
-            replace_partitions(aligned, path, [date_col])
-        view = f"empty_{uuid.uuid4().hex}"
-        aligned.limit(0).drop(date_col).createOrReplaceTempView(view)
-        try:
-            for day in sorted(stored_days - new_days):
-                spark.sql(f"INSERT OVERWRITE TABLE {qualified} PARTITION ({date_col} = DATE'{day.isoformat()}') "
-                          f"SELECT * FROM {view}")
-        finally:
-            spark.catalog.dropTempView(view)
-        refresh_partitions(spark, qualified)
-    return new_rows
-
-
-def snapshot_table(spark: SparkSession, source: str, target: str, name: str, comment: str,
+def snapshot_table(spark: SparkSession, rows: DataFrame, target: str, name: str, comment: str,
                    partition_by: list[str] | None = None) -> int:
-    """Publish a full copy of the table at `source` as table `name` at `target`; return its rows."""
-    return publish_table(spark, spark.read.parquet(source), name, target, "snapshot", comment, partition_by)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in `df` (dynamic partition overwrite)."""
-    (_dealt(df, partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    """Publish a full copy of a table's rows as table `name` at `target`; return their number."""
+    return publish_table(spark, rows, name, target, "snapshot", comment, partition_by)
 
 
 def update_in_place(spark: SparkSession, df: DataFrame, path: str,

@@ -61,6 +61,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "courier_history": _schema(
         ("courier_id", _S), ("market", _S), ("store_id", _L), ("valid_from", _DT), ("valid_to", _DT),
         ("deactivation", _S), ("enrolled_at", _TS)),
+    "calendar": _schema(("cal_date", _DT), ("week_of_year", _I), ("year_start", _DT)),
+    "delivery_rules": _schema(
+        ("rule_no", _L), ("kind", _S), ("channel", _S), ("fulfilment", _S), ("client_id", _S), ("basis", _S),
+        ("minutes", _I), ("phrase", _S), ("subcategory", _S), ("cause", _S)),
     "survey_answers": _schema(
         ("order_id", _S), ("shipment_id", _S), ("form", _S), ("question", _S), ("answer", _S),
         ("answered_on", _DT)),

@@ -38,22 +38,19 @@ def test_per_row_pay_keeps_rows_and_incentives_add_up(spark, sf001):
     awards = (d.payments.filter((F.col("kind") == "trip_incentive") & F.col("trip_id").isNotNull())
               .dropDuplicates(["payment_id"]))
     paid_trips = awards.select("trip_id", "courier_id").distinct()
-    covered = (shares.filter(F.col("trip_incentive") != 0).select("trip_id", "courier_id").distinct()
+    covered = (shares.filter(F.col("incentive_total") != 0).select("trip_id", "courier_id").distinct()
                .join(paid_trips, ["trip_id", "courier_id"], "left_anti"))
     assert covered.count() == 0
 
 
-def test_fiscal_weeks_start_on_the_saturday_before_february(spark):
-    # 1 Feb 2024 is a Thursday, so fiscal 2024 starts on Saturday 27 Jan 2024
-    days = [D(2024, 1, 26), D(2024, 1, 27), D(2024, 2, 2), D(2024, 2, 3), D(2023, 1, 28)]
-    dates = spark.createDataFrame([(d,) for d in days], "cal_date date")
-    out = {r.cal_date: r for r in dim.fiscal_weeks(dates).collect()}
-    assert (out[D(2024, 1, 26)].fiscal_week, out[D(2024, 1, 26)].week_of_year) == ("202352", 52)
-    assert (out[D(2024, 1, 27)].fiscal_week, out[D(2024, 1, 27)].week_of_year) == ("202401", 1)
-    assert out[D(2024, 2, 2)].fiscal_week == "202401"
-    assert out[D(2024, 2, 3)].fiscal_week == "202402"
-    assert out[D(2023, 1, 28)].fiscal_week == "202301"
-    assert out[D(2024, 2, 3)].week_id - out[D(2024, 1, 27)].week_id == 1
+def test_fiscal_weeks_follow_the_calendar(spark):
+    calendar = spark.createDataFrame(
+        [(D(2024, 2, 3), 53, D(2023, 1, 29)), (D(2024, 2, 4), 1, D(2024, 2, 4)), (D(2024, 2, 4), 1, D(2024, 2, 4)),
+         (D(2024, 2, 11), 2, D(2024, 2, 4))], "cal_date date, week_of_year int, year_start date")
+    out = {r.cal_date: r for r in dim.fiscal_weeks(calendar).collect()}
+    assert [out[d].fiscal_week for d in sorted(out)] == ["202353", "202401", "202402"]
+    assert [out[d].week_id - out[D(2024, 2, 3)].week_id for d in sorted(out)] == [0, 1, 2]
+    assert dim.fiscal_weeks(calendar).count() == 3
 
 
 def test_overnight_own_fleet_trip_gets_a_fixed_length(spark):
@@ -135,7 +132,7 @@ def test_trip_award_is_split_over_trips_then_rows(spark):
                                      .replace("amount:decimal(18,2)", "amount:int")
                                      .replace("struct<", "").rstrip(">").replace(":", " "))
     payments = payments.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
-    got = {r.order_id: (r.trip_incentive, r.peak, r.rain) for r in pay.trip_incentives(payments, rows, slot).collect()}
+    got = {r.order_id: (r.incentive_total, r.peak, r.rain) for r in pay.trip_incentives(payments, rows, slot).collect()}
     # award g1 (30 over three trips) gives 10 per trip; g2 (5) goes to trip t1 alone
     assert got == {"o1": (7.5, 5.0, 2.5), "o2": (7.5, 5.0, 2.5), "o3": (10.0, 10.0, 0.0), "o4": (10.0, 10.0, 0.0)}
 
@@ -169,7 +166,51 @@ def test_order_pay_gives_shopping_pay_to_picked_rows_and_adds_up(spark):
          (("c1", 5.0), ("c2", 2.0))],
         "order_id string, trip_id string, shipment_id string, courier_id string, base_pay double, bonus_pay double")
     none = rows.limit(0).select("order_id", "trip_id", "shipment_id", "courier_id", F.lit(0.0).alias("incentive_total"),
-                                F.lit(0.0).alias("trip_incentive"), F.lit(0.0).alias("adjustment"))
+                                F.lit(0.0).alias("adjustment"))
     slot = rows.select("order_id", "trip_id", "shipment_id", F.lit(D(2024, 1, 1)).alias("service_date"))
     got = {r.order_id: r.total_pay for r in pay.order_pay(rows, reported, ledger, none, none, slot).collect()}
     assert got == {"o1": 7, "o2": 3, "o3": 7, "o4": 7}
+
+
+def test_adjustments_count_on_both_sides_of_the_cutoff(spark):
+    days = [pay.INCENTIVE_CUTOFF, pay.INCENTIVE_CUTOFF + dt.timedelta(days=1)]
+    rows = spark.createDataFrame([(f"o{i}", f"t{i}", "s", "c", "partner") for i in range(2)],
+                                 "order_id string, trip_id string, shipment_id string, courier_id string, channel string")
+    slot = spark.createDataFrame([(f"o{i}", f"t{i}", "s", day) for i, day in enumerate(days)],
+                                 "order_id string, trip_id string, shipment_id string, service_date date")
+    keys = rows.drop("channel")
+    parts = {c: F.lit(None).cast("double").alias(c) for c in ("base", "distance", "wait", "shop", "heavy", "toll", "adjustment", "peak")}
+    got = {r.order_id: r.incentive_pay for r in pay.order_pay(
+        rows, rows.limit(0).select("trip_id", *parts.values()),
+        keys.limit(0).select("*", F.lit(0.0).alias("base_pay"), F.lit(0.0).alias("bonus_pay")),
+        keys.withColumn("incentive_total", F.lit(5.0)),
+        keys.withColumns({"incentive_total": F.lit(7.0), "adjustment": F.lit(-2.0)}), slot).collect()}
+    assert got == {"o0": 3.0, "o1": 5.0}
+
+
+def test_only_awards_without_a_category_are_uncategorised(spark):
+    rows = spark.createDataFrame([("o", "t", "s", "c")], "order_id string, trip_id string, shipment_id string, courier_id string")
+    slot = rows.select("order_id", "trip_id", "shipment_id", F.lit(D(2024, 4, 2)).alias("service_date"))
+    payments = spark.createDataFrame(
+        [(1, "trip_incentive", 4.0, "Peak weekend challenge"), (2, "trip_incentive", 3.0, "Welcome"), (3, "adjustment", -1.0, None)],
+        "payment_id long, kind string, amount double, promo_name string").select(
+        "*", F.lit("c").alias("courier_id"), F.lit("t").alias("trip_id"), F.lit(None).cast("string").alias("trigger_id"),
+        F.lit(D(2024, 4, 3)).alias("paid_on"))
+    got = pay.trip_incentives(payments, rows, slot).first()
+    assert (got.incentive_total, got.peak, got.weekend, got.uncategorised, got.adjustment) == (7, 4, 4, 3, -1)
+
+
+def test_weekly_earnings_by_kind_of_pay(spark):
+    keys = spark.createDataFrame([("o1", "t1", "s", "c"), ("o2", "t2", None, "c"), ("o3", "t3", "s", "d")],
+                                 "order_id string, trip_id string, shipment_id string, courier_id string")
+    slot = spark.createDataFrame([("o1", "t1", "s", D(2024, 1, 6)), ("o2", "t2", None, D(2024, 1, 7)), ("o3", "t3", "s", None)],
+                                 "order_id string, trip_id string, shipment_id string, service_date date")
+    active = spark.createDataFrame([("c", D(2024, 1, 7), 30.0), ("c", D(2024, 1, 13), 90.0)],
+                                   "courier_id string, work_date date, active_min double")
+    got = {r.week_start: r for r in pay.courier_weekly_earnings(
+        keys.withColumns({"base_pay": F.lit(10.0), "bonus_pay": F.lit(1.0)}), keys.withColumn("tip_share", F.lit(2.0)),
+        keys.limit(0).withColumn("incentive_total", F.lit(0.0)),
+        keys.filter("order_id = 'o2'").withColumns({"incentive_total": F.lit(4.0), "adjustment": F.lit(-1.0)}), slot, active).collect()}
+    assert set(got) == {D(2023, 12, 31), D(2024, 1, 7)}
+    assert tuple(got[D(2024, 1, 7)])[2:] == (10, 1, 2, 4, -1, 16, 2, 8)
+    assert tuple(got[D(2023, 12, 31)])[2:] == (10, 1, 2, 0, 0, 13, 0, None)

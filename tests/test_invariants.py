@@ -12,26 +12,12 @@ from pyspark.sql import functions as F
 
 from fjord.plans.delivery import events as ev
 from fjord.queries import delivery, incremental, streams, subscriber
-from fjord.sources import sinks
 from fjord.sources.tables import read_table
 from fjord.streaming import fraud
 
 D = dt.date
 
 
-def test_range_replace_keeps_outside_days_and_empties_stale_days(spark, scratch):
-    path = f"{scratch}/facts_{uuid.uuid4().hex}"
-    table = f"facts_{uuid.uuid4().hex[:8]}"
-    first = spark.createDataFrame([("a", D(2024, 5, 1)), ("b", D(2024, 5, 10)), ("c", D(2024, 5, 12))],
-                                  "k string, service_date date")
-    sinks.replace_date_range(spark, first, table, path, "service_date", D(2024, 4, 1), D(2024, 5, 19))
-    second = spark.createDataFrame([("b2", D(2024, 5, 10)), ("z", D(2024, 4, 1))], "k string, service_date date")
-    for _ in range(2):
-        sinks.replace_date_range(spark, second, table, path, "service_date", D(2024, 5, 5), D(2024, 5, 19))
-        got = sorted((r.k, r.service_date) for r in spark.read.parquet(path).collect())
-        assert got == [("a", D(2024, 5, 1)), ("b2", D(2024, 5, 10))]
-
-
 def test_allocated_trip_pay_adds_up(spark, sf001):
     d = delivery.DeliveryData(spark, sf001)
     shares = delivery.allocate_trip_pay(spark, sf001)
