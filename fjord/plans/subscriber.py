@@ -338,3 +338,54 @@ def above_average_buyers(billing: DataFrame) -> DataFrame:
     mean = per.agg(F.avg("purchase_count").alias("_m"))
     return (per.crossJoin(F.broadcast(mean)).filter(F.col("purchase_count") > F.col("_m"))
             .select("customer_id", "purchase_count", "avg_purchase_amount"))
+
+
+def overdue_balances(billing: DataFrame, as_of: _dt.date = _dt.date(2024, 5, 19)) -> DataFrame:
+    """What each customer owes past the due date, by age of the debt.
+
+    A bill counts if it was billed by `as_of`, due before it and not paid by then. Bills without a customer
+    form one row.
+    """
+    day = F.lit(as_of)
+    unpaid = F.col("payment_date").isNull() | (F.col("payment_date") > day)
+    overdue = billing.filter((F.col("billing_date") <= day) & (F.col("due_date") < day) & unpaid)
+    age, amount = F.datediff(day, "due_date"), F.coalesce("bill_amount", F.lit(0.0))
+    ages = {"owed_30": age <= 30, "owed_60": age.between(31, 60), "owed_90": age.between(61, 90), "owed_older": age > 90}
+    sums = overdue.groupBy("customer_id").agg(
+        F.count("*").alias("bills"), *[F.sum(F.when(inside, amount).otherwise(0.0)).alias(name) for name, inside in ages.items()],
+        F.min("due_date").alias("oldest_due"))
+    return sums.select("customer_id", "bills", *ages, sum((F.col(name) for name in ages), F.lit(0.0)).alias("owed"), "oldest_due")
+
+
+def _tier_name(text: Column) -> Column:
+    return F.replace(F.lower(F.trim(text)), F.lit(" "), F.lit("_"))
+
+
+def unprotected_call_receivers(metrics: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
+    """Customers whose phone received suspected fraud calls and none of whose rows has a plan with fraud prevention.
+
+    One row per customer and phone; calls and user_reported are summed over all reasons.
+    """
+    received = metrics.groupBy(F.col("receiver_number").alias("customer_phone")).agg(
+        F.sum("count_of_suspected_reasons").alias("calls"), F.sum("times_user_reported").alias("user_reported"))
+    safe = plans.filter("fraud_prevention").select(_tier_name(F.col("tier")).alias("_tier")).distinct()
+    protected = customers.join(safe, _tier_name(F.col("value_segment")) == F.col("_tier"), "left_semi").select("customer_id")
+    return (customers.select("customer_id", "customer_phone").distinct().join(protected, "customer_id", "left_anti")
+            .join(received, "customer_phone").select("customer_id", "customer_phone", "calls", "user_reported"))
+
+
+def segment_complaint_report(records: DataFrame, customers: DataFrame) -> DataFrame:
+    """Complaints and top-ups per customer value segment.
+
+    records: table_name (complaints or topups), customer_id, amount and the other exported fields; equal ones of
+    a kind count once. Records of unknown customers count in the row without a segment. They are summed by
+    customer before the join, so that many records without one stay together in a single row.
+    """
+    complaint = F.col("table_name") == "complaints"
+    sums = records.filter(F.col("table_name").isin("complaints", "topups")).dropDuplicates().groupBy("customer_id").agg(
+        F.count_if(complaint).alias("complaints"), F.sum(F.when(~complaint, F.col("amount"))).alias("topup_amount"))
+    known = customers.groupBy("customer_id").agg(F.max("value_segment").alias("value_segment"), F.lit(1).alias("_known"))
+    return known.join(sums, "customer_id", "full").groupBy("value_segment").agg(
+        F.count("_known").alias("customers"), F.coalesce(F.sum("complaints"), F.lit(0)).alias("complaints"),
+        F.count_if(F.col("_known").isNotNull() & (F.col("complaints") > 0)).alias("complainers"),
+        F.coalesce(F.sum("topup_amount"), F.lit(0)).cast("decimal(18,2)").alias("topup_amount"))

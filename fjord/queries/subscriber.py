@@ -7,6 +7,7 @@ the store folder (see `fjord.session.store_root`) and return the stored rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fjord.functions.clean import normalize_columns
 from fjord.plans import subscriber as sub
@@ -105,13 +106,37 @@ def clean_plans(spark: SparkSession, root: str) -> DataFrame:
     return sub.clean_plans(read_table(spark, root, "plans"))
 
 
-def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Records of all archived CSV exports, stored as a raw table partitioned by the exported table."""
-    configure(spark)
-    records = files.ingest_archives(read_table(spark, root, "archives"), EXPORTED_RECORD)
+def _stored_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Unpack all archived CSV exports into a raw table partitioned by the exported table."""
+    records = files.ingest_archives(read_table(configure(spark), root, "archives"), EXPORTED_RECORD)
     path = f"{store_root(spark, root)}/raw/exported_records"
     sinks.publish_table(spark, records, "exported_records", path, "raw", "Records of archived CSV exports", ["table_name"])
-    return spark.read.parquet(path).select(*records.columns)
+    return spark.read.schema(records.schema).parquet(path).select(*records.columns)
+
+
+def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Records of all archived CSV exports, stored as a raw table; an archive that cannot be read is a row with its error."""
+    return _stored_exports(spark, root)
+
+
+def segment_complaint_report(spark: SparkSession, root: str) -> DataFrame:
+    """Complaints and top-ups per customer value segment, from the archived exports.
+
+    Stores each kind of record, and the archives that could not be read, as raw tables.
+    """
+    stored, folder = _stored_exports(spark, root), f"{store_root(spark, root)}/raw"
+    fields = stored.select("table_name", *EXPORTED_RECORD.fieldNames()).filter(stored["error"].isNull())
+    for kind in ("complaints", "topups"):
+        sinks.publish_table(spark, fields.filter(F.col("table_name") == kind).drop("table_name"), kind, f"{folder}/{kind}", "raw",
+                            f"Archived records of kind {kind}")
+    sinks.publish_table(spark, stored.filter("error IS NOT NULL").select("archive", "member", "error"), "unreadable_archives",
+                        f"{folder}/unreadable_archives", "raw", "Archives, or files in them, that could not be read")
+    return sub.segment_complaint_report(fields, _cleaned(spark, root, "customer_information"))
+
+
+def overdue_balances(spark: SparkSession, root: str) -> DataFrame:
+    """What each customer owes past the due date, by age of the debt."""
+    return sub.overdue_balances(_cleaned(spark, root, "billing"))
 
 
 def customer_facts(spark: SparkSession, root: str) -> DataFrame:

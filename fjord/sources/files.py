@@ -6,6 +6,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from itertools import islice
 
@@ -56,6 +57,8 @@ def ingest_folder(spark: SparkSession, root: str, out: str, pattern: str = "*.cs
 
 # Records passed on at a time, so that memory does not grow with a member's size.
 CHUNK_RECORDS = 20_000
+# What damaged, encrypted or wrongly encoded archives raise.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, csv.Error, UnicodeDecodeError, EOFError, RuntimeError)
 
 
 def _members(content: bytes) -> Iterator[tuple[str, list[str], Iterator[list[str]]]]:
@@ -76,26 +79,32 @@ def ingest_archives(archives: DataFrame, schema: T.StructType) -> DataFrame:
     are matched with `schema` by their normalised names; a column that a member lacks, an empty
     field and a value that does not fit its type are NULL. Quoted commas, quotes and line
     breaks are kept. Returns archive, member, table_name (the member's file name up to the
-    first dot) and the schema's columns. An archive without content has no records.
+    first dot), error and the schema's columns. An archive without content has no records. One
+    that cannot be read, wholly or from some record on, adds a row that holds only its path and the error.
     """
     names = schema.fieldNames()
-    text = pa.schema([(name, pa.string()) for name in ["archive", "member", *names]])
+    text = pa.schema([(name, pa.string()) for name in ["archive", "member", "error", *names]])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1), strict=True):
                 if not content.is_valid:
                     continue
-                for member, header, records in _members(content.as_py()):
-                    places = [header.index(name) if name in header else None for name in names]
-                    while chunk := list(islice(records, CHUNK_RECORDS)):
-                        columns = [[r[at] or None if at is not None and at < len(r) else None for r in chunk if r]
-                                   for at in places]
-                        n = sum(map(bool, chunk))  # a blank line is no record
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(c, pa.string()) for c in ([path.as_py()] * n, [member] * n, *columns)], schema=text)
+                try:
+                    yield from unpack_one(path.as_py(), content.as_py())
+                except UNREADABLE as error:
+                    yield pa.RecordBatch.from_pylist([{"archive": path.as_py(), "error": f"{type(error).__name__}: {error}"}], text)
+
+    def unpack_one(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        for member, header, records in _members(content):
+            places = [header.index(name) if name in header else None for name in names]
+            while chunk := list(islice(records, CHUNK_RECORDS)):
+                columns = [[r[at] or None if at is not None and at < len(r) else None for r in chunk if r] for at in places]
+                n = sum(map(bool, chunk))  # a blank line is no record
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, pa.string()) for c in ([path] * n, [member] * n, [None] * n, *columns)], schema=text)
 
     fields = ", ".join(f"`{name}` string" for name in text.names)
     return archives.select("path", "content").mapInArrow(unpack, fields).select(
-        "archive", "member", table_name_of(F.col("member")).alias("table_name"),
+        "archive", "member", table_name_of(F.col("member")).alias("table_name"), "error",
         *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjord.functions.clean import normalize_columns
+from fjord.sources.changes import add_changes
 from fjord.sources.tables import SCHEMAS
 
 TIME_COLUMNS = ("start_time", "end_time", "event_timestamp", "eventprocessedutctime", "eventenqueuedutctime")
@@ -71,16 +72,18 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, name: str, av
     return query
 
 
-def replace_each_batch(stream: DataFrame, path: str, checkpoint: str, name: str, available_now: bool = True):
-    """Keep a table equal to the stream's complete result, rewritten after each micro-batch."""
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def merge_each_batch(stream: DataFrame, path: str, checkpoint: str, name: str, keys: list[str], available_now: bool = True):
+    """Keep a table equal to an aggregated stream's result; each micro-batch stores only the groups that it changed.
 
-    writer = (stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .queryName(name).foreachBatch(write))
+    The table is read with `fjord.sources.changes.read_latest`. A batch that is run again after a
+    stop is stored once.
+    """
+    def store(batch: DataFrame, number: int) -> None:
+        add_changes(batch, path, keys, number)
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).queryName(name).foreachBatch(store)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
-

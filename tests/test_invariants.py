@@ -88,8 +88,8 @@ def test_stream_restart_gives_the_batch_answer(spark, sf001, scratch):
     table = pq.read_table(os.path.join(sf001, "fraud_calls.parquet"))
     chunk = (table.num_rows + 3) // 4
     parts = [table.slice(i * chunk, chunk) for i in range(4)]
-    loc = {n: f"{scratch}/{uuid.uuid4().hex}/{n}" for n in ("fraud_raw", "fraud_clean", "fraud_raw_checkpoint",
-                                                             "fraud_clean_checkpoint")}
+    loc = {n: f"{scratch}/{uuid.uuid4().hex}/{n}" for n in (
+        "fraud_raw", "fraud_clean", "fraud_rejected", "fraud_raw_checkpoint", "fraud_clean_checkpoint", "fraud_rejected_checkpoint")}
     loc["store"] = f"{scratch}/store_{uuid.uuid4().hex}"
     for i in range(2):
         pq.write_table(parts[i], f"{landing}/fraud_calls_{i}.parquet")
