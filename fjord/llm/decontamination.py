@@ -3,6 +3,7 @@
 A window as long as the item slides over each document. The SimHash of its shingles is looked
 up among the items' fingerprints: these are indexed by blocks of bits in such a way that all
 within a given Hamming distance are found. The exact similarity of the shingles decides.
+Items too short for a shingle are found where their words stand in a row.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fjord.llm.words import slices, split_words
+from fjord.llm.words import Words, slices, split_words
 
 WIDTH = 5
 SIMILARITY = 0.8
@@ -79,10 +80,14 @@ class Searcher:
         found = split_words(pa.array(texts, pa.string()))
         shingles, first = found.shingles(WIDTH)
         self.items = [shingles[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-        sizes = np.diff(first)
-        self.by_size = {int(n): np.flatnonzero(sizes == n) for n in np.unique(sizes)}
+        long = found.counts >= WIDTH
+        sizes = np.where(long, np.diff(first), 0)
+        self.by_size = {int(n): np.flatnonzero(sizes == n) for n in np.unique(sizes[long])}
+        self.short = {int(n): self._by_hash(found.shingles(int(n))[0], found.shingles(int(n))[1], np.flatnonzero(found.counts == n))
+                      for n in np.unique(found.counts[~long]) if n}
         # Which sizes of items have a shingle, in the order of the shingles.
-        known = np.unique(np.array([*zip(shingles.tolist(), np.repeat(sizes, sizes).tolist(), strict=True)],
+        of_long = np.repeat(long, np.diff(first))
+        known = np.unique(np.array([*zip(shingles[of_long].tolist(), np.repeat(sizes, sizes).tolist(), strict=True)],
                                    dtype=[("shingle", np.uint64), ("size", np.int64)]))
         self.known, self.sizes = known["shingle"], known["size"]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
@@ -90,6 +95,25 @@ class Searcher:
         self.indexes = {n: Index(simhash(np.stack([_bits(self.items[i]).sum(axis=0) for i in own])))
                         for n, own in self.by_size.items()}
 
+    @staticmethod
+    def _by_hash(hashes: np.ndarray, first: np.ndarray, items: np.ndarray) -> dict[int, list[int]]:
+        found: dict[int, list[int]] = {}
+        for item in items.tolist():
+            found.setdefault(int(hashes[first[item]]), []).append(item)
+        return found
+
+    def search_short(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Items of fewer than WIDTH words: text, item, its first word there and its number of words."""
+        for width, items in self.short.items():
+            hashes, first = words.shingles(width)
+            at = np.flatnonzero(np.isin(hashes, np.fromiter(items, np.uint64, len(items))))
+            texts, seen = np.searchsorted(first, at, "right") - 1, set()
+            for text, place in zip(texts.tolist(), at.tolist(), strict=True):
+                for item in items[int(hashes[place])]:
+                    if (text, item) not in seen:
+                        seen.add((text, item))
+                        yield text, item, place - int(first[text]), width
+
     def search(self, shingles: np.ndarray) -> dict[int, tuple[float, int]]:
         """The best window of one text for each item in it: similarity and first word.
 
@@ -132,11 +156,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Benchmark items in documents: id, item id, similarity, first_word and n_words of the best window.
 
     An item is found where a window of its length has a weighted Jaccard similarity of 0.8 or
-    more over five-word shingles. Items of fewer than five words are too short to tell from
-    ordinary text and are not looked for; null texts contain nothing. Repeated documents and
-    items give a row each. The benchmark may be of any size: it is searched in blocks.
+    more over five-word shingles; one of fewer than five words, where exactly its words follow each
+    other. Items without words and null texts are found nowhere. Repeated documents and items give
+    a row each. The benchmark may be of any size: it is searched in blocks.
     """
-    items = benchmark.select(F.col(item_col), F.col(text_col)).filter(F.size(F.split(F.trim(text_col), r"\s+")) >= WIDTH)
+    items = benchmark.select(item_col, text_col)
     blocks = max(1, math.ceil(items.count() / ITEMS))
     item_type = benchmark.schema[item_col].dataType
     schema = T.StructType([
@@ -158,10 +182,12 @@ def _finder(rows: pa.Table, names: list[str]):
         searcher = Searcher(texts) if texts else None
         for batch in batches if searcher else ():
             for i, j in slices(batch.column(1)):
-                shingles, first = split_words(batch.column(1).slice(i, j - i)).shingles(WIDTH)
+                words = split_words(batch.column(1).slice(i, j - i))
+                shingles, first = words.shingles(WIDTH)
                 found = [(i + k, item, score, start, len(searcher.items[item]) + WIDTH - 1)
                          for k, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True))
                          for item, (score, start) in sorted(searcher.search(shingles[a:b]).items())]
+                found += [(i + k, item, 1.0, start, width) for k, item, start, width in searcher.search_short(words)]
                 docs, items, scores, starts, lengths = zip(*found, strict=True) if found else ((),) * 5
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(docs, pa.int64())), ids.take(pa.array(items, pa.int64())),

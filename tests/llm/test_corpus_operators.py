@@ -189,7 +189,7 @@ def test_leaks_are_found_whole_and_changed(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("item_id", F.lit("x"))
     found = decontamination.find_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     pairs = {(r["doc_id"], r["item_id"]): r for r in found}
-    assert set(pairs) == {*((i, i) for i in range(5)), (10, 4), (16, 2), (16, 3), (None, 1)}
+    assert set(pairs) == {*((i, i) for i in range(5)), (10, 4), (15, 7), (16, 2), (16, 3), (None, 1)}
     assert pairs[1, 1]["first_word"] == 30
     assert pairs[1, 1]["similarity"] == 1
     assert decontamination.find_items(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
