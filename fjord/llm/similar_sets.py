@@ -32,9 +32,9 @@ from fjord.llm.words import mix, slices, split_words
 FRAGMENTS = 4
 # Comparisons with a single partner before those within families.
 STAR_ROUNDS = 2
-# Shares of the keys that are matched one after the other, so that the disk holds the
-# shuffles of one share at a time.
-KEY_SHARES = 4
+# Shares in which keys and differences are matched one after the other, so that the disk
+# holds the shuffles of one share at a time.
+SHARES = 4
 
 # Takes the sorted shingle hashes of several sets and where each set begins; returns keys
 # and the number of the set that each key belongs to, ordered by set.
@@ -87,9 +87,9 @@ def _sets(docs: DataFrame, width: int, set_keys: KeyFunction) -> DataFrame:
 def _members(listed: DataFrame, scratch: Scratch) -> DataFrame:
     """Sets under the keys that several sets share: key, set_hash, n_shingles."""
     shares = []
-    for turn in range(KEY_SHARES):
+    for turn in range(SHARES):
         own = (listed.select("set_hash", "n_shingles", F.explode("keys").alias("key"))
-               .filter(F.pmod("key", F.lit(KEY_SHARES)) == turn))
+               .filter(F.pmod("key", F.lit(SHARES)) == turn))
         shared = (own.groupBy("key").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
                   .filter("low < high").select("key"))
         shares.append(scratch.table(own.join(shared, "key").distinct(), f"members{turn}"))
@@ -117,14 +117,17 @@ def _parts(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(cut, "set_hash long, fragment int, items array<long>")
 
 
-def _similar(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b, sizes) that are similar enough."""
-    left = parts.select(F.col("set_hash").alias("a"), "fragment", F.col("items").alias("items_a"))
-    right = parts.select(F.col("set_hash").alias("b"), "fragment", F.col("items").alias("items_b"))
-    overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
-        "a", "b", "sizes", F.size(F.array_intersect("items_a", "items_b")).alias("common"))
-    return (overlaps.groupBy("a", "b", "sizes").agg(F.sum("common").alias("common"))
-            .filter(F.expr(f"100 * common >= {percent} * (sizes - common)")).select("a", "b"))
+def _similar(pairs: DataFrame, parts: DataFrame, percent: int, scratch: Scratch, name: str) -> DataFrame:
+    """Those of the pairs (a, b, sizes) that are similar enough, written as table `name`."""
+    overlaps = []
+    for fragment in range(FRAGMENTS):
+        own = parts.filter(F.col("fragment") == fragment)
+        left = own.select(F.col("set_hash").alias("a"), F.col("items").alias("items_a"))
+        right = own.select(F.col("set_hash").alias("b"), F.col("items").alias("items_b"))
+        overlaps.append(scratch.table(pairs.join(left, "a").join(right, "b").select(
+            "a", "b", "sizes", F.size(F.array_intersect("items_a", "items_b")).alias("common")), f"{name}-{fragment}"))
+    counted = reduce(DataFrame.unionByName, overlaps).groupBy("a", "b", "sizes").agg(F.sum("common").alias("common"))
+    return scratch.table(counted.filter(F.expr(f"100 * common >= {percent} * (sizes - common)")).select("a", "b"), name)
 
 
 def _partners(rows: DataFrame, tested: DataFrame | None, percent: int) -> DataFrame:
@@ -158,22 +161,26 @@ def _differences(rows: DataFrame, parts: DataFrame, scratch: Scratch) -> DataFra
 
     A family is what common keys connect; its core are the shingles in more than half of
     its sets, so the core is at most twice as large as their mean. Returns family, set_hash,
-    n_shingles, component, fragment and differences.
+    n_shingles, component and differences, a row for each set and fragment.
     """
     low = rows.groupBy("key").agg(F.min("set_hash").alias("a"))
     near = components(rows.join(low, "key").select("a", F.col("set_hash").alias("b")), scratch, "families")
     sets = rows.select("set_hash", "n_shingles", "component").distinct()
     sets = scratch.table(sets.join(near, sets["set_hash"] == near["node"], "left")
                          .select(sets["*"], F.coalesce(near["component"], "set_hash").alias("family")), "family")
-    own = sets.join(parts, "set_hash")
     half = sets.groupBy("family").agg((F.count("*") / 2).alias("half"))
-    core = (own.select("family", "fragment", F.explode("items").alias("item"))
-            .groupBy("family", "fragment", "item").count().join(half, "family").filter("count > half")
-            .groupBy("family", "fragment").agg(F.collect_list("item").alias("core")))
     core_items = F.coalesce("core", F.array().cast("array<long>"))
-    return own.join(core, ["family", "fragment"], "left").select(
-        "family", "set_hash", "n_shingles", "component", "fragment",
-        F.concat(F.array_except("items", core_items), F.array_except(core_items, "items")).alias("differences"))
+    found = []
+    for fragment in range(FRAGMENTS):
+        own = sets.join(parts.filter(F.col("fragment") == fragment), "set_hash")
+        core = scratch.table(own.select("family", F.explode("items").alias("item")).groupBy("family", "item").count()
+                             .join(half, "family").filter("count > half")
+                             .groupBy("family").agg(F.collect_list("item").alias("core")), f"core{fragment}")
+        found.append(scratch.table(own.join(core, "family", "left").select(
+            "family", "set_hash", "n_shingles", "component",
+            F.concat(F.array_except("items", core_items), F.array_except(core_items, "items")).alias("differences")),
+            f"differences{fragment}"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _within_families(differences: DataFrame, scratch: Scratch, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -195,8 +202,12 @@ def _within_families(differences: DataFrame, scratch: Scratch, percent: int) ->
     linked = sets.filter("close").select(F.col("least.set_hash").alias("a"), F.col("set_hash").alias("b"))
 
     items = differences.select("family", "set_hash", F.explode("differences").alias("item"))
-    common = items.groupBy("family", "item").count().filter("count > 1")
-    ordered = (items.join(common, ["family", "item"]).groupBy("set_hash")
+    repeated = []
+    for turn in range(SHARES):
+        own = items.filter(F.pmod("item", F.lit(SHARES)) == turn)
+        common = own.groupBy("family", "item").count().filter("count > 1")
+        repeated.append(scratch.table(own.join(common, ["family", "item"]).select("set_hash", "count", "item"), f"repeated{turn}"))
+    ordered = (reduce(DataFrame.unionByName, repeated).groupBy("set_hash")
                .agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("shared")))
     # left: how many of the set's differences, this one included, can still be common ones
     listed = (sets.join(ordered, "set_hash").select("*", F.posexplode("shared").alias("at", "one"))
@@ -241,16 +252,18 @@ def group_similar(docs: DataFrame, id_col: str, text_col: str, width: int, perce
     rows = members.withColumn("component", F.col("set_hash"))
     for turn in range(STAR_ROUNDS):
         pairs = scratch.table(_partners(rows, tested, percent), f"pairs{turn}")
-        found = scratch.table(_similar(pairs, parts, percent), f"links{turn}")
+        found = _similar(pairs, parts, percent, scratch, f"links{turn}")
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         grouped = components(links, scratch, f"components{turn}")
         rows = scratch.table(_apart(members, grouped), f"rows{turn}")
-    differences = scratch.table(_differences(rows, parts, scratch), "differences")
+    scratch.drop(*(f"members{turn}" for turn in range(SHARES)), *(f"rows{turn}" for turn in range(STAR_ROUNDS - 1)))
+    differences = _differences(rows, parts, scratch)
     linked, pairs = _within_families(differences, scratch, percent)
-    found = _similar(scratch.table(pairs, "pairs"), parts, percent)
+    found = _similar(scratch.table(pairs, "pairs"), parts, percent, scratch, "links")
     grouped = components(links.unionByName(linked).unionByName(found), scratch, "components")
-    scratch.drop("parts", *(f"members{turn}" for turn in range(KEY_SHARES)))
+    scratch.drop("parts", "listed", *(f"{name}{i}" for name in ("core", "differences") for i in range(FRAGMENTS)),
+                 *(f"repeated{turn}" for turn in range(SHARES)))
 
     joined = classes.join(grouped, classes["set_hash"] == grouped["node"], "left").select(
         "set_hash", "id", F.coalesce("component", "set_hash").alias("component"))
