@@ -109,18 +109,38 @@ def on_time_pick(lines: DataFrame) -> DataFrame:
 PICK_COLUMNS = ("pick_start", "pick_end", "pick_due")
 
 
-def fill_missing_pick_times(lines: DataFrame) -> DataFrame:
-    """Fill only NULL pick times from the latest value on the shipment's other rows.
+# In the stored order lines: the pick times as they arrived, a struct.
+ARRIVED = "arrived"
 
-    The per-shipment latest values are a partial aggregate joined back, so a shipment
-    with very many lines is split across tasks rather than held in one window.
+
+def merge_order_lines(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Each distinct order line of both tables, its NULL pick times filled from the shipment's latest ones.
+
+    lines: order lines as they arrive. stored: an earlier result; its pick times stay as they are,
+    unless NULL. Adds `arrived` (the pick times before they were filled), `given` (the line is
+    among `lines`) and `changed` (the line is not stored yet, or a NULL was filled just now).
+
+    Lines are told apart by all their columns, NULL equal to NULL. The latest times are partial
+    aggregates joined back, so a shipment with very many lines is split across tasks.
     """
-    distinct = lines.dropDuplicates()
+    columns = lines.columns
+    kept = [f"_stored_{c}" for c in PICK_COLUMNS]
+    rows = lines.withColumns({k: F.lit(None).cast(lines.schema[c].dataType) for k, c in zip(kept, PICK_COLUMNS)})
+    rows = rows.withColumns({"given": F.lit(True), "_known": F.lit(False)})
+    if stored is not None:
+        before = stored.withColumns(dict(zip(kept, map(F.col, PICK_COLUMNS))) | {"given": F.lit(False), "_known": F.lit(True)})
+        before = before.withColumns({c: F.col(ARRIVED)[c] for c in PICK_COLUMNS})
+        rows = rows.unionByName(before.select(rows.columns))
+    distinct = rows.groupBy(columns).agg(*[F.max(c).alias(c) for c in [*kept, "given", "_known"]])
     latest = distinct.groupBy(F.col("shipment_id").alias("_ship")).agg(
         *[F.max(c).alias(f"_max_{c}") for c in PICK_COLUMNS])
     joined = distinct.join(latest, distinct["shipment_id"].eqNullSafe(latest["_ship"]), "left")
-    filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_max_{c}")) for c in PICK_COLUMNS})
-    return filled.select(*distinct.columns)
+    changed = ~F.col("_known")
+    for c, k in zip(PICK_COLUMNS, kept):
+        changed = changed | (F.col(k).isNull() & F.col(f"_max_{c}").isNotNull())
+    filled = {c: F.coalesce(k, c, f"_max_{c}") for c, k in zip(PICK_COLUMNS, kept)}
+    return (joined.withColumns({ARRIVED: F.struct(*PICK_COLUMNS), "changed": changed}).withColumns(filled)
+            .select(*columns, ARRIVED, "given", "changed"))
 
 
 def with_zone(df: DataFrame, zones: DataFrame) -> DataFrame:

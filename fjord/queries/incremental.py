@@ -28,7 +28,7 @@ from fjord.plans.delivery.events import ROW_KEY
 from fjord.queries.delivery import AS_OF, DeliveryData
 from fjord.session import configure, store_root
 from fjord.sources import sinks
-from fjord.sources.versions import create_days, read_days, versions, write_days
+from fjord.sources.versions import create_days, read_days, versions, write_days, write_own_days
 
 DAY = "service_date"
 REPLACE_DAYS = 18
@@ -43,9 +43,9 @@ SLOT_FACT_COLUMNS = ["order_id", "trip_id", "shipment_id", "service_ts", "servic
 
 def _paths(spark: SparkSession, root: str) -> dict[str, str]:
     base = f"{store_root(spark, root)}/delivery"
-    names = ["order_lines", "extract_days", "extract_weeks", "extract_returns", "courier_segments", "store_risk",
+    names = ["extract_days", "extract_weeks", "extract_returns", "courier_segments", "store_risk",
              "zone_risk", "fact_snapshot"]
-    by_day = ["fact", "fact_backup", "nps_rollup", "wide_fact"]
+    by_day = ["fact", "fact_backup", "nps_rollup", "wide_fact", "order_lines"]
     return {n: f"{base}/{n}" for n in names} | {n: f"{base}/days/{n}" for n in by_day}
 
 
@@ -115,16 +115,30 @@ def reporting_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_missing_pick_times(spark: SparkSession, root: str) -> DataFrame:
-    """Store the order lines with NULL pick times filled from the shipment's other snapshots.
+    """Fill NULL pick times of the stored order lines from the shipment's other snapshots.
 
-    Each run reads the order lines anew, so later ones appear, and replaces the stored table.
+    Lines that are not stored yet are added first. Only days on which a line is new or a NULL
+    can be filled are written again; cells with a value never change. Returns the pick times
+    of the lines in `order_lines`.
     """
-    d = DeliveryData(spark, root)
-    filled = dim.fill_missing_pick_times(d.lines.dropDuplicates())
-    with sinks.TABLES_LOCK:
-        sinks.publish_table(spark, filled, "order_lines_filled", _paths(spark, root)["order_lines"], "clean",
-                            "Order lines with pick times filled from other snapshots")
-    return filled.select("shipment_id", "line_no", "record_ts", *dim.PICK_COLUMNS)
+    lines = DeliveryData(spark, root).lines
+    return update_order_lines(lines, _paths(spark, root)["order_lines"])
+
+
+# Where lines without a time of their own are stored.
+NO_DAY = _dt.date(1970, 1, 1)
+
+
+def update_order_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Bring the order lines stored at `path` up to date with `lines`."""
+    spark = lines.sparkSession
+    day = "record_day"
+    stored = read_days(spark, path, day).drop(day) if versions(spark, path) else None
+    merged = dim.merge_order_lines(lines, stored).withColumn(day, F.coalesce(F.to_date("record_ts"), F.lit(NO_DAY)))
+    days = [r[day] for r in merged.filter("changed").select(day).distinct().collect()]
+    if days:
+        write_own_days(merged.filter(F.col(day).isin(days)).drop("given", "changed"), path, day)
+    return merged.filter("given").select("shipment_id", "line_no", "record_ts", *dim.PICK_COLUMNS)
 
 
 def nps_rollup(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:

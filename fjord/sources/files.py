@@ -28,33 +28,11 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
-def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """Paths of all files under `root` (recursively) matching a glob on the file name."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
-            .load(root).select("path", "length"))
-
-
 def table_name_of(path_col) -> F.Column:
     """Table name of a file: the text of its file name before the first dot."""
     return F.split(F.regexp_extract(path_col, r"([^/]+)$", 1), r"\.").getItem(0)
 
 
-def ingest_folder(spark: SparkSession, root: str, out: str, pattern: str = "*.csv") -> DataFrame:
-    """Load every CSV file under `root` into a Parquet table named by its file name, overwriting it.
-
-    The file list is a distributed listing; each table is one distributed CSV read
-    of all its files and one write. Returns (table_name, files) per table written.
-    """
-    files = list_files(spark, root, pattern).select(table_name_of(F.col("path")).alias("table_name"), "path")
-    tables = files.groupBy("table_name").agg(F.collect_list("path").alias("paths"))
-    written = []
-    for row in tables.toLocalIterator():
-        df = normalize_columns(csv_scan(spark, row["paths"]))
-        df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{row['table_name']}")
-        written.append((row["table_name"], len(row["paths"])))
-    return spark.createDataFrame(written, "table_name string, files int")
-
-
 # Records passed on at a time, so that memory does not grow with a member's size.
 CHUNK_RECORDS = 20_000
 # What damaged, encrypted or wrongly encoded archives raise.
@@ -108,3 +86,79 @@ def ingest_archives(archives: DataFrame, schema: T.StructType) -> DataFrame:
     return archives.select("path", "content").mapInArrow(unpack, fields).select(
         "archive", "member", table_name_of(F.col("member")).alias("table_name"), "error",
         *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+# Types that a column of text can turn out to have, the first that fits counts.
+INFERRED = ("boolean", "bigint", "date", "timestamp_ntz", "double")
+UNREADABLE_FILES = "unreadable_files"
+
+
+def _unique(names: list[str]) -> list[str]:
+    """Names with a number added where they repeat or are empty."""
+    out: list[str] = []
+    for place, name in enumerate(names, 1):
+        name = name or f"column_{place}"
+        while name in out:
+            name = f"{name}_{place}"
+        out.append(name)
+    return out
+
+
+def csv_records(files: DataFrame) -> DataFrame:
+    """Records of CSV files of any shapes: table_name, names (the file's columns) and cells.
+
+    files: path and content, as Spark's binaryFile source gives them. Quoted commas, quotes, line
+    breaks and outer spaces are kept; an empty field is NULL. A record with more fields than the header
+    gets columns named by their place. Each file also gives one row without cells, so that a
+    file without records still shows its columns. Files that cannot be read as CSV are records
+    (path, error) of the table `unreadable_files`. A file is read by one task, in chunks.
+    """
+    schema = pa.schema([("table_name", pa.string()), ("names", pa.list_(pa.string())), ("cells", pa.list_(pa.string()))])
+
+    def batch(table: str, names: list[str], cells: list[list[str | None] | None]) -> pa.RecordBatch:
+        n = len(cells)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([table] * n, pa.string()), pa.array([names] * n, schema.field(1).type), pa.array(cells, schema.field(2).type)],
+            schema=schema)
+
+    def read(table: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        records = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=""), strict=True)
+        header = [normalize_name(name) for name in next(records, [])]
+        yield batch(table, _unique(header), [None])
+        while chunk := list(islice(records, CHUNK_RECORDS)):
+            if len(header) > 1:  # a blank line is no record, but for a single column it is an empty field
+                chunk = [r for r in chunk if r]
+            width = max([len(header), *map(len, chunk)])
+            yield batch(table, _unique(header + [""] * (width - len(header))),
+                        [[cell or None for cell in r] + [None] * (width - len(r)) for r in chunk])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+        for rows in batches:
+            for path, table, content in zip(*(rows.column(i) for i in range(3)), strict=True):
+                try:
+                    yield from read(table.as_py(), content.as_py())
+                except UNREADABLE as error:
+                    yield batch(UNREADABLE_FILES, ["path", "error"], [[path.as_py(), f"{type(error).__name__}: {error}"]])
+
+    return files.select("path", table_name_of(F.col("path")).alias("table_name"), "content").mapInArrow(
+        parse, "table_name string, names array<string>, cells array<string>")
+
+
+def describe_records(records: DataFrame) -> DataFrame:
+    """Columns of each table in `records`: table_name, column_name, row_count, filled, data_type.
+
+    A column has a type other than string only if each of its values reads the same when
+    turned back into text, so numbers with leading zeros, for instance, stay text.
+    """
+    rows = records.groupBy("table_name").agg(F.count("cells").alias("row_count"))
+    cells = records.select("table_name", F.posexplode("names").alias("place", "column_name"), "cells").withColumn(
+        "value", F.get("cells", F.col("place")))
+    value = F.col("value")
+    fits = [F.bool_and(F.coalesce(value.try_cast(kind).cast("string") == value, value.isNull())).alias(kind) for kind in INFERRED]
+    columns = cells.groupBy("table_name", "column_name").agg(F.min("place").alias("place"), F.count(value).alias("filled"), *fits)
+    kind = F.when(F.col("filled") == 0, "string")
+    for name in INFERRED:
+        kind = kind.when(F.col(name), name)
+    return columns.join(rows, "table_name").select("table_name", "column_name", "row_count", "filled", "place",
+                                                   kind.otherwise("string").alias("data_type"))

@@ -1,4 +1,4 @@
-"""Table sinks: publish, create once, snapshot, update in place.
+"""Table sinks: publish, create once, snapshot.
 
 Tables are Parquet folders registered as external tables in a database of their own
 (DATABASE), so a rerun replaces the data and the catalog entry (comment and layer tag)
@@ -31,6 +31,12 @@ def _check_ident(name: str) -> str:
     return name
 
 
+def plain_name(text: str) -> str:
+    """A table name made from any text."""
+    name = re.sub(r"[^A-Za-z0-9_]", "_", text)
+    return name if _IDENT.match(name) else f"_{name}"
+
+
 def _sql_text(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -166,18 +172,6 @@ def snapshot_table(spark: SparkSession, rows: DataFrame, target: str, name: str,
     return publish_table(spark, rows, name, target, "snapshot", comment, partition_by)
 
 
-def update_in_place(spark: SparkSession, df: DataFrame, path: str,
-                    partition_by: list[str] | None = None) -> None:
-    """Replace the table at `path` with `df`, which may be computed from that same table.
-
-    `df` is checkpointed to the cluster's checkpoint folder first, which cuts its
-    lineage to the files about to be overwritten.
-    """
-    ensure_checkpoint_dir(spark)
-    materialised = df.checkpoint(eager=True)
-    overwrite_table(materialised, path, partition_by)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     jsc = spark.sparkContext._jsc
     if jsc is not None and not jsc.sc().getCheckpointDir().isDefined():

@@ -26,27 +26,41 @@ VERSION = "version"
 ALL_DAYS = (_dt.date.min, _dt.date.max)
 
 
+# In a folder's name: the write replaces exactly the days that it has rows of.
+OWN_DAYS = "own"
+
+
 class Version(NamedTuple):
-    """One write: it replaces the days from `first` to `last`."""
+    """One write, its folder's name and the ranges of days that it replaces."""
 
     number: int
-    first: _dt.date
-    last: _dt.date
-
-    @property
-    def name(self) -> str:
-        return f"v{self.number:06d}_{self.first.isoformat()}_{self.last.isoformat()}"
+    name: str
+    days: list[tuple[_dt.date, _dt.date]]
 
 
 def versions(spark: SparkSession, path: str) -> list[Version]:
     """All complete writes, the oldest first."""
     if not path_exists(spark, path):
         return []
+    found = []
+    for name in _partitions(spark, path, VERSION):
+        number, _, days = name[1:].partition("_")
+        if days == OWN_DAYS:
+            own = [_dt.date.fromisoformat(d) for d in _partitions(spark, f"{path}/{VERSION}={name}")]
+            ranges = _merge([(d, d) for d in own])
+        else:
+            first, last = map(_dt.date.fromisoformat, days.split("_"))
+            ranges = [(first, last)]
+        found.append(Version(int(number), name, ranges))
+    return sorted(found)
+
+
+def _partitions(spark: SparkSession, path: str, column: str | None = None) -> list[str]:
+    """Values of the partition folders in a folder."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
     names = [f.getPath().getName().partition("=") for f in listed]
-    parts = [value[1:].split("_") for key, _, value in names if key == VERSION]
-    return sorted(Version(int(n), _dt.date.fromisoformat(a), _dt.date.fromisoformat(b)) for n, a, b in parts)
+    return [value for key, equals, value in names if equals and column in (None, key)]
 
 
 def _merge(days: list[tuple[_dt.date, _dt.date]]) -> list[tuple[_dt.date, _dt.date]]:
@@ -65,17 +79,17 @@ def _current(found: list[Version]) -> list[tuple[Version, list[tuple[_dt.date, _
     replaced: list[tuple[_dt.date, _dt.date]] = []
     current = []
     for version in reversed(found):
-        if not any(a <= version.first and version.last <= b for a, b in replaced):
+        if not all(any(a <= first and last <= b for a, b in replaced) for first, last in version.days):
             current.append((version, replaced))
-            replaced = _merge([*replaced, version[1:]])
+            replaced = _merge([*replaced, *version.days])
     return current
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
     """Folders without any row that counts."""
     found = versions(spark, path)
-    needed = {version for version, _ in _current(found)}
-    return [f"{path}/{VERSION}={v.name}" for v in found if v not in needed]
+    needed = {version.name for version, _ in _current(found)}
+    return [f"{path}/{VERSION}={v.name}" for v in found if v.name not in needed]
 
 
 def write_days(df: DataFrame, path: str, date_col: str, first: _dt.date | None = None,
@@ -88,21 +102,27 @@ def write_days(df: DataFrame, path: str, date_col: str, first: _dt.date | None =
     _write(df, path, date_col, (first, last) if first else ALL_DAYS, None)
 
 
+def write_own_days(df: DataFrame, path: str, date_col: str) -> None:
+    """Make df's rows the table's only ones of the days that df has rows of; each row needs a date."""
+    _write(df, path, date_col, None, None)
+
+
 def create_days(df: DataFrame, path: str, date_col: str) -> None:
     """Store df as the table's first write unless it has one, also if another job is just making it."""
     if not versions(df.sparkSession, path):
         _write(df, path, date_col, ALL_DAYS, 1)
 
 
-def _write(df: DataFrame, path: str, date_col: str, days: tuple[_dt.date, _dt.date], number: int | None) -> None:
+def _write(df: DataFrame, path: str, date_col: str, days: tuple[_dt.date, _dt.date] | None, number: int | None) -> None:
     spark = df.sparkSession
-    rows = df if days == ALL_DAYS else df.filter(F.col(date_col).between(*days))
+    rows = df if days in (None, ALL_DAYS) else df.filter(F.col(date_col).between(*days))
     fresh = f"{path}/_{uuid.uuid4().hex}"  # readers skip names that begin so
     rows.hint("rebalance", date_col).write.partitionBy(date_col).parquet(fresh)
+    replaced = "_".join(day.isoformat() for day in days) if days else OWN_DAYS
     while True:
         found = versions(spark, path)
-        version = Version(number or (found[-1].number + 1 if found else 1), *days)
-        if rename_folder(spark, fresh, f"{path}/{VERSION}={version.name}"):
+        at = number or (found[-1].number + 1 if found else 1)
+        if rename_folder(spark, fresh, f"{path}/{VERSION}=v{at:06d}_{replaced}"):
             return
         if number:
             delete_folder(spark, fresh)

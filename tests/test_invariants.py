@@ -114,22 +114,3 @@ def test_repeat_free_pivot_equals_pivot_with_repeats(spark, sf001):
         return sorted(map(tuple, df.collect()), key=repr)
 
     assert rows(with_repeats) == rows(without)
-
-
-def test_folder_ingest_names_tables_by_file_name(spark, scratch):
-    from fjord.sources.files import ingest_folder
-    folder = f"{scratch}/csv_{uuid.uuid4().hex}"
-    os.makedirs(f"{folder}/nested")
-    # made-up plan tiers with a header that needs normalising
-    with open(f"{folder}/plans.csv", "w") as fh:
-        fh.write("Tier,Voice Service\ntier_1,Yes\n")
-    with open(f"{folder}/nested/plans.2024.csv", "w") as fh:
-        fh.write("Tier,Voice Service\ntier_2,No\n")
-    with open(f"{folder}/other.csv", "w") as fh:
-        fh.write("a\n1\n")
-    out = f"{scratch}/landed_{uuid.uuid4().hex}"
-    report = {r.table_name: r.files for r in ingest_folder(spark, folder, out).collect()}
-    assert report == {"plans": 2, "other": 1}
-    landed = spark.read.parquet(f"{out}/plans")
-    assert landed.columns == ["tier", "voice_service"]
-    assert sorted(r.tier for r in landed.collect()) == ["tier_1", "tier_2"]
