@@ -252,7 +252,7 @@ def delivery_evening_refresh(spark: SparkSession, root: str, as_of: _dt.date = A
     report.append(("nps_rollup", read_days(spark, paths["nps_rollup"], DAY).count()))
     reporting_extracts(spark, root)
     for name in ("extract_days", "extract_weeks", "extract_returns"):
-        report.append((name, spark.read.parquet(paths[name]).count()))
+        report.append((name, sinks.published(spark, paths[name]).count()))
     report.append(("wide_fact", refresh_delivery_facts(spark, root, as_of).count()))
     d = DeliveryData(spark, root, as_of=as_of).materialize()
     tables = {

@@ -24,8 +24,7 @@ def ingest_folder(spark: SparkSession, folder: str, store: str) -> DataFrame:
 
     All files are parsed in one job, whatever their columns; a new kind of file needs no change here.
     A table has the columns of all its files' headers, typed where every value allows it
-    (`describe_records`). It is written to a folder of its own in `store`, and then the catalog's
-    `fjord_landed.<name>` points there, so readers of its predecessor are not disturbed.
+    (`describe_records`), replaces its predecessor in `store`, and is `fjord_landed.<name>` in the catalog.
     Returns table_name, column_name, row_count and filled (values that are not NULL).
     """
     configure(spark)
@@ -44,9 +43,8 @@ def ingest_folder(spark: SparkSession, folder: str, store: str) -> DataFrame:
         typed = rows.select(cells.alias("cells")).select(
             *[F.col("cells")[c["column_name"]].cast(c["data_type"]).alias(c["column_name"]) for c in tables[name]])
         table = sinks.plain_name(normalize_name(name))
-        path = f"{store.rstrip('/')}/{table}/{uuid.uuid4().hex}"
-        sinks.overwrite_table(typed, path)
-        sinks.register_table(spark, table, path, f"Landed CSV files named {name}", "raw", LANDED)
+        sinks.publish_table(spark, typed, table, f"{store.rstrip('/')}/{table}", "raw", f"Landed CSV files named {name}",
+                            database=LANDED)
 
     with ThreadPoolExecutor(WRITERS) as pool:
         list(pool.map(store_table, tables))

@@ -69,7 +69,7 @@ def store_cleaned(spark: SparkSession, raw: DataFrame, query: str, store: str) -
         counts = {k: int(v) for k, v in observation.get.items()}
         sinks.log_quality(spark, store, query, counts)
         cleaned = kept
-    stored = spark.read.parquet(path).select(*cleaned.columns)
+    stored = sinks.published(spark, path).select(*cleaned.columns)
     return stored, counts
 
 
@@ -111,7 +111,7 @@ def _stored_exports(spark: SparkSession, root: str) -> DataFrame:
     records = files.ingest_archives(read_table(configure(spark), root, "archives"), EXPORTED_RECORD)
     path = f"{store_root(spark, root)}/raw/exported_records"
     sinks.publish_table(spark, records, "exported_records", path, "raw", "Records of archived CSV exports", ["table_name"])
-    return spark.read.schema(records.schema).parquet(path).select(*records.columns)
+    return sinks.published(spark, path, records.schema).select(*records.columns)
 
 
 def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +147,7 @@ def customer_facts(spark: SparkSession, root: str) -> DataFrame:
     path = f"{store_root(spark, root)}/fact/customer_facts"
     sinks.publish_table(spark, facts, "customer_facts", path, "fact",
                         "Payment behaviour, plan, devices and bill frequency per customer")
-    return spark.read.parquet(path).select(*facts.columns)
+    return sinks.published(spark, path).select(*facts.columns)
 
 
 def customer_facts_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +165,7 @@ def value_segment_facts(spark: SparkSession, root: str) -> DataFrame:
     path = f"{store_root(spark, root)}/fact/value_segment_facts"
     sinks.publish_table(spark, facts, "value_segment_facts", path, "fact",
                         "Revenue, customers, ratings and billed customers per value segment")
-    return spark.read.parquet(path).select(*facts.columns)
+    return sinks.published(spark, path).select(*facts.columns)
 
 
 def value_segment_facts_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -305,13 +305,13 @@ def refresh_subscriber_layers(spark: SparkSession, root: str) -> DataFrame:
     for name, n in land_raw_subscriber_tables(spark, root).collect():
         report.append((name, "raw", n))
     for query, (source, _, _) in CLEAN_OUTPUTS.items():
-        raw = spark.read.parquet(f"{store}/raw/{source}")
+        raw = sinks.published(spark, f"{store}/raw/{source}")
         stored, _ = store_cleaned(spark, raw, query, store)
-        report.append((query, "clean", spark.read.parquet(f"{store}/clean/{query}").count()))
+        report.append((query, "clean", sinks.published(spark, f"{store}/clean/{query}").count()))
 
     def clean(q: str) -> DataFrame:
         cols = read_table_columns(source_of(q))
-        return spark.read.parquet(f"{store}/clean/{q}").select(*cols)
+        return sinks.published(spark, f"{store}/clean/{q}").select(*cols)
 
     facts = {
         "customer_facts": (sub.customer_facts(clean("clean_customer_information"), clean("clean_billing"),

@@ -1,4 +1,4 @@
-"""Table sinks: publish, create once, snapshot.
+"""Table sinks: publish and snapshot.
 
 Tables are Parquet folders registered as external tables in a database of their own
 (DATABASE), so a rerun replaces the data and the catalog entry (comment and layer tag)
@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fjord.session import checkpoint_root
 
@@ -88,21 +89,6 @@ def _dealt(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def create_table_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write df to `path` unless a table is there.
-
-    The rows are written elsewhere and renamed into place when complete, so a folder at
-    `path` is always a finished table. If another job was first, its table stays.
-    """
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        return
-    fresh = f"{path}.{uuid.uuid4().hex}"
-    overwrite_table(df, fresh, partition_by)
-    if not rename_folder(spark, fresh, path):
-        delete_folder(spark, fresh)
-
-
 def rename_folder(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a folder in one step; False if something is at `target` already."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
@@ -128,10 +114,37 @@ def delete_folder(spark: SparkSession, path: str) -> None:
 def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str, layer: str,
                   comment: str, partition_by: list[str] | None = None,
                   database: str = DATABASE) -> int:
-    """Overwrite `path` with `df`, register it with comment and layer tag; return its row count."""
-    overwrite_table(df, path, partition_by)
-    register_table(spark, name, path, comment=comment, layer=layer, database=database)
-    return spark.read.parquet(path).count()
+    """Store `df` as the table at `path`, register it with comment and layer tag; return its row count.
+
+    Each run writes a numbered folder of its own in `path`, renamed into place when complete. Readers
+    of the table's predecessor go on undisturbed, and a run that fails leaves it as it was.
+    """
+    fresh = f"{path}/_{uuid.uuid4().hex}"  # readers skip names that begin so
+    overwrite_table(df, fresh, partition_by)
+    while True:
+        folder = f"{path}/{max(_numbers(spark, path), default=0) + 1:06d}"
+        if rename_folder(spark, fresh, folder):
+            break
+    register_table(spark, name, folder, comment=comment, layer=layer, database=database)
+    return spark.read.parquet(folder).count()
+
+
+def _numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete folders in a published table's folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return sorted(int(f.getPath().getName()) for f in listed if f.getPath().getName().isdigit())
+
+
+def published(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest rows of the published table at `path`."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{path}/{_numbers(spark, path)[-1]:06d}")
+
+
+def replaced(spark: SparkSession, path: str) -> list[str]:
+    """Folders that hold the predecessors of the published table at `path`."""
+    return [f"{path}/{number:06d}" for number in _numbers(spark, path)[:-1]]
 
 
 def filter_observed(df: DataFrame, rules: dict[str, object], name: str) -> tuple[DataFrame, Observation]:

@@ -18,6 +18,20 @@ def test_partitioned_tables_have_all_rows_by_name(spark, scratch):
     assert spark.table("fjord.parted").count() == 100
 
 
+def test_readers_and_failed_runs_leave_a_published_table_whole(spark, scratch):
+    path = f"{scratch}/published"
+    sinks.publish_table(spark, spark.range(10), "republished", path, "raw", "made up")
+    reader = sinks.published(spark, path)
+    with pytest.raises(Exception, match="made up failure"):
+        broken = spark.range(20).select(F.when(F.col("id") < 15, F.col("id")).otherwise(F.raise_error(F.lit("made up failure"))).alias("id"))
+        sinks.publish_table(spark, broken, "republished", path, "raw", "made up")
+    assert sinks.published(spark, path).count() == 10 and sinks.replaced(spark, path) == []
+    sinks.publish_table(spark, sinks.published(spark, path).filter("id < 3"), "republished", path, "raw", "made up")
+    assert reader.count() == 10
+    assert sinks.published(spark, path).count() == spark.table("fjord.republished").count() == 3
+    assert sinks.replaced(spark, path) == [f"{path}/000001"]
+
+
 def test_tables_of_other_owners_stay(spark, scratch):
     spark.sql("CREATE DATABASE IF NOT EXISTS fjord")
     spark.range(5).write.mode("overwrite").saveAsTable("fjord.foreign_rows")
