@@ -55,3 +55,20 @@ def count_non_null(cols: list[str]) -> Column:
     for c in cols:
         total = total + F.col(c).isNotNull().cast("int")
     return total
+
+
+def clean_label(name: Column | str, tag: str | None = None, suffix: Column | None = None) -> Column:
+    """A name's leading letters and spaces, without `tag` and trimmed, then `suffix` if there is one.
+
+    NULL if no letter is left.
+    """
+    c = F.col(name) if isinstance(name, str) else name
+    text = F.replace(c, F.lit(tag), F.lit("")) if tag else c
+    letters = F.trim(F.regexp_extract(text, "^[A-Za-z ]+", 0))
+    return F.when(letters != "", F.concat_ws(" ", letters, suffix) if suffix is not None else letters)
+
+
+def cast_measures(df: DataFrame, zero_filled: list[str], others: list[str]) -> DataFrame:
+    """Measures as doubles; a missing value among `zero_filled` becomes 0, among `others` it stays NULL."""
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in zero_filled}
+    return df.withColumns(filled | {c: F.col(c).cast("double") for c in others})

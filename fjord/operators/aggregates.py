@@ -22,6 +22,16 @@ def mode_per_group(df: DataFrame, keys: list[str], value: str, name: str) -> Dat
     return best.select(*keys, F.col("_best._v").alias(name))
 
 
+def modes_per_group(df: DataFrame, keys: list[str], value: str, count: str) -> DataFrame:
+    """Every most frequent non-NULL `value` per group of `keys`, all of them in a tie, with its `count`.
+
+    Spark keeps only the leading rows of each group before the window's shuffle.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias(count))
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.col(count).desc()))
+    return counts.withColumn("_rank", rank).filter("_rank = 1").drop("_rank")
+
+
 def pivot_conditional(df: DataFrame, keys: list[str], name_col: Column, value_col: Column,
                       names: Sequence[str], agg=F.max, default=None, overrides: dict | None = None) -> DataFrame:
     """Long to wide over a fixed list of names in one aggregation.

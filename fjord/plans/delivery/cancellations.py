@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fjord.functions.rules import flag
 from fjord.operators.aggregates import mode_per_group
+from fjord.operators.membership import not_in
 from fjord.plans.delivery.dimensions import join_headers
 from fjord.plans.delivery.events import ROW_KEY
 
@@ -44,6 +45,20 @@ def reconcile_status(ship: DataFrame, rows: DataFrame) -> DataFrame:
     return j.select("order_id", "shipment_id", final.alias("final_status"))
 
 
+def lost_shipments(ship: DataFrame, events: DataFrame) -> DataFrame:
+    """Whether each shipment was cancelled for good: cancelled in the order system and never delivered.
+
+    Orders of which a courier picked and delivered anything are left out, as the courier replaced
+    the cancelled shipments; so are shipments whose order is unknown.
+    """
+    delivered = events.filter("status = 'DELIVERED'")
+    rescued = delivered.filter((F.lower(F.trim("picker_type")) == "courier") & F.col("order_id").isNotNull())
+    open_orders = not_in(ship.select("order_id", "shipment_id", "status"), "order_id", rescued.select("order_id").distinct())
+    arrived = delivered.select("shipment_id", F.lit(1).alias("_arrived")).distinct()
+    return open_orders.join(arrived, "shipment_id", "left").select(
+        "order_id", "shipment_id", flag((F.col("status") == "cancelled") & F.col("_arrived").isNull()).alias("lost"))
+
+
 def rolled_orders(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Attempt numbers and rolled flags of slotted shipments (attempts are few per shipment)."""
     r = join_headers(rows, headers, ["slot_start"]).filter(F.col("h_slot_start").isNotNull())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fjord.functions.rules import classify, map_codes
 from fjord.functions.time import to_local
-from fjord.operators.aggregates import mode_per_group
+from fjord.operators.aggregates import mode_per_group, modes_per_group
 from fjord.plans.delivery.events import ROW_KEY
 
 DEFAULT_TIME_ZONE = "America/Los_Angeles"
@@ -55,6 +55,21 @@ def store_time_zones(stores: DataFrame, events: DataFrame) -> DataFrame:
         .otherwise("default").alias("source"))
 
 
+def store_zone_check(stores: DataFrame, events: DataFrame) -> DataFrame:
+    """Each store's recorded time zone beside the one that most of its events report.
+
+    A wrong zone moves deliveries to other hours and days. A store has a row for each zone
+    that is reported most often; agrees is NULL where the record has no zone or the
+    abbreviation is unknown.
+    """
+    observed = modes_per_group(events, ["store_id"], "tz_abbrev", "events")
+    recorded = current_stores(stores).select("store_id", F.col("time_zone").alias("recorded_zone"))
+    zone = map_codes(F.col("tz_abbrev"), ZONE_BY_ABBREVIATION)
+    return observed.join(recorded, "store_id", "left").select(
+        "store_id", "recorded_zone", "tz_abbrev", zone.alias("observed_zone"), "events",
+        (F.col("recorded_zone") == zone).alias("agrees"))
+
+
 def zoned_stores(stores: DataFrame) -> DataFrame:
     """Current store records outside test zones."""
     cur = current_stores(stores)

@@ -212,6 +212,12 @@ def store_time_zones(spark: SparkSession, root: str) -> DataFrame:
     return DeliveryData(spark, root).zones
 
 
+def store_zone_check(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded time zone of each store beside the zones that most of its events report."""
+    d = DeliveryData(spark, root)
+    return dim.store_zone_check(d.stores, d.raw_events)
+
+
 def store_zones(spark: SparkSession, root: str) -> DataFrame:
     """Served stores with their current zone, metro and launch date."""
     return DeliveryData(spark, root).store_zone
@@ -327,6 +333,12 @@ def reconcile_status(spark: SparkSession, root: str) -> DataFrame:
     return canc.reconcile_status(d.ship_status, d.rows)
 
 
+def lost_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each shipment was cancelled for good, for orders that no courier picked and delivered."""
+    d = DeliveryData(spark, root)
+    return canc.lost_shipments(d.ship_status, d.events_any)
+
+
 def rolled_orders(spark: SparkSession, root: str) -> DataFrame:
     """Attempt numbers and rolled flags of slotted shipments."""
     d = DeliveryData(spark, root)

@@ -19,6 +19,7 @@ from fjord.plans.delivery import cancellations as canc
 from fjord.plans.delivery import courier_time as ct
 from fjord.plans.delivery import dimensions as dim
 from fjord.plans.delivery import events as ev
+from fjord.plans.delivery import extracts as ext
 from fjord.plans.delivery import pay
 from fjord.plans.delivery import scorecards as sc
 from fjord.plans.delivery import service as svc
@@ -44,7 +45,7 @@ SLOT_FACT_COLUMNS = ["order_id", "trip_id", "shipment_id", "service_ts", "servic
 def _paths(spark: SparkSession, root: str) -> dict[str, str]:
     base = f"{store_root(spark, root)}/delivery"
     names = ["extract_days", "extract_weeks", "extract_returns", "courier_segments", "store_risk",
-             "zone_risk", "fact_snapshot"]
+             "zone_risk", "fact_snapshot", "dashboard_days", "dashboard_weeks", "dashboard_returns"]
     by_day = ["fact", "fact_backup", "nps_rollup", "wide_fact", "order_lines"]
     return {n: f"{base}/{n}" for n in names} | {n: f"{base}/days/{n}" for n in by_day}
 
@@ -232,6 +233,31 @@ def refresh_delivery_facts(spark: SparkSession, root: str, as_of: _dt.date = AS_
     return read_days(spark, path, DAY, facts.schema).select(REFRESHED_COLUMNS)
 
 
+def dashboard_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing extracts with measures from the stored wide fact, each published as its own table.
+
+    Only the days that an extract covers are read. Returns the rows of all extracts, each once.
+    """
+    path = _paths(configure(spark), root)["wide_fact"]
+    if not versions(spark, path):
+        refresh_delivery_facts(spark, root)
+    return publish_dashboards(read_days(spark, path, DAY), DeliveryData(spark, root).stores, _paths(spark, root))
+
+
+def publish_dashboards(facts: DataFrame, stores: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Publish the extracts of `facts` as tables dashboard_days, dashboard_weeks and dashboard_returns."""
+    spark = facts.sparkSession
+    sinks.ensure_checkpoint_dir(spark)
+    newest = facts.agg(F.max(DAY)).first()[0] or _dt.date.min + _dt.timedelta(weeks=ext.RETURN_WEEKS + 1)
+    rows = ext.trailing_extracts(facts, stores, newest).checkpoint()
+    flags = ["in_days", "in_weeks", "in_returns"]
+    for flag in flags:
+        name = flag.replace("in_", "dashboard_")
+        sinks.publish_table(spark, rows.filter(flag).drop(*flags), name, paths[name], "extract",
+                            f"Delivery rows with measures, {name.split('_')[1]} extract")
+    return rows
+
+
 def delivery_evening_refresh(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """The evening run: backup, fact range replace, published snapshot, roll-up, extracts and scorecards.
 
@@ -250,10 +276,10 @@ def delivery_evening_refresh(spark: SparkSession, root: str, as_of: _dt.date = A
         "Published copy of the delivery fact after the refresh", ["service_date"])))
     nps_rollup(spark, root, as_of)
     report.append(("nps_rollup", read_days(spark, paths["nps_rollup"], DAY).count()))
-    reporting_extracts(spark, root)
-    for name in ("extract_days", "extract_weeks", "extract_returns"):
-        report.append((name, sinks.published(spark, paths[name]).count()))
     report.append(("wide_fact", refresh_delivery_facts(spark, root, as_of).count()))
+    dashboard_extracts(spark, root)
+    for name in ("dashboard_days", "dashboard_weeks", "dashboard_returns"):
+        report.append((name, sinks.published(spark, paths[name]).count()))
     d = DeliveryData(spark, root, as_of=as_of).materialize()
     tables = {
         "courier_segments": sc.courier_segments(d.roster, d.rolling),
