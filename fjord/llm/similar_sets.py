@@ -148,12 +148,19 @@ def _partners(rows: DataFrame, tested: DataFrame | None, percent: int) -> DataFr
             .select("p.a", "p.b", "p.sizes").distinct())
 
 
-def _apart(members: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Members with their components, under those keys that hold more than one component."""
+def _apart(members: DataFrame, grouped: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
+    """Members with their components, under those keys that can still link two components.
+
+    A key of only two sets cannot if these were compared or differ too much in size.
+    """
     rows = members.join(grouped, members["set_hash"] == grouped["node"], "left").select(
         members["*"], F.coalesce("component", "set_hash").alias("component"))
-    apart = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return rows.join(apart.filter("low < high").select("key"), "key", "left_semi")
+    one = F.struct("set_hash", "n_shingles")
+    keys = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                   F.count("*").alias("sets"), F.min(one).alias("x"), F.max(one).alias("y")).filter(
+        f"low < high AND (sets > 2 OR 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles))")
+    settled = F.expr("sets = 2 AND x.set_hash = a AND y.set_hash = b")
+    return rows.join(keys.join(tested.select("a", "b"), settled, "left_anti").select("key"), "key", "left_semi")
 
 
 def _differences(rows: DataFrame, parts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -256,7 +263,7 @@ def group_similar(docs: DataFrame, id_col: str, text_col: str, width: int, perce
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         grouped = components(links, scratch, f"components{turn}")
-        rows = scratch.table(_apart(members, grouped), f"rows{turn}")
+        rows = scratch.table(_apart(members, grouped, tested, percent), f"rows{turn}")
     scratch.drop(*(f"members{turn}" for turn in range(SHARES)), *(f"rows{turn}" for turn in range(STAR_ROUNDS - 1)))
     differences = _differences(rows, parts, scratch)
     linked, pairs = _within_families(differences, scratch, percent)
