@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fjord.functions.time import week_start
 from fjord.operators.aggregates import allocate_evenly, asof_latest
-from fjord.plans.delivery.dimensions import join_on_row_key
+from fjord.plans.delivery.dimensions import join_on_row_key, join_slot
 from fjord.plans.delivery.events import ROW_KEY
 
 # Incentive categories found as case-insensitive substrings of the promotion name.
@@ -58,10 +58,8 @@ def allocate_tips(payments: DataFrame, rows: DataFrame) -> DataFrame:
 
 def worked_rows(rows: DataFrame, slot: DataFrame) -> DataFrame:
     """Delivery rows with a courier and the Sunday week of their service date."""
-    r = rows.filter(F.col("courier_id").isNotNull()).select(*ROW_KEY, "courier_id")
-    s = slot.select(*ROW_KEY, "service_date")
-    j = join_on_row_key(r, s)
-    return j.withColumn("week_start", week_start(F.col("service_date")))
+    r = join_slot(rows.filter(F.col("courier_id").isNotNull()), slot, ["service_date"])
+    return r.select(*ROW_KEY, "courier_id", "service_date", week_start(F.col("service_date")).alias("week_start"))
 
 
 def _category_sums() -> list:
@@ -153,24 +151,19 @@ def order_pay(rows: DataFrame, components: DataFrame, trip_pay: DataFrame, weekl
     count on both sides of it.
     """
     picked = F.col("channel").eqNullSafe("courier_picked")
-    r = rows.select(*ROW_KEY, "courier_id", picked.alias("_picked"))
+    r = join_slot(rows, slot, ["service_date"], "left").select(*ROW_KEY, "courier_id", "service_date", picked.alias("_picked"))
     n = rows.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"), F.count_if(picked).alias("_n_picked"))
     comp_sum = sum((F.col(c) for c in ("base", "distance", "wait", "heavy", "toll", "adjustment")), F.lit(0))
     comp = components.select("trip_id", F.col("base").alias("_base"), comp_sum.alias("_comp"), F.col("shop").alias("_shop"),
                              F.col("peak").alias("_peak"))
     j = r.join(n, "trip_id").join(comp, "trip_id", "left")
-    tp = trip_pay.groupBy(*[F.col(k).alias(f"_t_{k}") for k in ROW_KEY]).agg(
-        F.sum("base_pay").alias("base_pay"), F.sum("bonus_pay").alias("bonus_pay"))
-    j = j.join(tp, [j[k].eqNullSafe(F.col(f"_t_{k}")) for k in ROW_KEY], "left")
-    j = join_on_row_key(j, slot.select(*ROW_KEY, "service_date"), "left")
-    wk = weekly.select(*[F.col(k).alias(f"_w_{k}") for k in ROW_KEY], F.col("courier_id").alias("_w_c"),
-                       F.col("incentive_total").alias("_weekly"))
-    j = j.join(wk, [j[k].eqNullSafe(F.col(f"_w_{k}")) for k in ROW_KEY]
-               + [j["courier_id"].eqNullSafe(F.col("_w_c"))], "left")
-    pt = per_trip.select(*[F.col(k).alias(f"_p_{k}") for k in ROW_KEY], F.col("courier_id").alias("_p_c"),
-                         F.col("incentive_total").alias("_per_trip"), F.col("adjustment").alias("_adjustment"))
-    j = j.join(pt, [j[k].eqNullSafe(F.col(f"_p_{k}")) for k in ROW_KEY]
-               + [j["courier_id"].eqNullSafe(F.col("_p_c"))], "left")
+    # All pay of a delivery row in one table of sums, so that the rows are joined once.
+    parts = [trip_pay.select(*ROW_KEY, "base_pay", "bonus_pay"),
+             weekly.select(*ROW_KEY, F.col("incentive_total").alias("_weekly")),
+             per_trip.select(*ROW_KEY, F.col("incentive_total").alias("_per_trip"), F.col("adjustment").alias("_adjustment"))]
+    paid = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    amounts = [F.sum(c).alias(c) for c in paid.columns if c not in ROW_KEY]
+    j = join_on_row_key(j, paid.groupBy(*ROW_KEY).agg(*amounts), "left")
     shop_share = F.when(F.col("_n_picked") == 0, F.col("_shop").cast("double") / F.col("_n")).when(
         F.col("_picked"), F.col("_shop").cast("double") / F.col("_n_picked")).otherwise(0.0)
     comp_share = F.col("_comp").cast("double") / F.col("_n") + shop_share

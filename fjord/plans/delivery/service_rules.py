@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fjord.functions.rules import classify, flag, rule_applies
 from fjord.functions.time import add_minutes, minutes_between, to_local
-from fjord.plans.delivery.dimensions import join_headers, with_zone
+from fjord.plans.delivery.dimensions import join_headers, join_shipments, with_zone
 from fjord.plans.delivery.events import ROW_KEY
 
 # A courier who waits longer than this at the store was held up by the order.
@@ -32,7 +32,8 @@ def _met(rule: Row) -> Column:
     return F.col("delivered_ts") <= add_minutes(f"h_{rule['basis']}", rule["minutes"])
 
 
-def service_levels(rows: DataFrame, headers: DataFrame, zones: DataFrame, deadlines: list[Row]) -> DataFrame:
+def service_levels(rows: DataFrame, headers: DataFrame, zones: DataFrame, deadlines: list[Row],
+                   keep: list[str] = ROW_KEY) -> DataFrame:
     """Delivery rows with their deadline's rule, on-time verdicts, defect class and the day it is booked on.
 
     The first deadline rule counts that fits the row and whose basis is known. The policies differ
@@ -44,6 +45,7 @@ def service_levels(rows: DataFrame, headers: DataFrame, zones: DataFrame, deadli
     the courier waited long at the store; 2: the trip was requested too shortly before the slot's
     end; 3: the own fleet for neither reason; 4: a partner for neither reason; 5: never
     delivered. It is booked on the day of its slot's end, else of its delivery, cancellation or request.
+    The columns `keep` of the rows come first.
     """
     r = with_zone(join_headers(rows, headers, ["slot_start", "slot_end", "fulfilment", "promise_date"]), zones)
     values = {"channel": F.col("channel"), "fulfilment": F.col("h_fulfilment"), "client_id": F.trim("client_id")}
@@ -67,7 +69,7 @@ def service_levels(rows: DataFrame, headers: DataFrame, zones: DataFrame, deadli
         (F.col("own_fleet") == 1, F.lit(3)),
     ], default=F.lit(4)))
     day = _local_date(F.coalesce("h_slot_end", "delivered_ts", "cancelled_ts", "requested_ts"))
-    return r.select(*ROW_KEY, "deadline_rule", "on_time_exception", "on_time_defect", "on_time_standard",
+    return r.select(*keep, "deadline_rule", "on_time_exception", "on_time_defect", "on_time_standard",
                     defect.cast("int").alias("defect_class"), F.when(defect.isNotNull(), day).alias("defect_date"))
 
 
@@ -97,12 +99,9 @@ def cancellation_root_cause(rows: DataFrame, headers: DataFrame, ship_status: Da
     A reason that names the customer, stock, weather or a duplicate is taken at its word. Else the
     cause lies where the delivery got stuck: the milestones are followed from the last one back.
     """
-    status = ship_status.select(F.col("shipment_id").alias("_st_ship"), F.col("status").alias("_ship_status"),
-                                F.col("cancel_reason").alias("_oms_reason"))
-    r = join_headers(rows, headers, ["slot_start"])
-    r = r.join(status, r["shipment_id"] == status["_st_ship"], "left")
-    r = r.filter(F.col("cancelled_ts").isNotNull() | (F.col("_ship_status") == "cancelled"))
-    text = F.lower(F.concat_ws(" ", "_oms_reason", "_cancel_reason"))
+    r = join_shipments(join_headers(rows, headers, ["slot_start"]), ship_status, ["status", "cancel_reason"])
+    r = r.filter(F.col("cancelled_ts").isNotNull() | (F.col("s_status") == "cancelled"))
+    text = F.lower(F.concat_ws(" ", "s_cancel_reason", "_cancel_reason"))
     stated = classify([(text.contains(part), cause) for part, cause in STATED_CAUSES])
     late = minutes_between(F.col("h_slot_start"), F.col("at_store_ts")) > ARRIVAL_GRACE_MINUTES
     inferred = classify([
@@ -138,15 +137,13 @@ def cancellation_taxonomy(rows: DataFrame, ship_status: DataFrame, reasons: list
     the order system first). The indicators tell what either text says. Without any text,
     subcategory and cause are NULL.
     """
-    st = ship_status.select(F.col("shipment_id").alias("_st_ship"), F.col("status").alias("_ship_status"),
-                            F.col("cancel_reason").alias("_oms_reason"))
-    r = rows.join(st, rows["shipment_id"] == st["_st_ship"], "left")
-    r = r.filter(F.col("cancelled_ts").isNotNull() | (F.col("_ship_status") == "cancelled"))
+    r = join_shipments(rows, ship_status, ["status", "cancel_reason"])
+    r = r.filter(F.col("cancelled_ts").isNotNull() | (F.col("s_status") == "cancelled"))
     channel = F.col("channel")
-    first = F.when(channel == "first_party", F.coalesce("_oms_reason", "_cancel_reason")).otherwise(
-        F.coalesce("_cancel_reason", "_oms_reason"))
+    first = F.when(channel == "first_party", F.coalesce("s_cancel_reason", "_cancel_reason")).otherwise(
+        F.coalesce("_cancel_reason", "s_cancel_reason"))
     subcategory, cause = classify_reason(first, channel, reasons)
-    causes = [classify_reason(F.col(c), channel, reasons)[1] for c in ("_cancel_reason", "_oms_reason")]
+    causes = [classify_reason(F.col(c), channel, reasons)[1] for c in ("_cancel_reason", "s_cancel_reason")]
 
     def either(name: str) -> Column:
         return flag((causes[0] == name) | (causes[1] == name))

@@ -154,23 +154,49 @@ def nps_rollup(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataF
     return roll
 
 
+HEADER_FACTS = ["fulfilment", "slot_start", "slot_end", "promise_date", "fulfilment_type"]
+
+
+def _shared_features(d: DeliveryData) -> DataFrame:
+    """What delivery rows share with others of their trip, order or shipment, by row key.
+
+    Only the keys travel through these joins, not the wide rows.
+    """
+    ship = (d.ship_status.select("shipment_id", F.col("status").alias("shipment_status"))
+            .join(d.picks.select("shipment_id", "on_time_pick"), "shipment_id", "full")
+            .join(attr.basket_metrics(d.lines), "shipment_id", "full")
+            .join(attr.delivery_csat(d.table("survey_answers")), "shipment_id", "left")
+            .join(canc.reconcile_status(d.ship_status, d.rows).select("shipment_id", "final_status"),
+                  "shipment_id", "left"))
+    keys = d.rows.select(*ROW_KEY)
+    shared = keys.join(ship, "shipment_id", "left")
+    shared = shared.join(attr.order_flags(d.lines, d.rows), "order_id", "left")
+    shared = shared.join(ev.offer_funnel(d.events_any), ["order_id", "trip_id"], "left")
+    return shared.join(attr.trip_batching(d.rows, d.headers), "trip_id", "left")
+
+
 def wide_fact(d: DeliveryData) -> DataFrame:
     """The wide delivery fact: one row per delivery row with every feature table attached.
 
     Every feature table is unique on its join key, so each left join keeps the row
     count. Row-level features are joined on the row key; shipment, order and trip
-    features on those keys. in_service_period tells whether the own fleet served the
+    features on those keys. `d` is materialized. in_service_period tells whether the own fleet served the
     store at that time.
     """
-    base = join_on_row_key(d.rows.drop(*ev.HELPER_COLUMNS), slot_fact(d), "left")
+    fact = dim.join_slot(d.rows, slot_fact(d), SLOT_FACT_COLUMNS[3:], "left")
+    fact = dim.join_headers(fact, d.headers, HEADER_FACTS)
+    fact = svc.on_time_arrival(fact, d.headers, d.picks, d.zones, fact.columns)
+    fact = svc.late_assignment(fact, d.headers, d.picks, fact.columns)
+    fact = svc.stage_durations(fact, fact.columns)
+    fact = svc.courier_to_store_distance(fact, d.stores, fact.columns)
+    fact = rules.service_levels(fact, d.headers, d.zones, d.deadlines, fact.columns).withColumnRenamed("on_time_standard", "standard")
+    known = [*ev.MILESTONE_COLUMNS, "courier_id", "carrier", "own_fleet", *SLOT_FACT_COLUMNS[3:]]
+    computed = fact.columns[fact.columns.index("on_time_arrival"):]
+    fact = fact.select(*known, *computed, *[f"h_{c}" for c in HEADER_FACTS])
+    reasons = d.events_any.filter(F.col("reason").isNotNull()).select("event_id", *ROW_KEY, "reason").distinct()
     per_row = [
-        svc.on_time_arrival(d.rows, d.headers, d.picks, d.zones),
-        svc.late_assignment(d.rows, d.headers, d.picks),
-        svc.stage_durations(d.rows),
-        svc.courier_to_store_distance(d.rows, d.stores),
-        rules.service_levels(d.rows, d.headers, d.zones, d.deadlines).withColumnRenamed("on_time_standard", "standard"),
         canc.rolled_orders(d.rows, d.headers).select(*ROW_KEY, "attempt_no", "rolled", "roll_count"),
-        canc.dominant_cancel_reason(d.rows, d.events),
+        canc.dominant_cancel_reason(d.rows, reasons),
         rules.cancellation_root_cause(d.rows, d.headers, d.ship_status),
         rules.cancellation_taxonomy(d.rows, d.ship_status, d.reasons).select(*ROW_KEY, "subcategory", "cause"),
         ct.spread_daily_time(d.rows).select(*ROW_KEY, F.col("busy_share").alias("courier_min")),
@@ -178,25 +204,10 @@ def wide_fact(d: DeliveryData) -> DataFrame:
                       pay.weekly_incentives(d.payments, d.rows, d.slot),
                       pay.trip_incentives(d.payments, d.rows, d.slot), d.slot).drop("courier_id"),
         pay.allocate_tips(d.payments, d.rows).drop("courier_id"),
+        _shared_features(d),
     ]
-    fact = base
     for table in per_row:
         fact = join_on_row_key(fact, table, "left")
-    heads = d.headers.select("order_id", "shipment_id", "fulfilment", "slot_start", "slot_end", "promise_date")
-    ftype = attr.fulfilment_type(d.headers)
-    fact = dim.join_headers(fact, heads.join(ftype, ["order_id", "shipment_id"]),
-                            ["fulfilment", "slot_start", "slot_end", "promise_date", "fulfilment_type"])
-    ship = (d.ship_status.select("shipment_id", F.col("status").alias("shipment_status"))
-            .join(d.picks.select("shipment_id", "on_time_pick"), "shipment_id", "full")
-            .join(attr.basket_metrics(d.lines), "shipment_id", "full")
-            .join(attr.delivery_csat(d.table("survey_answers")), "shipment_id", "left")
-            .join(canc.reconcile_status(d.ship_status, d.rows).select("shipment_id", "final_status"),
-                  "shipment_id", "left"))
-    fact = fact.join(ship.withColumnRenamed("shipment_id", "_ship"), F.col("shipment_id") == F.col("_ship"),
-                     "left").drop("_ship")
-    fact = fact.join(attr.order_flags(d.lines, d.rows), "order_id", "left")
-    fact = fact.join(ev.offer_funnel(d.events), ["order_id", "trip_id"], "left")
-    fact = fact.join(attr.trip_batching(d.rows, d.headers), "trip_id", "left")
     weeks = dim.fiscal_weeks(d.table("calendar")).select(F.col("cal_date").alias(DAY), "fiscal_week")
     fact = fact.join(weeks, DAY, "left")
     fact = fact.join(dim.store_service_periods(d.slot, d.rows, d.stores), "store_id", "left")

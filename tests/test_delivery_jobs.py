@@ -10,6 +10,7 @@ from fjord.plans.delivery import courier_time as ct
 from fjord.plans.delivery import dimensions as dim
 from fjord.plans.delivery import pay
 from fjord.queries import delivery, incremental
+from fjord.queries.delivery import DeliveryData
 
 T = dt.datetime
 D = dt.date
@@ -214,3 +215,15 @@ def test_weekly_earnings_by_kind_of_pay(spark):
     assert set(got) == {D(2023, 12, 31), D(2024, 1, 7)}
     assert tuple(got[D(2024, 1, 7)])[2:] == (10, 1, 2, 4, -1, 16, 2, 8)
     assert tuple(got[D(2023, 12, 31)])[2:] == (10, 1, 2, 0, 0, 13, 0, None)
+
+
+def test_stored_delivery_rows_are_not_joined_to_their_orders_again(spark, tiny):
+    from fjord.plans.delivery import service, service_rules
+    lazy, stored = DeliveryData(spark, tiny), DeliveryData(spark, tiny).materialize()
+    for features in (lambda d: service.on_time_arrival(d.rows, d.headers, d.picks, d.zones),
+                     lambda d: service_rules.service_levels(d.rows, d.headers, d.zones, d.deadlines),
+                     lambda d: service_rules.cancellation_taxonomy(d.rows, d.ship_status, d.reasons),
+                     lambda d: d.slot):
+        got = features(stored)
+        assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(got.collect(), key=repr) == sorted(features(lazy).collect(), key=repr)
