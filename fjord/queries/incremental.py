@@ -55,11 +55,11 @@ def slot_fact(d: DeliveryData) -> DataFrame:
     return d.slot.select(*SLOT_FACT_COLUMNS)
 
 
-def _ensure_fact(spark: SparkSession, root: str, as_of: _dt.date) -> str:
+def _ensure_fact(spark: SparkSession, root: str, as_of: _dt.date, data: DeliveryData | None = None) -> str:
     """Store the full-history fact if the table does not exist yet; return its path."""
     path = _paths(spark, root)["fact"]
     if not versions(spark, path):
-        create_days(slot_fact(DeliveryData(spark, root, as_of=as_of)), path, DAY)
+        create_days(slot_fact(data or DeliveryData(spark, root, as_of=as_of)), path, DAY)
     return path
 
 
@@ -76,11 +76,14 @@ def delivery_fact_range_replace(spark: SparkSession, root: str, as_of: _dt.date
     return stored.select(*ROW_KEY, DAY, "service_hour")
 
 
-def daily_fact_backup(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Copy the newest service day of the stored fact into the backup, replacing that day."""
+def daily_fact_backup(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, data: DeliveryData | None = None) -> DataFrame:
+    """Copy the newest service day of the stored fact into the backup, replacing that day.
+
+    data, here and below: the run's data over the whole event log, materialized, if the caller has it.
+    """
     configure(spark)
     backup = _paths(spark, root)["fact_backup"]
-    fact = read_days(spark, _ensure_fact(spark, root, as_of), DAY)
+    fact = read_days(spark, _ensure_fact(spark, root, as_of, data), DAY)
     newest = fact.agg(F.max(DAY)).first()[0]
     write_days(fact, backup, DAY, newest, newest)
     stored = read_days(spark, backup, DAY, fact.schema).filter(F.col(DAY) == newest)
@@ -142,9 +145,9 @@ def update_order_lines(lines: DataFrame, path: str) -> DataFrame:
     return merged.filter("given").select("shipment_id", "line_no", "record_ts", *dim.PICK_COLUMNS)
 
 
-def nps_rollup(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+def nps_rollup(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, data: DeliveryData | None = None) -> DataFrame:
     """Net-promoter counts; the stored roll-up is replaced for the last 7 service days."""
-    d = DeliveryData(spark, root, as_of=as_of)
+    d = data or DeliveryData(spark, root, as_of=as_of)
     roll = attr.nps_rollup(d.table("survey_answers"), d.rows, d.slot, d.headers)
     path = _paths(spark, root)["nps_rollup"]
     if versions(spark, path):
@@ -230,7 +233,7 @@ REFRESHED_COLUMNS = [*ROW_KEY, DAY, "courier_id", "at_store_ts", "dispatched_ts"
                      "final_status", "cause", "defect_class", "base_pay", "bonus_pay", "incentive_pay"]
 
 
-def refresh_delivery_facts(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+def refresh_delivery_facts(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, data: DeliveryData | None = None) -> DataFrame:
     """Keep the stored wide fact: replace its last 18 service days, leave older ones as they were.
 
     The first run stores the facts as they were known at the start of `as_of`, from the events that had
@@ -239,7 +242,7 @@ def refresh_delivery_facts(spark: SparkSession, root: str, as_of: _dt.date = AS_
     path = _paths(configure(spark), root)["wide_fact"]
     if not versions(spark, path):
         create_days(wide_fact(DeliveryData(spark, root, as_of, ingested_before=as_of).materialize()), path, DAY)
-    facts = wide_fact(DeliveryData(spark, root, as_of).materialize())
+    facts = wide_fact(data or DeliveryData(spark, root, as_of).materialize())
     write_days(facts, path, DAY, as_of - _dt.timedelta(days=REPLACE_DAYS), as_of)
     return read_days(spark, path, DAY, facts.schema).select(REFRESHED_COLUMNS)
 
@@ -277,7 +280,8 @@ def delivery_evening_refresh(spark: SparkSession, root: str, as_of: _dt.date = A
     configure(spark)
     paths = _paths(spark, root)
     report = []
-    backup = daily_fact_backup(spark, root, as_of)
+    d = DeliveryData(spark, root, as_of=as_of).materialize()
+    backup = daily_fact_backup(spark, root, as_of, d)
     report.append(("fact_backup", backup.count()))
     replaced = delivery_fact_range_replace(spark, root, as_of)
     report.append(("delivery_fact", read_days(spark, paths["fact"], DAY).count()))
@@ -285,13 +289,12 @@ def delivery_evening_refresh(spark: SparkSession, root: str, as_of: _dt.date = A
     report.append(("delivery_fact_snapshot", sinks.snapshot_table(
         spark, read_days(spark, paths["fact"], DAY), paths["fact_snapshot"], "delivery_fact_snapshot",
         "Published copy of the delivery fact after the refresh", ["service_date"])))
-    nps_rollup(spark, root, as_of)
+    nps_rollup(spark, root, as_of, d)
     report.append(("nps_rollup", read_days(spark, paths["nps_rollup"], DAY).count()))
-    report.append(("wide_fact", refresh_delivery_facts(spark, root, as_of).count()))
+    report.append(("wide_fact", refresh_delivery_facts(spark, root, as_of, d).count()))
     dashboard_extracts(spark, root)
     for name in ("dashboard_days", "dashboard_weeks", "dashboard_returns"):
         report.append((name, sinks.published(spark, paths[name]).count()))
-    d = DeliveryData(spark, root, as_of=as_of).materialize()
     tables = {
         "courier_segments": sc.courier_segments(d.roster, d.rolling),
         "store_risk": d.risk,

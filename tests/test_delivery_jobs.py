@@ -227,3 +227,14 @@ def test_stored_delivery_rows_are_not_joined_to_their_orders_again(spark, tiny):
         got = features(stored)
         assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
         assert sorted(got.collect(), key=repr) == sorted(features(lazy).collect(), key=repr)
+
+
+def test_jobs_of_one_run_share_its_delivery_data(spark, tiny, scratch, monkeypatch):
+    spark.conf.set("spark.fjord.store", f"{scratch}/shared-run")
+    try:
+        data = DeliveryData(spark, tiny).materialize()
+        monkeypatch.setattr(incremental, "DeliveryData", None)  # nothing reads the event log again
+        assert incremental.daily_fact_backup(spark, tiny, data=data).count() > 0
+        assert incremental.nps_rollup(spark, tiny, data=data).count() > 0
+    finally:
+        spark.conf.unset("spark.fjord.store")
