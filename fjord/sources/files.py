@@ -90,6 +90,9 @@ def ingest_archives(archives: DataFrame, schema: T.StructType) -> DataFrame:
 
 # Types that a column of text can turn out to have, the first that fits counts.
 INFERRED = ("boolean", "bigint", "date", "timestamp_ntz", "double")
+# How Spark writes values of these types. Casting any other text to them raises an exception inside Spark,
+# which takes about ten times as long as this test.
+WRITTEN_AS = {"boolean": "^(true|false)$", "bigint": "^-?[0-9]+$", "double": "^(-?[0-9]+[.][0-9]+(E-?[0-9]+)?|NaN|-?Infinity)$"}
 UNREADABLE_FILES = "unreadable_files"
 
 
@@ -155,7 +158,8 @@ def describe_records(records: DataFrame) -> DataFrame:
     cells = records.select("table_name", F.posexplode("names").alias("place", "column_name"), "cells").withColumn(
         "value", F.get("cells", F.col("place")))
     value = F.col("value")
-    fits = [F.bool_and(F.coalesce(value.try_cast(kind).cast("string") == value, value.isNull())).alias(kind) for kind in INFERRED]
+    typed = {kind: F.when(value.rlike(WRITTEN_AS[kind]), value) if kind in WRITTEN_AS else value for kind in INFERRED}
+    fits = [F.bool_and(F.coalesce(text.try_cast(kind).cast("string") == value, value.isNull())).alias(kind) for kind, text in typed.items()]
     columns = cells.groupBy("table_name", "column_name").agg(F.min("place").alias("place"), F.count(value).alias("filled"), *fits)
     kind = F.when(F.col("filled") == 0, "string")
     for name in INFERRED:

@@ -82,3 +82,13 @@ def test_only_days_with_new_lines_or_filled_gaps_are_written_again(spark, scratc
                         ("b", 1, 4, 6, None), ("a", 2, 4, 8, 9)}
     newest = versions(spark, path)[-1]
     assert newest.days == [(dt.date(2024, 5, 3), dt.date(2024, 5, 4))]
+
+
+def test_types_are_tried_only_on_text_that_can_have_them(spark):
+    from fjord.sources.files import describe_records
+    values = {"boolean": ["true", "false"], "bigint": ["-12", "0"], "double": ["1.5", "1.0E10", "-Infinity", "NaN"],
+              "date": ["2024-05-02"], "string": ["007", "1.50", "yes", "12 "]}
+    rows = [("t", [kind], [value]) for kind, texts in values.items() for value in texts]
+    found = describe_records(spark.createDataFrame(rows, "table_name string, names array<string>, cells array<string>"))
+    assert {r["column_name"]: r["data_type"] for r in found.collect()} == {kind: kind for kind in values}
+    assert "RLIKE" in found._jdf.queryExecution().analyzed().toString().upper()
