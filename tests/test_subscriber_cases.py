@@ -179,9 +179,9 @@ def test_archived_records_keep_quoted_line_breaks(spark):
     files = spark.createDataFrame([("a.zip", bytearray(data.getvalue())), ("b.zip", None)], "path string, content binary")
     got = ingest_archives(files, EXPORTED_RECORD).drop("archive", "member").collect()
     assert sorted(map(tuple, got), key=repr) == sorted([
-        ("complaints", 1, "c1", D(2024, 5, 2), Decimal("12.58"), 'slow, then\n"gone"'),
-        ("complaints", 2, None, None, None, None),
-        ("complaints", 3, None, None, None, "late"), ("complaints", None, None, None, None, "early")], key=repr)
+        ("complaints", None, 1, "c1", D(2024, 5, 2), Decimal("12.58"), 'slow, then\n"gone"'),
+        ("complaints", None, 2, None, None, None, None),
+        ("complaints", None, 3, None, None, None, "late"), ("complaints", None, None, None, None, None, "early")], key=repr)
 
 
 def test_all_archived_records_arrive(spark, tiny):
