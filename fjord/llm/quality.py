@@ -114,30 +114,49 @@ def estimate_reliability(patterns: np.ndarray, counts: np.ndarray, turns: int =
     return 1 - guess[:, 0] / guess.sum(axis=1)
 
 
-def telling(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Whether each feature's presence depends on the label by more than chance (a G-test)."""
-    everywhere, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    bad = np.bincount(everywhere, labels[owner], minlength=FEATURES)
-    seen = np.bincount(everywhere, minlength=FEATURES)
-    base = labels.mean()
+def telling(examples: DataFrame) -> np.ndarray:
+    """Whether each feature's presence depends on the label by more than chance (a G-test).
+
+    Spark counts the features of all examples; only one row for each feature comes to the driver.
+    The intercept's place counts the examples themselves, and it is always among the telling ones.
+    """
+    present = F.explode(F.concat("features", F.array(F.lit(FEATURES)))).alias("feature")
+    counts = examples.select(present, "label").groupBy("feature").agg(F.count("*").alias("seen"), F.sum("label").alias("bad")).toArrow()
+    seen, bad = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
+    for name, column in (("seen", seen), ("bad", bad)):
+        column[counts["feature"].to_numpy()] = counts[name].to_numpy()
+    base = bad[FEATURES] / max(1, seen[FEATURES])
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = (np.where(bad > 0, bad * np.log(bad / (seen * base)), 0)
                 + np.where(seen - bad > 1e-6, (seen - bad) * np.log((seen - bad) / (seen * (1 - base))), 0))
-    return 2 * gain > CHANCE
+    use = 2 * gain > CHANCE
+    use[FEATURES] = True
+    return use
+
+
+def only_telling(examples: DataFrame) -> pa.Table:
+    """The examples with their telling features, the intercept's last.
+
+    Leaving out chance words keeps long texts from adding up their noise, and most of the sample off the driver.
+    """
+    use = telling(examples)
+
+    @F.pandas_udf("array<int>")
+    def select(features: pd.Series) -> pd.Series:
+        return features.map(lambda f: np.append(f[use[f]], np.int32(FEATURES)))
+
+    return examples.select(select("features").alias("features"), "label").toArrow()
 
 
 def fit_scorer(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 30, rate: float = 1.0,
                penalty: float = 3e-4, seed: int = 0) -> np.ndarray:
-    """Logistic regression on the telling ones of each row's features; the last weight is the intercept.
+    """Logistic regression on each row's features; the last weight is the intercept.
 
-    Leaving out chance words keeps long texts from adding up their noise. Adaptive steps on
-    small batches, with an L1 penalty; the result is the mean of the later epochs.
+    Adaptive steps on small batches, with an L1 penalty; the result is the mean of the later epochs.
     """
     weights, squares = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-3)
     if not rows:
         return weights.astype(np.float32)
-    use = telling(rows, labels)
-    rows = [np.append(r[use[r]], FEATURES) for r in rows]
     order = np.random.default_rng(seed)
     total = np.zeros_like(weights)
     for epoch in range(epochs):
@@ -238,11 +257,12 @@ def train(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
     counts = tally.groupby("votes")["n"].sum()  # at most 3 ** 6 rows
     codes = counts.index.to_numpy(np.int64)
     patterns = codes[:, None] // 3 ** np.arange(len(HEURISTICS) + REVIEWS) % 3
-    reject = dict(zip(codes.tolist(), estimate_reliability(patterns, counts.to_numpy(float)), strict=True))
+    reject = dict(zip(codes.tolist(), estimate_reliability(patterns, counts.to_numpy(float)).tolist(), strict=True))
     if enough:
         own, flagged = (tally["used"][tally["picked"] == side].sum() for side in (True, False))
         share = int(share * min(1.0, FLAGGED * own / max(1, flagged)))
-    rows = voted.filter(F.col("features").isNotNull() & (F.col("picked") | (F.col("draw") < share))).toArrow()
+    rates = docs.sparkSession.createDataFrame(list(reject.items()), "votes int, label double")
+    examples = only_telling(voted.filter(F.col("features").isNotNull() & (F.col("picked") | (F.col("draw") < share)))
+                            .join(F.broadcast(rates), "votes").select("features", "label"))
     scratch.drop("votes", "reviewed")
-    return Scorer(fit_scorer([np.asarray(f.values) for f in rows["features"]],
-                             np.array([reject[v] for v in rows["votes"].to_pylist()])))
+    return Scorer(fit_scorer([np.asarray(f.values) for f in examples["features"]], examples["label"].to_numpy()))

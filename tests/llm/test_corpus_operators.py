@@ -294,3 +294,10 @@ def test_quality_filter_without_reviews_and_on_odd_rows(spark):
     assert all((r["reject_score"] > 0.5) == (r["doc_id"] is not None and 200 <= r["doc_id"] < 240) for r in scores)
     empty = docs.limit(0)
     assert quality.train(empty).score(empty).count() == 0
+
+
+def test_quality_filter_fetches_only_telling_features(spark):
+    # made-up examples: feature 0 or 1 tells the label, and each example has 50 features of its own
+    rows = [([i % 2, *range(100 + 50 * i, 150 + 50 * i)], float(i % 2)) for i in range(200)]
+    examples = quality.only_telling(spark.createDataFrame(rows, "features array<int>, label double")).to_pylist()
+    assert examples == [{"features": [i % 2, quality.FEATURES], "label": float(i % 2)} for i in range(200)]
