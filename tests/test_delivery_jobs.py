@@ -238,3 +238,21 @@ def test_jobs_of_one_run_share_its_delivery_data(spark, tiny, scratch, monkeypat
         assert incremental.nps_rollup(spark, tiny, data=data).count() > 0
     finally:
         spark.conf.unset("spark.fjord.store")
+
+
+def test_one_line_per_shipment_stands_for_all_its_lines(spark, tiny):
+    lines, events = DeliveryData(spark, tiny).lines, DeliveryData(spark, tiny).events_any
+    fewer = dim.shipment_lines(lines)
+    assert fewer.count() == lines.select("order_id", "shipment_id").distinct().count() < lines.count()
+    for table in (lambda t: dim.order_headers(t, events), dim.shipment_status, dim.on_time_pick):
+        assert sorted(table(fewer).collect(), key=repr) == sorted(table(lines).collect(), key=repr)
+
+
+def test_data_of_an_earlier_day_are_taken_from_later_ones(spark, tiny, monkeypatch):
+    later, day = DeliveryData(spark, tiny).materialize(), D(2024, 4, 1)
+    own = DeliveryData(spark, tiny, ingested_before=day).materialize()
+    monkeypatch.setattr(DeliveryData, "lines", None)  # nothing reads the order lines again
+    shared = DeliveryData(spark, tiny, ingested_before=day).materialize(later)
+    assert 0 < shared.events_any.count() < later.events_any.count()
+    for name in ("events_any", "headers", "rows", "zones"):
+        assert sorted(getattr(shared, name).collect(), key=repr) == sorted(getattr(own, name).collect(), key=repr)
