@@ -240,9 +240,10 @@ def refresh_delivery_facts(spark: SparkSession, root: str, as_of: _dt.date = AS_
     arrived by then. Returns the whole stored table.
     """
     path = _paths(configure(spark), root)["wide_fact"]
+    data = data or DeliveryData(spark, root, as_of).materialize()
     if not versions(spark, path):
-        create_days(wide_fact(DeliveryData(spark, root, as_of, ingested_before=as_of).materialize()), path, DAY)
-    facts = wide_fact(data or DeliveryData(spark, root, as_of).materialize())
+        create_days(wide_fact(DeliveryData(spark, root, as_of, ingested_before=as_of).materialize(data)), path, DAY)
+    facts = wide_fact(data)
     write_days(facts, path, DAY, as_of - _dt.timedelta(days=REPLACE_DAYS), as_of)
     return read_days(spark, path, DAY, facts.schema).select(REFRESHED_COLUMNS)
 
