@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fjord.llm.scratch import Scratch
@@ -22,7 +22,7 @@ def _linked_to_least(links: DataFrame, downward: bool) -> DataFrame:
             least.select("least", F.col(node).alias("far")))
     else:
         moved = moved.filter(F.col(other) > F.col(node)).select("least", F.col(other).alias("far"))
-    return moved.filter("least < far").select(F.col("least").alias("a"), F.col("far").alias("b")).distinct()
+    return moved.filter("least < far").select(F.col("least").alias("a"), F.col("far").alias("b"))
 
 
 def components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
@@ -32,14 +32,16 @@ def components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     nodes until they form stars; the number of turns grows with the logarithm of the size.
     No node's neighbours are gathered in one place.
     """
-    current = scratch.table(links.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                            .distinct(), f"{name}-0")
+    def stored(turn: int, df: DataFrame) -> tuple[DataFrame, dict]:
+        state = Observation()
+        watched = df.distinct().observe(state, F.count("*").alias("links"), F.sum(
+            F.xxhash64("a", "b").cast("decimal(20,0)")).alias("hashes"))
+        return scratch.table(watched, f"{name}-{turn}"), state.get
+
+    current, state = stored(0, links.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     turn, before = 0, None
-    while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            break
+    while state != before:
         before, turn = state, turn + 1
-        current = scratch.table(_linked_to_least(_linked_to_least(current, False), True), f"{name}-{turn}")
+        current, state = stored(turn, _linked_to_least(_linked_to_least(current, False), True))
         scratch.drop(f"{name}-{turn - 1}")
     return current.select(F.col("b").alias("node"), F.col("a").alias("component"))
