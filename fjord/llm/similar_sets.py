@@ -7,10 +7,13 @@ done with them here never compares all sets under a key:
    Overlaps are counted for each pair and fragment and summed by pair.
 2. Groups. Equal sets count as one. Of the others under a common key, each is first
    compared with one partner.
-3. Families. Sets not connected by that are described by their differences from what most
+3. Rare keys. Sets not connected by that are compared in pairs under keys of few sets.
+4. Families. Under the other keys they are described by their differences from what most
    of their family shares. Two similar sets either both lie close to that common core, and
    then so does the set closest to it, which links them; or they share differences, and the
    rarest of these bring them together.
+
+Before whole sets are compared, short marks tell most pairs that differ too much.
 """
 
 from __future__ import annotations
@@ -28,13 +31,14 @@ from fjord.llm.components import components
 from fjord.llm.scratch import Scratch
 from fjord.llm.words import mix, slices, split_words
 
-# Fragments in which overlaps are counted.
-FRAGMENTS = 4
-# Comparisons with a single partner before those within families.
-STAR_ROUNDS = 2
-# Shares in which keys and differences are matched one after the other, so that the disk
-# holds the shuffles of one share at a time.
+# Keys, overlaps and differences of many documents are matched in shares one after the other,
+# so that the disk holds the shuffles of one share at a time: one more for so many documents.
 SHARES = 4
+DOCUMENTS_A_SHARE = 75_000
+# Sets under a key up to which all of them are compared in pairs.
+FEW = 32
+# Bits of a set's marks: each tells whether the set has an odd number of the shingles that fall on it.
+MARKS = 512
 
 # Takes the sorted shingle hashes of several sets and where each set begins; returns keys
 # and the number of the set that each key belongs to, ordered by set.
@@ -58,6 +62,13 @@ def set_hashes(items: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(np.diff(first) > 0, mix(total[first[1:]] - total[first[:-1]]), np.uint64(0)).astype(np.int64)
 
 
+def set_marks(items: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Marks of each set, as rows of 64-bit words. Two sets differ in at least as many shingles as marks."""
+    n = len(first) - 1
+    at = np.repeat(np.arange(n) * MARKS, np.diff(first)) + (mix(items) >> np.uint64(32)).astype(np.int64) % MARKS
+    return np.packbits((np.bincount(at, minlength=n * MARKS) & 1).astype(bool)).view(np.int64).reshape(n, MARKS // 64)
+
+
 def _sets(docs: DataFrame, width: int, set_keys: KeyFunction) -> DataFrame:
     """id, n_shingles, set_hash (0: empty) and, once for each set in a task, its keys."""
     schema = T.StructType([T.StructField("id", docs.schema[0].dataType), T.StructField("n_shingles", T.LongType()),
@@ -84,21 +95,24 @@ def _sets(docs: DataFrame, width: int, set_keys: KeyFunction) -> DataFrame:
     return docs.mapInArrow(summarise, schema)
 
 
-def _members(listed: DataFrame, scratch: Scratch) -> DataFrame:
-    """Sets under the keys that several sets share: key, set_hash, n_shingles."""
+def _members(listed: DataFrame, n: int, scratch: Scratch) -> DataFrame:
+    """Sets under the keys that several sets share: key, set_hash, n_shingles. Matched in n shares."""
     shares = []
-    for turn in range(SHARES):
+    for turn in range(n):
         own = (listed.select("set_hash", "n_shingles", F.explode("keys").alias("key"))
-               .filter(F.pmod("key", F.lit(SHARES)) == turn))
+               .filter(F.pmod("key", F.lit(n)) == turn))
         shared = (own.groupBy("key").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
                   .filter("low < high").select("key"))
         shares.append(scratch.table(own.join(shared, "key").distinct(), f"members{turn}"))
     return reduce(DataFrame.unionByName, shares)
 
 
-def _parts(docs: DataFrame, width: int) -> DataFrame:
-    """Shingle hashes of the sets named by set_hash, by fragment of the order: set_hash, fragment, items."""
-    bounds = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
+def _parts(docs: DataFrame, width: int, n: int) -> DataFrame:
+    """Shingle hashes of the sets named by set_hash, by fragment of the order: set_hash, fragment, items, marks.
+
+    There are n fragments; the first one has the whole set's marks.
+    """
+    bounds = np.array([i * (1 << 64) // n for i in range(1, n)], dtype=np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,18 +123,28 @@ def _parts(docs: DataFrame, width: int) -> DataFrame:
                 cuts = [np.concatenate([[a], a + np.searchsorted(items[a:b], bounds), [b]])
                         for a, b in zip(first[own], first[own + 1], strict=True)]
                 parts = [pa.array(items[a:b].astype(np.int64)) for c in cuts for a, b in zip(c[:-1], c[1:], strict=True)]
+                marks = [m if i == 0 else None for m in set_marks(items, first)[own] for i in range(n)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(wanted[own], FRAGMENTS), pa.int64()),
-                     pa.array(np.tile(np.arange(FRAGMENTS), len(own)), pa.int32()),
-                     pa.array(parts, pa.list_(pa.int64()))], names=["set_hash", "fragment", "items"])
+                    [pa.array(np.repeat(wanted[own], n), pa.int64()), pa.array(np.tile(np.arange(n), len(own)), pa.int32()),
+                     pa.array(parts, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
+                    names=["set_hash", "fragment", "items", "marks"])
+
+    return docs.mapInArrow(cut, "set_hash long, fragment int, items array<long>, marks array<long>")
 
-    return docs.mapInArrow(cut, "set_hash long, fragment int, items array<long>")
 
+def _maybe_similar(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, sizes) without those whose marks tell that they differ too much."""
+    marks = parts.filter("fragment = 0")
+    differing = " + ".join(f"bit_count(marks_a[{i}] ^ marks_b[{i}])" for i in range(MARKS // 64))
+    return (pairs.join(marks.select(F.col("set_hash").alias("a"), F.col("marks").alias("marks_a")), "a")
+            .join(marks.select(F.col("set_hash").alias("b"), F.col("marks").alias("marks_b")), "b")
+            .filter(f"{100 + percent} * ({differing}) <= {100 - percent} * sizes").select("a", "b", "sizes"))
 
-def _similar(pairs: DataFrame, parts: DataFrame, percent: int, scratch: Scratch, name: str) -> DataFrame:
+
+def _similar(pairs: DataFrame, parts: DataFrame, n: int, percent: int, scratch: Scratch, name: str) -> DataFrame:
     """Those of the pairs (a, b, sizes) that are similar enough, written as table `name`."""
     overlaps = []
-    for fragment in range(FRAGMENTS):
+    for fragment in range(n):
         own = parts.filter(F.col("fragment") == fragment)
         left = own.select(F.col("set_hash").alias("a"), F.col("items").alias("items_a"))
         right = own.select(F.col("set_hash").alias("b"), F.col("items").alias("items_b"))
@@ -130,26 +154,21 @@ def _similar(pairs: DataFrame, parts: DataFrame, percent: int, scratch: Scratch,
     return scratch.table(counted.filter(F.expr(f"100 * common >= {percent} * (sizes - common)")).select("a", "b"), name)
 
 
-def _partners(rows: DataFrame, tested: DataFrame | None, percent: int) -> DataFrame:
-    """One pair (a, b, sizes) for each set that shares a key with one of another component.
+def _sizes_fit(a: str, b: str, percent: int) -> str:
+    return f"100 * least({a}.n_shingles, {b}.n_shingles) >= {percent} * greatest({a}.n_shingles, {b}.n_shingles)"
 
-    rows: key, set_hash, n_shingles, component. The partner is the least of those that are
-    the least under one of the set's keys and were not yet compared with it.
-    """
-    one = (rows.groupBy("key").agg(F.min(F.struct("component", "set_hash", "n_shingles")).alias("one")))
-    a, b = F.col("one.set_hash"), F.col("set_hash")
-    pairs = (one.join(rows, "key").filter(F.col("one.component") < F.col("component"))
-             .filter(F.expr(f"100 * least(one.n_shingles, n_shingles) >= {percent} * greatest(one.n_shingles, n_shingles)"))
-             .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), b.alias("mine"), a.alias("other"),
-                     (F.col("one.n_shingles") + F.col("n_shingles")).alias("sizes")))
-    if tested is not None:
-        pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-    return (pairs.groupBy("mine").agg(F.min(F.struct("other", "a", "b", "sizes")).alias("p"))
-            .select("p.a", "p.b", "p.sizes").distinct())
+
+def _partners(members: DataFrame, percent: int) -> DataFrame:
+    """One pair (a, b, sizes) for each set: with the least of those that are the least under one of its keys."""
+    one = members.groupBy("key").agg(F.min(F.struct("set_hash", "n_shingles")).alias("one"))
+    pairs = one.join(members.alias("m"), "key").filter("one.set_hash < m.set_hash").filter(_sizes_fit("one", "m", percent))
+    return pairs.groupBy(F.col("m.set_hash").alias("b")).agg(F.min(F.struct(
+        F.col("one.set_hash").alias("a"), (F.col("one.n_shingles") + F.col("m.n_shingles")).alias("sizes"))).alias("p")).select(
+            "p.a", "b", "p.sizes")
 
 
 def _apart(members: DataFrame, grouped: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
-    """Members with their components, under those keys that can still link two components.
+    """Members with their components and number, `sets`, under those keys that can still link two components.
 
     A key of only two sets cannot if these were compared or differ too much in size.
     """
@@ -158,12 +177,21 @@ def _apart(members: DataFrame, grouped: DataFrame, tested: DataFrame, percent: i
     one = F.struct("set_hash", "n_shingles")
     keys = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                    F.count("*").alias("sets"), F.min(one).alias("x"), F.max(one).alias("y")).filter(
-        f"low < high AND (sets > 2 OR 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles))")
+        f"low < high AND (sets > 2 OR {_sizes_fit('x', 'y', percent)})")
     settled = F.expr("sets = 2 AND x.set_hash = a AND y.set_hash = b")
-    return rows.join(keys.join(tested.select("a", "b"), settled, "left_anti").select("key"), "key", "left_semi")
+    return rows.join(keys.join(tested.select("a", "b"), settled, "left_anti").select("key", "sets"), "key")
+
+
+def _under_rare_keys(rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b, sizes) of sets of different components that share a key of few sets."""
+    rare = rows.filter(F.col("sets") <= FEW).select("key", "set_hash", "n_shingles", "component")
+    pairs = rare.alias("x").join(rare.alias("y"), F.expr(f"""
+        x.key = y.key AND x.set_hash < y.set_hash AND x.component <> y.component AND {_sizes_fit("x", "y", percent)}"""))
+    return pairs.select(F.col("x.set_hash").alias("a"), F.col("y.set_hash").alias("b"),
+                        (F.col("x.n_shingles") + F.col("y.n_shingles")).alias("sizes")).distinct()
 
 
-def _differences(rows: DataFrame, parts: DataFrame, scratch: Scratch) -> DataFrame:
+def _differences(rows: DataFrame, parts: DataFrame, n: int, scratch: Scratch) -> DataFrame:
     """Each set's differences from its family's core, by fragment.
 
     A family is what common keys connect; its core are the shingles in more than half of
@@ -178,7 +206,7 @@ def _differences(rows: DataFrame, parts: DataFrame, scratch: Scratch) -> DataFra
     half = sets.groupBy("family").agg((F.count("*") / 2).alias("half"))
     core_items = F.coalesce("core", F.array().cast("array<long>"))
     found = []
-    for fragment in range(FRAGMENTS):
+    for fragment in range(n):
         own = sets.join(parts.filter(F.col("fragment") == fragment), "set_hash")
         core = scratch.table(own.select("family", F.explode("items").alias("item")).groupBy("family", "item").count()
                              .join(half, "family").filter("count > half")
@@ -190,7 +218,7 @@ def _differences(rows: DataFrame, parts: DataFrame, scratch: Scratch) -> DataFra
     return reduce(DataFrame.unionByName, found)
 
 
-def _within_families(differences: DataFrame, scratch: Scratch, percent: int) -> tuple[DataFrame, DataFrame]:
+def _within_families(differences: DataFrame, n: int, percent: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) that need no comparison, and the pairs (a, b, sizes) to compare.
 
     Sets are similar if they differ in at most (100 - percent) / (100 + percent) of their
@@ -210,8 +238,8 @@ def _within_families(differences: DataFrame, scratch: Scratch, percent: int) ->
 
     items = differences.select("family", "set_hash", F.explode("differences").alias("item"))
     repeated = []
-    for turn in range(SHARES):
-        own = items.filter(F.pmod("item", F.lit(SHARES)) == turn)
+    for turn in range(n):
+        own = items.filter(F.pmod("item", F.lit(n)) == turn)
         common = own.groupBy("family", "item").count().filter("count > 1")
         repeated.append(scratch.table(own.join(common, ["family", "item"]).select("set_hash", "count", "item"), f"repeated{turn}"))
     ordered = (reduce(DataFrame.unionByName, repeated).groupBy("set_hash")
@@ -226,7 +254,7 @@ def _within_families(differences: DataFrame, scratch: Scratch, percent: int) ->
     pairs = listed.alias("l").join(listed.withColumnRenamed("x", "y").alias("r"), F.expr(f"""
         l.family = r.family AND l.item = r.item AND x.set_hash < y.set_hash AND x.component <> y.component
         AND NOT (x.close AND y.close) AND {2 * whole} * least(x.left, y.left) >= x.excess + y.excess
-        AND 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"""))
+        AND {_sizes_fit("x", "y", percent)}"""))
     return linked, pairs.select(F.col("x.set_hash").alias("a"), F.col("y.set_hash").alias("b"),
                                 (F.col("x.n_shingles") + F.col("y.n_shingles")).alias("sizes")).distinct()
 
@@ -248,29 +276,26 @@ def group_similar(docs: DataFrame, id_col: str, text_col: str, width: int, perce
     listed = scratch.table(_sets(texts, width, set_keys), "listed_sets")
     sets = scratch.table(listed.drop("keys"), "sets")
     classes = scratch.table(sets.filter("n_shingles > 0").groupBy("set_hash").agg(F.min("id").alias("id")), "classes")
-    members = _members(listed.filter(F.size("keys") > 0), scratch)
+    n = min(SHARES, 1 + sets.count() // DOCUMENTS_A_SHARE)
+    members = _members(listed.filter(F.size("keys") > 0), n, scratch)
     scratch.drop("listed_sets")
 
     wanted = classes.join(members.select("set_hash").distinct(), "set_hash")
     chosen = (texts.join(wanted, texts["id"].eqNullSafe(wanted["id"])).select("set_hash", "text").distinct())
-    parts = scratch.table(_parts(chosen, width), "parts")
-
-    tested = links = grouped = None
-    rows = members.withColumn("component", F.col("set_hash"))
-    for turn in range(STAR_ROUNDS):
-        pairs = scratch.table(_partners(rows, tested, percent), f"pairs{turn}")
-        found = _similar(pairs, parts, percent, scratch, f"links{turn}")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        grouped = components(links, scratch, f"components{turn}")
-        rows = scratch.table(_apart(members, grouped, tested, percent), f"rows{turn}")
-    scratch.drop(*(f"members{turn}" for turn in range(SHARES)), *(f"rows{turn}" for turn in range(STAR_ROUNDS - 1)))
-    differences = _differences(rows, parts, scratch)
-    linked, pairs = _within_families(differences, scratch, percent)
-    found = _similar(scratch.table(pairs, "pairs"), parts, percent, scratch, "links")
-    grouped = components(links.unionByName(linked).unionByName(found), scratch, "components")
-    scratch.drop("parts", "listed", *(f"{name}{i}" for name in ("core", "differences") for i in range(FRAGMENTS)),
-                 *(f"repeated{turn}" for turn in range(SHARES)))
+    parts = scratch.table(_parts(chosen, width, n), "parts")
+
+    tested = scratch.table(_partners(members, percent), "partners")
+    links = _similar(_maybe_similar(tested, parts, percent), parts, n, percent, scratch, "partner_links")
+    rows = scratch.table(_apart(members, components(links, scratch, "partner_groups"), tested, percent), "apart")
+    scratch.drop(*(f"members{turn}" for turn in range(n)))
+
+    pairs, common = _under_rare_keys(rows, percent), rows.filter(F.col("sets") > FEW)
+    if not common.isEmpty():
+        linked, others = _within_families(_differences(common, parts, n, scratch), n, percent, scratch)
+        links, pairs = links.unionByName(linked), pairs.unionByName(others).distinct()
+    pairs = scratch.table(_maybe_similar(pairs, parts, percent), "pairs")
+    grouped = components(links.unionByName(_similar(pairs, parts, n, percent, scratch, "links")), scratch, "groups")
+    scratch.drop("parts", "apart", "listed", *(f"{name}{i}" for name in ("core", "differences", "repeated") for i in range(n)))
 
     joined = classes.join(grouped, classes["set_hash"] == grouped["node"], "left").select(
         "set_hash", "id", F.coalesce("component", "set_hash").alias("component"))
