@@ -95,12 +95,16 @@ def _sets(docs: DataFrame, width: int, set_keys: KeyFunction) -> DataFrame:
     return docs.mapInArrow(summarise, schema)
 
 
+def _keys_of_share(listed: DataFrame, n: int, turn: int) -> DataFrame:
+    """A row for each set and key of one of n shares: set_hash, n_shingles, key. No rows are made for other keys."""
+    return listed.select("set_hash", "n_shingles", F.explode(F.expr(f"filter(keys, key -> pmod(key, {n}) = {turn})")).alias("key"))
+
+
 def _members(listed: DataFrame, n: int, scratch: Scratch) -> DataFrame:
     """Sets under the keys that several sets share: key, set_hash, n_shingles. Matched in n shares."""
     shares = []
     for turn in range(n):
-        own = (listed.select("set_hash", "n_shingles", F.explode("keys").alias("key"))
-               .filter(F.pmod("key", F.lit(n)) == turn))
+        own = _keys_of_share(listed, n, turn)
         shared = (own.groupBy("key").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
                   .filter("low < high").select("key"))
         shares.append(scratch.table(own.join(shared, "key").distinct(), f"members{turn}"))

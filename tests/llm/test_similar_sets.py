@@ -31,6 +31,16 @@ def test_marks_never_tell_of_more_differences_than_there_are():
     assert 50 < np.bitwise_count(marks[0] ^ marks[2]).sum() <= 65
 
 
+def test_each_key_is_listed_in_one_share_only(spark):
+    keys = list(range(-50, 50))
+    listed = spark.createDataFrame([(1, 5, keys), (2, 5, keys), (3, 5, [1000])], "set_hash long, n_shingles long, keys array<long>")
+    made = [similar_sets._keys_of_share(listed, 4, turn) for turn in range(4)]
+    assert sorted(r["key"] for share in made for r in share.collect()) == sorted([*keys, *keys, 1000])
+    for share in made:  # rows that a later filter would drop are not made at all
+        plan = share._jdf.queryExecution().optimizedPlan().toString()
+        assert "Filter" not in plan.split("Generate")[0]
+
+
 def test_groups_do_not_depend_on_shares_or_on_how_keys_are_compared(spark, monkeypatch):
     rows = changed_copies(6)
     expected = groups(rows, 3, 80)
