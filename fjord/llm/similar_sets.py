@@ -37,7 +37,7 @@ SHARES = 4
 DOCUMENTS_A_SHARE = 75_000
 # Sets under a key up to which all of them are compared in pairs.
 FEW = 32
-# Bits of a set's marks: each tells whether the set has an odd number of the shingles that fall on it.
+# Least bits of a set's marks: each tells whether the set has an odd number of the shingles that fall on it.
 MARKS = 512
 
 # Takes the sorted shingle hashes of several sets and where each set begins; returns keys
@@ -62,11 +62,16 @@ def set_hashes(items: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(np.diff(first) > 0, mix(total[first[1:]] - total[first[:-1]]), np.uint64(0)).astype(np.int64)
 
 
-def set_marks(items: np.ndarray, first: np.ndarray) -> np.ndarray:
+def set_marks(items: np.ndarray, first: np.ndarray, bits: int = MARKS) -> np.ndarray:
     """Marks of each set, as rows of 64-bit words. Two sets differ in at least as many shingles as marks."""
     n = len(first) - 1
-    at = np.repeat(np.arange(n) * MARKS, np.diff(first)) + (mix(items) >> np.uint64(32)).astype(np.int64) % MARKS
-    return np.packbits((np.bincount(at, minlength=n * MARKS) & 1).astype(bool)).view(np.int64).reshape(n, MARKS // 64)
+    at = np.repeat(np.arange(n) * bits, np.diff(first)) + (mix(items) >> np.uint64(32)).astype(np.int64) % bits
+    return np.packbits((np.bincount(at, minlength=n * bits) & 1).astype(bool)).view(np.int64).reshape(n, bits // 64)
+
+
+def sized_marks(items: np.ndarray) -> np.ndarray:
+    """Marks of one set, a power of two and at least as many as shingles, as fewer are half set in any large set."""
+    return set_marks(items, np.array([0, len(items)]), max(MARKS, 1 << (len(items) - 1).bit_length()))[0]
 
 
 def _sets(docs: DataFrame, width: int, set_keys: KeyFunction) -> DataFrame:
@@ -127,7 +132,7 @@ def _parts(docs: DataFrame, width: int, n: int) -> DataFrame:
                 cuts = [np.concatenate([[a], a + np.searchsorted(items[a:b], bounds), [b]])
                         for a, b in zip(first[own], first[own + 1], strict=True)]
                 parts = [pa.array(items[a:b].astype(np.int64)) for c in cuts for a, b in zip(c[:-1], c[1:], strict=True)]
-                marks = [m if i == 0 else None for m in set_marks(items, first)[own] for i in range(n)]
+                marks = [sized_marks(items[first[s]:first[s + 1]]) if i == 0 else None for s in own for i in range(n)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(wanted[own], n), pa.int64()), pa.array(np.tile(np.arange(n), len(own)), pa.int32()),
                      pa.array(parts, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
@@ -137,12 +142,20 @@ def _parts(docs: DataFrame, width: int, n: int) -> DataFrame:
 
 
 def _maybe_similar(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, sizes) without those whose marks tell that they differ too much."""
+    """The pairs (a, b, sizes) without those whose marks tell that they differ too much.
+
+    If one set has twice as many marks, its halves are laid over each other. Sets with a larger
+    difference in size are left to the comparison of whole sets.
+    """
     marks = parts.filter("fragment = 0")
-    differing = " + ".join(f"bit_count(marks_a[{i}] ^ marks_b[{i}])" for i in range(MARKS // 64))
+    words = "least(size(marks_a), size(marks_b))"
+    a, b = (f"if(size({m}) > {words}, zip_with(slice({m}, 1, {words}), slice({m}, {words} + 1, {words}), (x, y) -> x ^ y), {m})"
+            for m in ("marks_a", "marks_b"))
+    differing = f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (total, n) -> total + n)"
     return (pairs.join(marks.select(F.col("set_hash").alias("a"), F.col("marks").alias("marks_a")), "a")
             .join(marks.select(F.col("set_hash").alias("b"), F.col("marks").alias("marks_b")), "b")
-            .filter(f"{100 + percent} * ({differing}) <= {100 - percent} * sizes").select("a", "b", "sizes"))
+            .filter(f"greatest(size(marks_a), size(marks_b)) > 2 * {words} OR {100 + percent} * {differing} <= {100 - percent} * sizes")
+            .select("a", "b", "sizes"))
 
 
 def _similar(pairs: DataFrame, parts: DataFrame, n: int, percent: int, scratch: Scratch, name: str) -> DataFrame:
@@ -249,9 +262,9 @@ def _within_families(differences: DataFrame, n: int, percent: int, scratch: Scra
     ordered = (reduce(DataFrame.unionByName, repeated).groupBy("set_hash")
                .agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("shared")))
     # left: how many of the set's differences, this one included, can still be common ones
-    listed = (sets.join(ordered, "set_hash").select("*", F.posexplode("shared").alias("at", "one"))
+    enough = F.expr(f"filter(shared, (one, at) -> {2 * whole} * (size(shared) - at) >= excess + least.excess)")
+    listed = (sets.join(ordered, "set_hash").select("*", F.posexplode(enough).alias("at", "one"))
               .withColumn("left", F.size("shared") - F.col("at"))
-              .filter(f"{2 * whole} * left >= excess + least.excess")
               .select("family", F.col("one.item").alias("item"), F.struct(
                   "set_hash", "n_shingles", "component", "excess", "close", "left").alias("x")))
     listed = scratch.table(listed, "listed")

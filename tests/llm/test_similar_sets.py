@@ -31,6 +31,20 @@ def test_marks_never_tell_of_more_differences_than_there_are():
     assert 50 < np.bitwise_count(marks[0] ^ marks[2]).sum() <= 65
 
 
+def test_marks_tell_large_sets_apart(spark):
+    draw = np.random.default_rng(6)
+    common, *others = (draw.integers(0, 1 << 63, n).astype(np.uint64) for n in (3000, 1000, 1200, 100, 1500))
+    sets = [np.concatenate([common, own]) for own in others]  # of 4,000, 4,200, 3,100 and 4,500 shingles
+    sets.append(np.concatenate([sets[0], others[2]]))  # 4,100: similar to the first, with twice as many marks
+    parts = spark.createDataFrame([(i, 0, similar_sets.sized_marks(s).tolist()) for i, s in enumerate(sets)],
+                                  "set_hash long, fragment int, marks array<long>")
+    pairs = spark.createDataFrame([(a, b, len(sets[a]) + len(sets[b])) for a in range(5) for b in range(a + 1, 5)],
+                                  "a long, b long, sizes long")
+    left = {(r["a"], r["b"]) for r in similar_sets._maybe_similar(pairs, parts, 80).collect()}
+    assert (0, 4) in left
+    assert not left & {(0, 1), (0, 3), (1, 3), (1, 4)}
+
+
 def test_each_key_is_listed_in_one_share_only(spark):
     keys = list(range(-50, 50))
     listed = spark.createDataFrame([(1, 5, keys), (2, 5, keys), (3, 5, [1000])], "set_hash long, n_shingles long, keys array<long>")
